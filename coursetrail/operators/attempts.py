@@ -81,3 +81,16 @@ def read_month_partitioned(spark, path: str, months: list[str] | None = None) ->
     if months is not None:
         df = df.where(F.col("start_month").isin([F.lit(m).cast("date") for m in months]))
     return df.select(*PROGRESS.column_names, "start_month")
+
+
+# Reference SQL (DuckDB dialect): the distinct attempts.
+PROGRESS_EXACT_DEDUP_SQL = """
+SELECT DISTINCT * FROM fact_student_progress
+"""
+
+DAILY_COURSE_ACTIVITY_SQL = """
+SELECT course_id, CAST(start_time AS DATE) AS activity_date, count(DISTINCT progress_id) AS attempts,
+       count(DISTINCT student_id) AS students,
+       count(DISTINCT CASE WHEN is_completed THEN progress_id END) AS completed
+FROM fact_student_progress GROUP BY 1, 2
+"""

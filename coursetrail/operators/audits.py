@@ -121,3 +121,46 @@ def email_variant_duplicates(wh: Warehouse) -> DataFrame:
         .groupBy("normalized_email")
         .agg(F.array_sort(F.collect_list("student_id")).alias("student_ids"), F.count(F.lit(1)).alias("n"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the audits.
+
+PROGRESS_ANCESTRY_AUDIT_SQL = """
+WITH c AS (
+    SELECT e.element_id, e.lesson_id AS el, l.module_id AS em, m.course_id AS ec
+    FROM dim_learning_elements e LEFT JOIN dim_lessons l ON e.lesson_id = l.lesson_id
+    LEFT JOIN dim_modules m ON l.module_id = m.module_id),
+f AS (SELECT DISTINCT progress_id, element_id, course_id, module_id, lesson_id FROM fact_student_progress)
+SELECT f.progress_id, f.element_id,
+    CASE WHEN c.element_id IS NULL THEN ['element'] ELSE list_sort(list_filter([
+        CASE WHEN c.ec IS NULL OR c.ec <> f.course_id THEN 'course' END,
+        CASE WHEN c.el IS NULL OR c.el <> f.lesson_id THEN 'lesson' END,
+        CASE WHEN c.em IS NULL OR c.em <> f.module_id THEN 'module' END], lambda x: x IS NOT NULL)) END
+        AS mismatched
+FROM f LEFT JOIN c ON f.element_id = c.element_id
+WHERE c.element_id IS NULL OR c.ec IS NULL OR c.el IS NULL OR c.em IS NULL
+   OR c.ec <> f.course_id OR c.el <> f.lesson_id OR c.em <> f.module_id
+"""
+
+UNREGISTERED_PROGRESS_AUDIT_SQL = """
+SELECT f.student_id, f.course_id, count(DISTINCT progress_id) AS attempts, min(start_time) AS first_start,
+       max(start_time) AS last_start
+FROM fact_student_progress f
+WHERE NOT EXISTS (SELECT 1 FROM dim_course_registrations r
+                  WHERE r.student_id = f.student_id AND r.course_id = f.course_id)
+GROUP BY 1, 2
+"""
+
+ENROLMENT_TIMELINE_AUDIT_SQL = """
+WITH p AS (
+    SELECT r.registration_id, list_sort(list_filter([
+        CASE WHEN r.registration_date < s.registration_date THEN 'before_signup' END,
+        CASE WHEN r.registration_date < c.creation_date THEN 'before_course' END,
+        CASE WHEN r.completion_date < r.registration_date THEN 'completion_before_start' END,
+        CASE WHEN r.is_active AND r.completion_date IS NOT NULL THEN 'active_but_completed' END,
+        CASE WHEN NOT r.is_active AND r.completion_date IS NULL THEN 'inactive_not_completed' END],
+        lambda x: x IS NOT NULL)) AS problems
+    FROM dim_course_registrations r LEFT JOIN dim_students s ON r.student_id = s.student_id
+    LEFT JOIN dim_courses c ON r.course_id = c.course_id)
+SELECT registration_id, problems FROM p WHERE len(problems) > 0
+"""

@@ -363,3 +363,58 @@ def load_students(batch: DataFrame, students_path: str, rejects_path: str) -> Da
 
 def table_folder(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
+
+
+# Reference SQL (DuckDB dialect) for the loads with default inputs.
+
+COLUMN_DEFAULT_FILL_SQL = """
+SELECT 'dim_course_registrations' AS table_name, registration_id AS row_id, true AS is_active
+FROM dim_course_registrations
+UNION ALL
+SELECT 'dim_courses', course_id, is_active FROM dim_courses
+"""
+
+SURROGATE_KEY_ASSIGN_SQL = """
+SELECT registration_id, row_number() OVER (ORDER BY registration_date, registration_id) AS new_id
+FROM dim_course_registrations
+"""
+
+STUDENT_BATCH_LOAD_SQL = """
+WITH s AS (
+    SELECT student_id, email,
+           length(first_name) > 100 OR length(last_name) > 100 OR length(email) > 255 AS too_long
+    FROM dim_students),
+w AS (SELECT email, min(student_id) AS winner FROM s WHERE NOT coalesce(too_long, false) GROUP BY email)
+SELECT s.student_id,
+       CASE WHEN coalesce(s.too_long, false) THEN 'too_long'
+            WHEN s.student_id = w.winner THEN 'inserted' ELSE 'duplicate_email' END AS status
+FROM s LEFT JOIN w ON s.email = w.email
+"""
+
+REGISTRATION_BATCH_LOAD_SQL = """
+WITH r AS (
+    SELECT r.*,
+           CASE WHEN r.student_id NOT IN (SELECT student_id FROM dim_students) THEN 'orphan_student'
+                WHEN r.course_id NOT IN (SELECT course_id FROM dim_courses) THEN 'orphan_course' END AS orphan
+    FROM dim_course_registrations r),
+w AS (
+    SELECT student_id, course_id, arg_min(registration_id, (registration_date, registration_id)) AS winner
+    FROM r WHERE orphan IS NULL GROUP BY 1, 2)
+SELECT r.registration_id,
+       coalesce(r.orphan, CASE WHEN r.registration_id = w.winner THEN 'inserted' ELSE 'duplicate' END) AS status
+FROM r LEFT JOIN w ON r.student_id = w.student_id AND r.course_id = w.course_id
+"""
+
+ELEMENT_TYPE_SEED_LOAD_SQL = """
+WITH listed AS (
+    SELECT * FROM (VALUES (0, 'text', 'Текстовый учебный материал'), (1, 'image', 'Изображение'),
+        (2, 'animation', 'Анимация'), (3, 'video', 'Видео'), (4, 'audio', 'Аудио'),
+        (5, 'test', 'Тест с закрытыми вопросами'), (6, 'open_form', 'Форма для открытого ответа'))
+        AS t(pos, type_name, description)),
+missing AS (SELECT * FROM listed WHERE type_name NOT IN (SELECT type_name FROM dim_element_types))
+SELECT type_id, type_name, description FROM dim_element_types
+UNION ALL
+SELECT (SELECT coalesce(max(type_id), 0) FROM dim_element_types) + row_number() OVER (ORDER BY pos),
+       type_name, description
+FROM missing
+"""

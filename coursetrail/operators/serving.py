@@ -273,6 +273,14 @@ def last_year_signups_from_snapshot(snapshot: DataFrame, as_of: dt.date | str |
 
 DEFAULT_STATE_BUCKETS = 64
 
+# Stored progress state: the view's columns, the ordering fields of the
+# attempt that set them, and the hash bucket the table is partitioned by.
+STATE_STORE_SCHEMA = (
+    "student_id bigint, element_id bigint, course_id bigint, module_id bigint, lesson_id bigint, "
+    "topic_id bigint, duration_seconds int, score decimal(5,2), completed boolean, "
+    "start_time timestamp_ntz, progress_id bigint, bucket int"
+)
+
 
 def state_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("student_id", "element_id"), F.lit(buckets)).cast("int").alias("bucket")
@@ -290,7 +298,7 @@ def write_progress_state(state_rows: DataFrame, path: str, buckets: int = DEFAUL
 
 
 def read_progress_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STATE_COLUMNS)
+    return spark.read.schema(STATE_STORE_SCHEMA).parquet(path).select(*STATE_COLUMNS)
 
 
 def merge_progress_state(spark: SparkSession, state_path: str, batch: DataFrame, lessons: DataFrame,
@@ -306,7 +314,7 @@ def merge_progress_state(spark: SparkSession, state_path: str, batch: DataFrame,
     the stored table by dynamic partition overwrite.
     """
     updates = progress_state_rows(batch, lessons).select("*", state_bucket(buckets))
-    stored = spark.read.parquet(state_path)
+    stored = spark.read.schema(STATE_STORE_SCHEMA).parquet(state_path)
     touched = updates.select("bucket").distinct()
     affected = stored.join(F.broadcast(touched), "bucket", "left_semi")
     combined = affected.unionByName(updates)
@@ -318,7 +326,7 @@ def merge_progress_state(spark: SparkSession, state_path: str, batch: DataFrame,
     )
     merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging_path)
     (
-        spark.read.parquet(staging_path)
+        spark.read.schema(STATE_STORE_SCHEMA).parquet(staging_path)
         .select(*[c for c in stored.columns if c != "bucket"], "bucket")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -329,3 +337,40 @@ def merge_progress_state(spark: SparkSession, state_path: str, batch: DataFrame,
 
 def snapshot_path(root: str) -> str:
     return os.path.join(root, "snapshot")
+
+
+# Reference SQL (DuckDB dialect) for the keyed views, over views named after
+# the warehouse tables.
+
+PROGRESS_STATE_SQL = """
+WITH f AS (SELECT DISTINCT * FROM fact_student_progress),
+latest AS (
+    SELECT student_id, element_id,
+           arg_max(struct_pack(course_id, module_id, lesson_id, duration_seconds, score, is_completed),
+                   (start_time, progress_id)) AS s
+    FROM f GROUP BY 1, 2)
+SELECT student_id, element_id, s.course_id, s.module_id, s.lesson_id, l.topic_id, s.duration_seconds, s.score,
+       s.is_completed AS completed
+FROM latest LEFT JOIN dim_lessons l ON s.lesson_id = l.lesson_id
+"""
+
+COMPLETED_ELEMENTS_SQL = """
+SELECT student_id, list_sort(list(DISTINCT element_id)) AS element_ids
+FROM fact_student_progress WHERE is_completed GROUP BY student_id
+"""
+
+STUDENTS_BY_ELEMENT_SQL = """
+SELECT DISTINCT element_id, student_id FROM fact_student_progress
+"""
+
+SIGNUP_DATE_KEYS_SQL = """
+SELECT student_id, strftime(registration_date, '%Y-%m-%d') AS reg_date FROM dim_students
+"""
+
+ELEMENT_METADATA_SQL = """
+SELECT e.element_id, e.lesson_id, t.type_name, tp.topic_name, e.difficulty_level
+FROM dim_learning_elements e
+LEFT JOIN dim_element_types t ON e.element_type_id = t.type_id
+LEFT JOIN dim_lessons l ON e.lesson_id = l.lesson_id
+LEFT JOIN dim_topics tp ON l.topic_id = tp.topic_id
+"""
