@@ -271,7 +271,7 @@ def load_progress_batch(wh: Warehouse, batch: DataFrame, progress_path: str, qua
                         strict: bool = False) -> LoadResult:
     """Validate a batch of attempts, append accepted rows, quarantine the rest.
 
-    In strict mode nothing is appended when any row is rejected.  The
+    In strict mode nothing at all is written when any row is rejected.  The
     validated rows are checkpointed so the statuses returned are exactly
     those the writes acted on.
     """
@@ -283,7 +283,7 @@ def load_progress_batch(wh: Warehouse, batch: DataFrame, progress_path: str, qua
         accepted = validated.where(F.col("status") == "accepted").select(*PROGRESS.column_names)
         appended = accepted.count()
         accepted.write.mode("append").parquet(progress_path)
-    rejected.write.mode("append").parquet(quarantine_path)
+        rejected.write.mode("append").parquet(quarantine_path)
     statuses = validated.groupBy("progress_id").agg(F.first("status").alias("status"),
                                                     F.first("reasons").alias("reasons"))
     return LoadResult(statuses.select("progress_id", "status", "reasons"), appended)
