@@ -27,7 +27,7 @@ from coursetrail.plans import catalogue as C
 from coursetrail.plans import reports as R
 from coursetrail.plans import risk as RK
 from coursetrail.schema import PROGRESS, REGISTRATIONS, STUDENTS
-from coursetrail.session import work_dir
+from coursetrail.session import materialize, work_dir
 from coursetrail.sources import sql as SQ
 from coursetrail.sources.warehouse import Warehouse, read_table, schema_conformance, table_path
 from coursetrail.streaming import progress as ST
@@ -185,7 +185,7 @@ def element_type_seed_load(spark, root):
     existing = read_table(spark, root, "dim_element_types")
     existing.write.mode("errorifexists").parquet(out)
     _, added = L.get_or_create_element_types(spark, spark.read.parquet(out), L.SEED_ELEMENT_TYPES)
-    L.append_rows(added.checkpoint(), out)
+    L.append_rows(materialize(added, "new_element_types"), out)
     return spark.read.parquet(out)
 
 
@@ -194,7 +194,7 @@ def topic_get_or_create(spark, root):
     out = os.path.join(work_dir(spark, "topic_get_or_create"), "dim_topics")
     read_table(spark, root, "dim_topics").write.mode("errorifexists").parquet(out)
     _, added = L.get_or_create_topics(spark, spark.read.parquet(out), L.SEED_TOPICS)
-    L.append_rows(added.checkpoint(), out)
+    L.append_rows(materialize(added, "new_topics"), out)
     return spark.read.parquet(out)
 
 

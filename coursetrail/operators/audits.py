@@ -164,3 +164,11 @@ WITH p AS (
     LEFT JOIN dim_courses c ON r.course_id = c.course_id)
 SELECT registration_id, problems FROM p WHERE len(problems) > 0
 """
+
+EMAIL_VARIANT_DUPLICATES_SQL = """
+WITH s AS (
+    SELECT DISTINCT lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS normalized_email, student_id
+    FROM dim_students WHERE email IS NOT NULL)
+SELECT normalized_email, list_sort(list(student_id)) AS student_ids, count(*) AS n
+FROM s GROUP BY normalized_email HAVING count(*) >= 2
+"""

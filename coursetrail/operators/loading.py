@@ -20,6 +20,7 @@ from coursetrail.operators.ordering import number_rows
 from coursetrail.schema import (
     COURSES, ELEMENT_TYPES, PROGRESS, REGISTRATIONS, STUDENTS, TOPICS, TableSpec, dependents, spec,
 )
+from coursetrail.session import materialize
 from coursetrail.sources.warehouse import Warehouse
 
 # The element types the platform is seeded with, in insertion order:
@@ -244,7 +245,9 @@ def validate_progress_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
     ``progress_id``.  Exact copies count once.  Columns: the batch columns,
     ``reasons`` (sorted) and ``status``.
     """
-    rows = fill_defaults(batch, PROGRESS).select(*PROGRESS.column_names).distinct()
+    # One shuffle on progress_id serves the de-duplication, the per-key
+    # verdict and the join of the verdict back to the rows.
+    rows = fill_defaults(batch, PROGRESS).select(*PROGRESS.column_names).repartition("progress_id").distinct()
     flagged = rows
     for col in _PROGRESS_IDS:
         parent, key = _PROGRESS_PARENTS[col]
@@ -272,10 +275,10 @@ def load_progress_batch(wh: Warehouse, batch: DataFrame, progress_path: str, qua
     """Validate a batch of attempts, append accepted rows, quarantine the rest.
 
     In strict mode nothing at all is written when any row is rejected.  The
-    validated rows are checkpointed so the statuses returned are exactly
-    those the writes acted on.
+    validated rows are materialised first so the statuses returned are
+    exactly those the writes acted on.
     """
-    validated = validate_progress_batch(wh, batch).checkpoint()
+    validated = materialize(validate_progress_batch(wh, batch), "validated_progress")
     rejected = validated.where(F.col("status") == "rejected")
     n_rejected = rejected.count()
     appended = 0
@@ -323,7 +326,7 @@ def registration_statuses(wh: Warehouse, batch: DataFrame) -> DataFrame:
 
 
 def load_registrations(wh: Warehouse, batch: DataFrame, registrations_path: str, rejects_path: str) -> DataFrame:
-    statuses = registration_statuses(wh, batch).checkpoint()
+    statuses = materialize(registration_statuses(wh, batch), "registration_statuses")
     statuses.where(F.col("status") == "inserted").select(*REGISTRATIONS.column_names).write.mode(
         "append").parquet(registrations_path)
     statuses.where(F.col("status").startswith("orphan_")).write.mode("append").parquet(rejects_path)
@@ -354,7 +357,7 @@ def student_statuses(batch: DataFrame) -> DataFrame:
 
 
 def load_students(batch: DataFrame, students_path: str, rejects_path: str) -> DataFrame:
-    statuses = student_statuses(batch).checkpoint()
+    statuses = materialize(student_statuses(batch), "student_statuses")
     statuses.where(F.col("status") == "inserted").select(*STUDENTS.column_names).write.mode(
         "append").parquet(students_path)
     statuses.where(F.col("status") != "inserted").write.mode("append").parquet(rejects_path)
@@ -418,3 +421,31 @@ SELECT (SELECT coalesce(max(type_id), 0) FROM dim_element_types) + row_number()
        type_name, description
 FROM missing
 """
+
+PROGRESS_BATCH_LOAD_SQL = """
+WITH d AS (SELECT DISTINCT * FROM fact_student_progress),
+f AS (
+    SELECT progress_id, count(*) AS n,
+        bool_or(student_id IS NULL) AS null_student_id, bool_or(course_id IS NULL) AS null_course_id,
+        bool_or(module_id IS NULL) AS null_module_id, bool_or(lesson_id IS NULL) AS null_lesson_id,
+        bool_or(element_id IS NULL) AS null_element_id, bool_or(start_time IS NULL) AS null_start_time,
+        bool_or(student_id NOT IN (SELECT student_id FROM dim_students)) AS orphan_student_id,
+        bool_or(course_id NOT IN (SELECT course_id FROM dim_courses)) AS orphan_course_id,
+        bool_or(module_id NOT IN (SELECT module_id FROM dim_modules)) AS orphan_module_id,
+        bool_or(lesson_id NOT IN (SELECT lesson_id FROM dim_lessons)) AS orphan_lesson_id,
+        bool_or(element_id NOT IN (SELECT element_id FROM dim_learning_elements)) AS orphan_element_id
+    FROM d GROUP BY progress_id),
+r AS (
+    SELECT progress_id, list_sort(list_filter([
+        CASE WHEN null_student_id THEN 'null_student_id' END, CASE WHEN null_course_id THEN 'null_course_id' END,
+        CASE WHEN null_module_id THEN 'null_module_id' END, CASE WHEN null_lesson_id THEN 'null_lesson_id' END,
+        CASE WHEN null_element_id THEN 'null_element_id' END, CASE WHEN null_start_time THEN 'null_start_time' END,
+        CASE WHEN orphan_student_id THEN 'orphan_student_id' END,
+        CASE WHEN orphan_course_id THEN 'orphan_course_id' END,
+        CASE WHEN orphan_module_id THEN 'orphan_module_id' END,
+        CASE WHEN orphan_lesson_id THEN 'orphan_lesson_id' END,
+        CASE WHEN orphan_element_id THEN 'orphan_element_id' END,
+        CASE WHEN n > 1 THEN 'duplicate_key' END], lambda x: x IS NOT NULL)) AS reasons
+    FROM f)
+SELECT progress_id, CASE WHEN len(reasons) = 0 THEN 'accepted' ELSE 'rejected' END AS status, reasons FROM r
+"""

@@ -5,9 +5,9 @@ rows are range-partitioned on the ordering keys and sorted within each
 partition; ``monotonically_increasing_id`` then encodes (partition, position
 within partition).  The per-partition row counts (one small row per
 partition) give each partition its starting offset, which is broadcast back.
-The range-partitioned frame is checkpointed first so that the partition
-layout the counts describe is the one the numbers are taken from, also
-after a lost executor forces recomputation.
+The positions are written to a table in the checkpoint folder first, so the
+partition layout the counts describe is the one the numbers are taken from,
+also after a lost executor forces recomputation.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursetrail.session import materialize
+
 _POSITION_BITS = 33
 
 
@@ -25,12 +27,11 @@ def number_rows(df: DataFrame, order_cols: list[str], start: int = 1, column: st
     The order must be total (unique on ``order_cols``) for the numbering to
     be independent of partitioning.
     """
-    n = num_partitions or max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    ordered = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
+    ranged = df.repartitionByRange(num_partitions, *order_cols) if num_partitions else df.repartitionByRange(
+        *order_cols)
+    ordered = materialize(
+        ranged.sortWithinPartitions(*order_cols).withColumn("_mid", F.monotonically_increasing_id()),
+        "numbered",
     )
     positioned = ordered.withColumn("_part", F.shiftright("_mid", _POSITION_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _POSITION_BITS) - 1))

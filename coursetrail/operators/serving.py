@@ -286,11 +286,21 @@ def state_bucket(buckets: int) -> F.Column:
     return F.pmod(F.xxhash64("student_id", "element_id"), F.lit(buckets)).cast("int").alias("bucket")
 
 
+def _bucket_layout(df: DataFrame) -> DataFrame:
+    """Range-partition on (bucket, key) so each task writes few bucket folders.
+
+    A hash partitioning on the key would make every task write a file into
+    every bucket folder; range partitioning keeps the file count near the
+    task count plus the bucket count, and splits a large bucket over several
+    tasks instead of loading it into one.
+    """
+    return df.repartitionByRange("bucket", "student_id", "element_id")
+
+
 def write_progress_state(state_rows: DataFrame, path: str, buckets: int = DEFAULT_STATE_BUCKETS) -> None:
     """Write a keyed progress-state table, hash-partitioned into ``buckets`` folders."""
     (
-        state_rows.select("*", state_bucket(buckets))
-        .repartition("bucket")
+        _bucket_layout(state_rows.select("*", state_bucket(buckets)))
         .write.mode("errorifexists")
         .partitionBy("bucket")
         .parquet(path)
@@ -317,7 +327,10 @@ def merge_progress_state(spark: SparkSession, state_path: str, batch: DataFrame,
     stored = spark.read.schema(STATE_STORE_SCHEMA).parquet(state_path)
     touched = updates.select("bucket").distinct()
     affected = stored.join(F.broadcast(touched), "bucket", "left_semi")
-    combined = affected.unionByName(updates)
+    # At most two rows per key (stored and new), so there is nothing to
+    # combine map-side: one range exchange serves both the merge and the
+    # file layout.
+    combined = _bucket_layout(affected.unionByName(updates))
     values = [c for c in STATE_COLUMNS if c not in ("student_id", "element_id")]
     ordered = F.struct("start_time", "progress_id", *values)
     merged = combined.groupBy("bucket", "student_id", "element_id").agg(F.max(ordered).alias("_s")).select(

@@ -9,9 +9,10 @@ so a lost executor or a restarted driver finds them again.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins and
 # coalesces small shuffle partitions at runtime and splits skewed join
@@ -39,17 +40,44 @@ def build_session(master: str = "local[*]", app_name: str = "coursetrail",
     return b.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder named by the session, if any."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if d:
-        return d
-    return spark.sparkContext.getCheckpointDir()
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, registered with the SparkContext.
+
+    Uses ``spark.checkpoint.dir`` from the session.  Only a local-mode
+    session (one machine, where a local folder is shared by every task)
+    without the setting gets a new temporary folder; a cluster session
+    without it is an error, since lineage cuts and job outputs must survive
+    the loss of any one machine.
+    """
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        current = tempfile.mkdtemp(prefix="coursetrail-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder of the session (see ``ensure_checkpoint_dir``)."""
+    return ensure_checkpoint_dir(spark)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one run."""
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return os.path.join(root, "coursetrail", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(checkpoint_root(spark), "coursetrail", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, so later actions see exactly these
+    rows even if an executor is lost, but through Spark's columnar writer.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
