@@ -449,3 +449,14 @@ r AS (
     FROM f)
 SELECT progress_id, CASE WHEN len(reasons) = 0 THEN 'accepted' ELSE 'rejected' END AS status, reasons FROM r
 """
+
+# The reset of dim_courses: dependents first.
+CASCADE_RESET_COURSES_SQL = """
+SELECT 1 AS position, 'dim_course_registrations' AS table_name,
+       (SELECT count(*) FROM dim_course_registrations) AS rows_before, CAST(0 AS BIGINT) AS rows_after
+UNION ALL SELECT 2, 'fact_student_progress', (SELECT count(*) FROM fact_student_progress), 0
+UNION ALL SELECT 3, 'dim_learning_elements', (SELECT count(*) FROM dim_learning_elements), 0
+UNION ALL SELECT 4, 'dim_lessons', (SELECT count(*) FROM dim_lessons), 0
+UNION ALL SELECT 5, 'dim_modules', (SELECT count(*) FROM dim_modules), 0
+UNION ALL SELECT 6, 'dim_courses', (SELECT count(*) FROM dim_courses), 0
+"""

@@ -380,3 +380,20 @@ DIFFICULTY_RANGE_CHECK_SQL = """
 SELECT element_id, difficulty_level FROM dim_learning_elements
 WHERE difficulty_level NOT BETWEEN 1 AND 5
 """
+
+UNIQUE_CONSTRAINT_CHECK_SQL = """
+SELECT 'dim_element_types' AS table_name, 'dim_element_types_type_name_key' AS constraint_name,
+       type_name AS row_key, count(*) AS n_rows, count(DISTINCT type_id) AS n_keys
+FROM dim_element_types WHERE type_name IS NOT NULL GROUP BY type_name HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_topics', 'dim_topics_topic_name_key', topic_name, count(*), count(DISTINCT topic_id)
+FROM dim_topics WHERE topic_name IS NOT NULL GROUP BY topic_name HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_students', 'dim_students_email_key', email, count(*), count(DISTINCT student_id)
+FROM dim_students WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+UNION ALL
+SELECT 'dim_course_registrations', 'dim_course_registrations_student_id_course_id_key',
+       CAST(student_id AS VARCHAR) || ',' || CAST(course_id AS VARCHAR), count(*), count(DISTINCT registration_id)
+FROM dim_course_registrations WHERE student_id IS NOT NULL AND course_id IS NOT NULL
+GROUP BY student_id, course_id HAVING count(*) > 1
+"""

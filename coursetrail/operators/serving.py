@@ -387,3 +387,46 @@ LEFT JOIN dim_element_types t ON e.element_type_id = t.type_id
 LEFT JOIN dim_lessons l ON e.lesson_id = l.lesson_id
 LEFT JOIN dim_topics tp ON l.topic_id = tp.topic_id
 """
+
+KEYSPACE_SNAPSHOT_SQL = """
+WITH f AS (SELECT DISTINCT * FROM fact_student_progress),
+latest AS (
+    SELECT student_id, element_id,
+           arg_max(struct_pack(course_id, module_id, lesson_id, duration_seconds, score, is_completed),
+                   (start_time, progress_id)) AS s
+    FROM f GROUP BY 1, 2),
+state AS (
+    SELECT student_id, element_id, s.course_id, s.module_id, s.lesson_id, l.topic_id, s.duration_seconds,
+           s.score, s.is_completed AS completed
+    FROM latest LEFT JOIN dim_lessons l ON s.lesson_id = l.lesson_id),
+fields AS (
+    SELECT student_id, element_id, 'course_id' AS field, CAST(course_id AS VARCHAR) AS value FROM state
+    UNION ALL SELECT student_id, element_id, 'module_id', CAST(module_id AS VARCHAR) FROM state
+    UNION ALL SELECT student_id, element_id, 'lesson_id', CAST(lesson_id AS VARCHAR) FROM state
+    UNION ALL SELECT student_id, element_id, 'topic_id', CAST(topic_id AS VARCHAR) FROM state
+    UNION ALL SELECT student_id, element_id, 'duration_seconds', CAST(duration_seconds AS VARCHAR) FROM state
+    UNION ALL SELECT student_id, element_id, 'score', CAST(score AS VARCHAR) FROM state
+    UNION ALL SELECT student_id, element_id, 'completed', CAST(completed AS VARCHAR) FROM state),
+meta AS (
+    SELECT e.element_id, t.type_name, tp.topic_name, e.difficulty_level
+    FROM dim_learning_elements e
+    LEFT JOIN dim_element_types t ON e.element_type_id = t.type_id
+    LEFT JOIN dim_lessons l ON e.lesson_id = l.lesson_id
+    LEFT JOIN dim_topics tp ON l.topic_id = tp.topic_id),
+strings AS (
+    SELECT 'student_reg_date:' || student_id AS key, strftime(registration_date, '%Y-%m-%d') AS value
+    FROM dim_students
+    UNION ALL SELECT 'element_type:' || element_id, type_name FROM meta
+    UNION ALL SELECT 'element_topic:' || element_id, topic_name FROM meta
+    UNION ALL SELECT 'element_difficulty:' || element_id, CAST(difficulty_level AS VARCHAR) FROM meta)
+SELECT 'progress:' || student_id || ':' || element_id AS key, 'hash' AS kind, field, value
+FROM fields WHERE value IS NOT NULL
+UNION ALL
+SELECT * FROM (SELECT DISTINCT 'completed:' || student_id, 'set', CAST(NULL AS VARCHAR), CAST(element_id AS VARCHAR)
+               FROM fact_student_progress WHERE is_completed)
+UNION ALL
+SELECT * FROM (SELECT DISTINCT 'students_by_element:' || element_id, 'set', CAST(NULL AS VARCHAR),
+                      CAST(student_id AS VARCHAR) FROM fact_student_progress)
+UNION ALL
+SELECT key, 'string', CAST(NULL AS VARCHAR), value FROM strings WHERE value IS NOT NULL
+"""

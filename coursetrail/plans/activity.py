@@ -293,3 +293,11 @@ SELECT c.reg_year, c.topic_id, t.topic_name, c.students,
        CAST(rank() OVER (PARTITION BY c.reg_year ORDER BY c.students DESC) AS INTEGER) AS rank
 FROM c LEFT JOIN dim_topics t ON c.topic_id = t.topic_id
 """
+
+WEEKDAY_ACTIVITY_PROFILE_SQL = """
+WITH f AS (SELECT DISTINCT * FROM fact_student_progress)
+SELECT CAST(isodow(start_time) AS INTEGER) AS day_of_week, dayname(start_time) AS day_name,
+       isodow(start_time) >= 6 AS is_weekend, count(*) AS attempts, count(DISTINCT student_id) AS students,
+       count(*) FILTER (WHERE is_completed) AS completed, CAST(sum(duration_seconds) AS BIGINT) AS total_seconds
+FROM f GROUP BY 1, 2, 3
+"""
