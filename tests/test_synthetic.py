@@ -1,0 +1,62 @@
+from conftest import spark_rows
+
+from coursetrail.operators import quality as Q
+from coursetrail.plans import reports as R
+from coursetrail.schema import TABLES
+from coursetrail.sources.synthetic import GeneratorConfig, generate_warehouse, uniform
+
+CFG = GeneratorConfig(students=60, catalogue_units=2, seed=7, as_of="2025-06-15")
+
+
+def test_generated_warehouse_is_clean_and_shaped(spark):
+    wh = generate_warehouse(spark, CFG)
+    for name, spec in TABLES.items():
+        assert wh.table(name).dtypes == [(c, t.simpleString()) for c, t in spec.columns]
+    assert Q.primary_key_violations(wh).count() == 0
+    assert Q.unique_violations(wh).count() == 0
+    assert Q.foreign_key_violations(wh).count() == 0
+    assert Q.not_null_violations(wh).count() == 0
+    assert Q.length_precision_violations(wh).count() == 0
+    assert Q.difficulty_range_violations(wh).count() == 0
+    assert wh.courses.count() == 12 and wh.students.count() == 60
+    per_course = [r[1] for r in wh.modules.groupBy("course_id").count().collect()]
+    assert min(per_course) >= 3 and max(per_course) <= 5
+    per_module = [r[1] for r in wh.lessons.groupBy("module_id").count().collect()]
+    assert min(per_module) >= 3 and max(per_module) <= 8
+    per_lesson = [r[1] for r in wh.elements.groupBy("lesson_id").count().collect()]
+    assert min(per_lesson) >= 3 and max(per_lesson) <= 10
+    per_student = [r[1] for r in wh.registrations.groupBy("student_id").count().collect()]
+    assert min(per_student) >= 1 and max(per_student) <= 3
+    regs = wh.registrations.join(wh.students.select("student_id", wh.students.registration_date.alias("signup")),
+                                 "student_id").join(wh.courses.select("course_id", "creation_date"), "course_id")
+    assert regs.where("registration_date < signup OR registration_date < creation_date").count() == 0
+    assert wh.registrations.where("is_active <> (completion_date IS NULL)").count() == 0
+    facts = wh.progress
+    assert facts.where("start_time < '2021-01-01' OR end_time < start_time OR duration_seconds < 0").count() == 0
+    scored_types = {r[0] for r in facts.where("score IS NOT NULL").join(
+        wh.elements.select("element_id", "element_type_id"), "element_id").select("element_type_id")
+        .distinct().collect()}
+    assert scored_types == {6}
+    sizes = R.hard_topic_elements(wh, "Hadoop", 0)
+    assert sizes.count() > 0
+    assert wh.table("dim_dates").count() == 1461
+
+
+def test_generation_is_repeatable_across_partitioning(spark):
+    first = generate_warehouse(spark, CFG)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        second = generate_warehouse(spark, CFG)
+        for name in ["dim_students", "dim_lessons", "dim_course_registrations", "fact_student_progress"]:
+            assert spark_rows(first.table(name)) == spark_rows(second.table(name).repartition(5))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_uniform_matches_md5_rule(spark):
+    import hashlib
+
+    row = spark.range(1).select(uniform(42, "x", "id").alias("u")).first()
+    want = int(hashlib.md5(b"42|x|0").hexdigest()[:8], 16) / 2 ** 32
+    assert abs(row.u - want) < 1e-12
