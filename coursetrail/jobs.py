@@ -370,7 +370,7 @@ def streaming_element_index(spark, root):
 def streaming_daily_course_activity(spark, root):
     base = work_dir(spark, "streaming_daily_course_activity")
     daily = os.path.join(base, "daily")
-    ST.maintain_daily_course_activity(_stream(spark, root), os.path.join(base, "attempt_log"), daily,
+    ST.maintain_daily_course_activity(_stream(spark, root), os.path.join(base, "increments"), daily,
                                       os.path.join(base, "checkpoint"))
     return ST.read_daily_course_activity(spark, daily)
 

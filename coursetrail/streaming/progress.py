@@ -14,9 +14,11 @@ result:
   idempotent and order-free, so late rows are never dropped;
 * completed sets and the element index: new (student, element) pairs are
   de-duplicated in streaming state and appended to a pair table;
-* daily course activity: de-duplicated attempts are written per micro-batch
-  under the batch id, and the days a batch touches are recomputed from them,
-  so rows arriving weeks late still count and replays change nothing;
+* daily course activity: streaming de-duplication of attempts and of
+  (course, day, student) triples turns each micro-batch into exact count
+  increments, stored under the batch id and re-summed for the months the
+  batch touches, so rows arriving weeks late still count and replays change
+  nothing;
 * cohort report: each micro-batch's longest attempts are folded into the
   stored report with ``max``, which is idempotent.
 """
@@ -33,6 +35,7 @@ from coursetrail.functions.joins import sized_broadcast
 from coursetrail.operators import serving as S
 from coursetrail.plans.reports import hard_elements_of_type, lessons_on_matching_topics
 from coursetrail.schema import PROGRESS
+from coursetrail.session import materialize
 from coursetrail.sources.warehouse import Warehouse
 
 
@@ -127,56 +130,66 @@ def sets_from_pairs(pairs: DataFrame, key: str, member: str, column: str) -> Dat
 
 DAILY_SCHEMA = ("course_id bigint, activity_date date, attempts bigint, students bigint, completed bigint, "
                 "activity_month date")
-_ATTEMPT_LOG_SCHEMA = ("progress_id bigint, student_id bigint, course_id bigint, is_completed boolean, "
-                       "activity_date date, batch_id bigint, activity_month date")
+_DELTA_SCHEMA = ("course_id bigint, activity_date date, attempts bigint, students bigint, completed bigint, "
+                 "batch_id bigint, activity_month date")
 
 
-def maintain_daily_course_activity(stream: DataFrame, log_path: str, daily_path: str, checkpoint: str,
+def maintain_daily_course_activity(stream: DataFrame, deltas_path: str, daily_path: str, checkpoint: str,
                                    available_now: bool = True):
     """Daily attempts, students and completions per course, late rows included.
 
-    Attempts are de-duplicated in streaming state and written per
-    micro-batch under their batch id and month (a replayed batch rewrites
-    its own folder).  Every month the batch touches is then recomputed from
-    the attempt log, reading only those months' folders, and replaces that
-    month's partition of the daily table.  Months rather than days keep the
-    number of folders and files small while still bounding the work of a
-    micro-batch by the feed's lateness window.
+    Each attempt is turned into two keyed records, the attempt itself
+    (``progress_id``) and its (course, day, student) triple, and one
+    streaming de-duplication on (kind, key) keeps the first sighting of
+    each.  New attempts and new triples are therefore exact increments of the
+    attempt, completion and student counts.  Per micro-batch the increments
+    are summed per (course, day) and written under the batch id (a replay
+    rewrites the same folder); then every month the batch touched is
+    re-summed from the increment table, which holds one small row per
+    (course, day, batch), and replaces that month of the daily table.  No
+    attempt is re-read, so the work per batch does not grow with history.
     """
-    deduped = stream.dropDuplicates(["progress_id"]).select(
-        "progress_id", "student_id", "course_id", "is_completed",
-        F.to_date("start_time").alias("activity_date"),
-        F.trunc(F.to_date("start_time"), "month").alias("activity_month"),
-    )
+    day = F.to_date("start_time")
+    keyed = stream.select(
+        "course_id", day.alias("activity_date"), "is_completed",
+        F.explode(F.array(
+            F.struct(F.lit("attempt").alias("kind"), F.col("progress_id").cast("string").alias("key")),
+            F.struct(F.lit("student").alias("kind"),
+                     F.concat_ws("|", F.col("course_id").cast("string"), day.cast("string"),
+                                 F.col("student_id").cast("string")).alias("key")),
+        )).alias("r"),
+    ).select("course_id", "activity_date", "is_completed", "r.kind", "r.key").dropDuplicates(["kind", "key"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.persist()
-        batch.write.mode("overwrite").partitionBy("activity_month").parquet(
-            os.path.join(log_path, f"batch_id={batch_id}")
-        )
+        is_attempt = F.col("kind") == F.lit("attempt")
+        deltas = batch.groupBy("course_id", "activity_date").agg(
+            F.count_if(is_attempt).alias("attempts"),
+            F.count_if(F.col("kind") == F.lit("student")).alias("students"),
+            F.count_if(is_attempt & F.coalesce(F.col("is_completed"), F.lit(False))).alias("completed"),
+        ).withColumn("activity_month", F.trunc("activity_date", "month"))
+        deltas = materialize(deltas, "daily_deltas")
+        deltas.write.mode("overwrite").partitionBy("activity_month").parquet(
+            os.path.join(deltas_path, f"batch_id={batch_id}"))
         # Months of one micro-batch: bounded by the feed's lateness window.
-        months = [r[0] for r in batch.select("activity_month").distinct().collect()]
-        batch.unpersist()
+        months = [r[0] for r in deltas.select("activity_month").distinct().collect()]
         if not months:
             return
-        log = spark.read.schema(_ATTEMPT_LOG_SCHEMA).parquet(log_path).where(
-            F.col("batch_id") <= F.lit(batch_id)
-        ).where(F.col("activity_month").isin(months))
-        daily = log.groupBy("course_id", "activity_date", "activity_month").agg(
-            F.count_distinct("progress_id").alias("attempts"),
-            F.count_distinct("student_id").alias("students"),
-            F.count_distinct(F.when(F.col("is_completed"), F.col("progress_id"))).alias("completed"),
+        summed = (
+            spark.read.schema(_DELTA_SCHEMA).parquet(deltas_path)
+            .where((F.col("batch_id") <= F.lit(batch_id)) & F.col("activity_month").isin(months))
+            .groupBy("course_id", "activity_date", "activity_month")
+            .agg(*[F.sum(c).cast("bigint").alias(c) for c in ["attempts", "students", "completed"]])
         )
         (
-            daily.repartition("activity_month")
+            summed.repartition("activity_month")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("activity_month")
             .parquet(daily_path)
         )
 
-    writer = deduped.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    writer = keyed.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
