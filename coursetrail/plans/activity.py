@@ -75,7 +75,9 @@ def element_score_stats(wh: Warehouse) -> DataFrame:
         F.count(F.lit(1)).alias("scored"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
-        F.avg(F.col("score").cast("double")).alias("avg_score"),
+        # exact decimal sum, then one double division: independent of the
+        # order in which partial sums are combined
+        (F.sum("score").cast("double") / F.count(F.lit(1))).alias("avg_score"),
         F.count_distinct("student_id").alias("students"),
     )
 
@@ -232,7 +234,7 @@ FROM dim_course_registrations GROUP BY 1, 2, 3
 ELEMENT_SCORE_STATS_SQL = """
 WITH a AS (SELECT DISTINCT * FROM fact_student_progress WHERE score IS NOT NULL)
 SELECT element_id, count(*) AS scored, min(score) AS min_score, max(score) AS max_score,
-       avg(CAST(score AS DOUBLE)) AS avg_score, count(DISTINCT student_id) AS students
+       CAST(sum(score) AS DOUBLE) / count(*) AS avg_score, count(DISTINCT student_id) AS students
 FROM a GROUP BY element_id
 """
 
