@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coursetrail.functions.joins import sized_broadcast
@@ -236,14 +236,15 @@ _PROGRESS_PARENTS = {
 }
 
 
-def validate_progress_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
+def validate_progress_batch(wh: Warehouse, batch: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Distinct batch rows with their reasons and status, one status per ``progress_id``.
 
     Reasons: ``null_<column>`` for a missing student, course, module,
     lesson, element or start time; ``orphan_<column>`` for an id absent
     from its dimension; ``duplicate_key`` when distinct rows share a
-    ``progress_id``.  Exact copies count once.  Columns: the batch columns,
-    ``reasons`` (sorted) and ``status``.
+    ``progress_id``, or when ``existing`` (attempts already stored) holds the
+    id.  Exact copies count once.  Columns: the batch columns, ``reasons``
+    (sorted) and ``status``.
     """
     # One shuffle on progress_id serves the de-duplication, the per-key
     # verdict and the join of the verdict back to the rows.
@@ -259,6 +260,10 @@ def validate_progress_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         *[F.max(cond.cast("int")).alias(name) for name, cond in checks],
     )
+    if existing is not None:
+        stored = existing.select("progress_id").distinct().withColumn("_stored", F.lit(1))
+        per_key = per_key.join(stored, "progress_id", "left").withColumn(
+            "_n", F.when(F.col("_stored").isNotNull(), F.col("_n") + 1).otherwise(F.col("_n")))
     reasons = F.array_sort(F.filter(
         F.array(*[F.when(F.col(n) == 1, F.lit(n)) for n, _ in checks],
                 F.when(F.col("_n") > 1, F.lit("duplicate_key"))),
@@ -271,21 +276,23 @@ def validate_progress_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
 
 
 def load_progress_batch(wh: Warehouse, batch: DataFrame, progress_path: str, quarantine_path: str,
-                        strict: bool = False) -> LoadResult:
+                        strict: bool = False, existing: DataFrame | None = None) -> LoadResult:
     """Validate a batch of attempts, append accepted rows, quarantine the rest.
 
     In strict mode nothing at all is written when any row is rejected.  The
     validated rows are materialised first so the statuses returned are
-    exactly those the writes acted on.
+    exactly those the writes acted on; the number of rows appended is
+    observed while writing, without a separate counting pass.
     """
-    validated = materialize(validate_progress_batch(wh, batch), "validated_progress")
+    validated = materialize(validate_progress_batch(wh, batch, existing), "validated_progress")
     rejected = validated.where(F.col("status") == "rejected")
-    n_rejected = rejected.count()
+    any_rejected = not rejected.isEmpty()
     appended = 0
-    if not (strict and n_rejected > 0):
+    if not (strict and any_rejected):
+        written = Observation("appended")
         accepted = validated.where(F.col("status") == "accepted").select(*PROGRESS.column_names)
-        appended = accepted.count()
-        accepted.write.mode("append").parquet(progress_path)
+        accepted.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(progress_path)
+        appended = int(written.get["rows"])
         rejected.write.mode("append").parquet(quarantine_path)
     statuses = validated.groupBy("progress_id").agg(F.first("status").alias("status"),
                                                     F.first("reasons").alias("reasons"))

@@ -218,6 +218,44 @@ def state_from_snapshot(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def completed_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """Completed-element sets rebuilt from the ``completed:`` set members."""
+    members = scan_prefix(snapshot, COMPLETED_PREFIX).where(F.col("kind") == "set").select(
+        key_part(2).try_cast("bigint").alias("student_id"), F.col("value").try_cast("bigint").alias("element_id"))
+    return members.groupBy("student_id").agg(F.array_sort(F.collect_list("element_id")).alias("element_ids"))
+
+
+def element_index_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """The element -> student pairs rebuilt from the ``students_by_element:`` sets."""
+    return scan_prefix(snapshot, STUDENTS_BY_ELEMENT_PREFIX).where(F.col("kind") == "set").select(
+        key_part(2).try_cast("bigint").alias("element_id"), F.col("value").try_cast("bigint").alias("student_id"))
+
+
+def signup_dates_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """Sign-up date text per student from the ``student_reg_date:`` keys."""
+    return scan_prefix(snapshot, REG_DATE_PREFIX).select(
+        key_part(2).try_cast("bigint").alias("student_id"), F.col("value").alias("reg_date"))
+
+
+def element_metadata_from_snapshot(snapshot: DataFrame) -> DataFrame:
+    """Type name, topic name and difficulty per element from the three element key families.
+
+    An element appears when at least one of its values was stored; a value
+    that was not stored (NULL in the view) comes back as NULL.
+    """
+    family = key_family()
+    rows = snapshot.where(family.isin("element_type", "element_topic", "element_difficulty")).select(
+        key_part(2).try_cast("bigint").alias("element_id"), family.alias("family"), "value")
+    wide = rows.groupBy("element_id").agg(*[
+        F.max(F.when(F.col("family") == F.lit(f), F.col("value"))).alias(f)
+        for f in ["element_type", "element_topic", "element_difficulty"]
+    ])
+    return wide.select(
+        "element_id", F.col("element_type").alias("type_name"), F.col("element_topic").alias("topic_name"),
+        F.col("element_difficulty").try_cast("int").alias("difficulty_level"),
+    )
+
+
 def hard_topic_elements_from_snapshot(snapshot: DataFrame, topic_name: str = "Hadoop",
                                       threshold: int = 3) -> DataFrame:
     """Hard elements on an exactly named topic with a course, answered from the snapshot.

@@ -53,6 +53,28 @@ def progress_stream(spark: SparkSession, location: str, max_files_per_trigger: i
     return reader.parquet(location)
 
 
+def dedupe(stream: DataFrame, keys: list[str], within: str | None = None) -> DataFrame:
+    """Drop repeated keys across micro-batches with streaming state.
+
+    Without ``within`` every key ever seen is remembered (exact, state grows
+    with the number of keys, kept in the state store).  With a delay such as
+    ``"60 days"`` the state is bounded by a watermark on ``start_time``:
+    keys are forgotten once the watermark passes them, and rows that arrive
+    later than the delay are dropped, so the delay must exceed the feed's
+    promised lateness.
+    """
+    if within is None:
+        return stream.dropDuplicates(keys)
+    # Watermarks need a zoned timestamp; the zone-less start time is read in
+    # the session time zone, which preserves its order.
+    return (
+        stream.withColumn("_event_time", F.col("start_time").cast("timestamp"))
+        .withWatermark("_event_time", within)
+        .dropDuplicatesWithinWatermark(keys)
+        .drop("_event_time")
+    )
+
+
 def _run(writer, available_now: bool = True):
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -63,13 +85,15 @@ def _run(writer, available_now: bool = True):
 
 # ------------------------------------------------------------------ ingest
 
-def ingest_progress(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True):
+def ingest_progress(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
+                    dedup_within: str | None = None):
     """Append each distinct attempt once to the progress table.
 
     Copies are dropped by ``progress_id`` across micro-batches using
-    streaming state; the file sink commits each batch exactly once.
+    streaming state (see ``dedupe``); the file sink commits each batch
+    exactly once.
     """
-    deduped = stream.dropDuplicates(["progress_id"])
+    deduped = dedupe(stream, ["progress_id"], dedup_within)
     writer = (
         deduped.writeStream.format("parquet")
         .outputMode("append")
@@ -108,10 +132,13 @@ def maintain_progress_state(stream: DataFrame, lessons: DataFrame, state_path: s
 # ----------------------------------------------------- sets and the index
 
 def maintain_pairs(stream: DataFrame, key: str, member: str, table_path: str, checkpoint: str,
-                   completed_only: bool = False, available_now: bool = True):
+                   completed_only: bool = False, available_now: bool = True, dedup_within: str | None = None):
     """Append each new (key, member) pair once, e.g. (element, student)."""
     rows = stream.where(F.col("is_completed")) if completed_only else stream
-    pairs = rows.select(key, member).dropDuplicates([key, member])
+    if dedup_within is None:
+        pairs = rows.select(key, member).dropDuplicates([key, member])
+    else:
+        pairs = dedupe(rows.select(key, member, "start_time"), [key, member], dedup_within).select(key, member)
     writer = (
         pairs.writeStream.format("parquet")
         .outputMode("append")
@@ -135,7 +162,7 @@ _DELTA_SCHEMA = ("course_id bigint, activity_date date, attempts bigint, student
 
 
 def maintain_daily_course_activity(stream: DataFrame, deltas_path: str, daily_path: str, checkpoint: str,
-                                   available_now: bool = True):
+                                   available_now: bool = True, dedup_within: str | None = None):
     """Daily attempts, students and completions per course, late rows included.
 
     Each attempt is turned into two keyed records, the attempt itself
@@ -151,14 +178,15 @@ def maintain_daily_course_activity(stream: DataFrame, deltas_path: str, daily_pa
     """
     day = F.to_date("start_time")
     keyed = stream.select(
-        "course_id", day.alias("activity_date"), "is_completed",
+        "course_id", day.alias("activity_date"), "is_completed", "start_time",
         F.explode(F.array(
             F.struct(F.lit("attempt").alias("kind"), F.col("progress_id").cast("string").alias("key")),
             F.struct(F.lit("student").alias("kind"),
                      F.concat_ws("|", F.col("course_id").cast("string"), day.cast("string"),
                                  F.col("student_id").cast("string")).alias("key")),
         )).alias("r"),
-    ).select("course_id", "activity_date", "is_completed", "r.kind", "r.key").dropDuplicates(["kind", "key"])
+    ).select("course_id", "activity_date", "is_completed", "start_time", "r.kind", "r.key")
+    keyed = dedupe(keyed, ["kind", "key"], dedup_within).drop("start_time")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

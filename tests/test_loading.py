@@ -142,3 +142,11 @@ def test_dedup_and_month_partitions(spark, wh, duck_sf001):
     assert spark_rows(some.drop("start_month")) == duck_rows(duck_sf001, sql)
     plan = some._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan
+
+
+def test_batch_against_stored_attempts(spark):
+    g = golden_warehouse(spark)
+    batch = spark.createDataFrame(PROGRESS[:3], g.progress.schema)
+    stored = spark.createDataFrame(PROGRESS[2:5], g.progress.schema)
+    st = {r.progress_id: (r.status, r.reasons) for r in L.validate_progress_batch(g, batch, stored).collect()}
+    assert st == {1: ("accepted", []), 2: ("accepted", []), 3: ("rejected", ["duplicate_key"])}

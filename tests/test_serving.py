@@ -120,3 +120,13 @@ def test_state_merge_equals_full_view(spark, wh):
         S.merge_progress_state(spark, state_path, late, g.lessons, os.path.join(root, f"staging{i}"), buckets=4)
     state = {(r.student_id, r.element_id): r for r in S.read_progress_state(spark, state_path).collect()}
     assert state[(1, 1)].duration_seconds == 200 and len(state) == len(set((p[1], p[5]) for p in PROGRESS))
+
+
+def test_snapshot_round_trips_every_view(spark, wh):
+    snap = S.snapshot_rows(wh)
+    assert spark_rows(S.completed_from_snapshot(snap)) == spark_rows(S.completed_elements_by_student(wh))
+    assert spark_rows(S.element_index_from_snapshot(snap)) == spark_rows(S.students_by_element_index(wh))
+    assert spark_rows(S.signup_dates_from_snapshot(snap)) == spark_rows(S.signup_date_keys(wh))
+    meta = S.element_metadata_view(wh).drop("lesson_id").where(
+        "type_name IS NOT NULL OR topic_name IS NOT NULL OR difficulty_level IS NOT NULL")
+    assert spark_rows(S.element_metadata_from_snapshot(snap)) == spark_rows(meta)

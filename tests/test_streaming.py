@@ -125,3 +125,10 @@ def test_single_file_table_as_stream(spark, sf0001):
     ST.ingest_progress(stream, os.path.join(base, "out"), os.path.join(base, "cp"))
     out = spark.read.schema(PROGRESS.schema).parquet(os.path.join(base, "out"))
     assert spark_rows(out) == spark_rows(wh.progress.distinct())
+
+
+def test_bounded_dedup_state_keeps_rows_within_the_delay(spark, feed, wh):
+    base = _run_twice(spark, feed, "ingest-bounded", lambda s, b: ST.ingest_progress(
+        s, os.path.join(b, "out"), os.path.join(b, "cp"), dedup_within="400 days"))
+    out = spark.read.schema(PROGRESS.schema).parquet(os.path.join(base, "out"))
+    assert spark_rows(out) == spark_rows(wh.progress.distinct())
