@@ -205,26 +205,66 @@ def declared_rules(tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> list[tup
     return rules
 
 
+def _counts_row(table: str, df: DataFrame, rules: list[tuple[str, str, F.Column]]) -> DataFrame:
+    """One aggregate pass giving (table_name, rule, constraint_name, violations) per rule."""
+    counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(rules)])
+    return counts.select(F.explode(F.array(*[
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(name).alias("constraint_name"),
+                 F.col(f"c{i}").cast("bigint").alias("violations"))
+        for i, (rule, name, _) in enumerate(rules)
+    ])).alias("r")).select("r.*")
+
+
 def integrity_audit(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> DataFrame:
-    """Violating rows per declared rule, every rule listed (clean rules show 0)."""
-    spark = wh.spark
-    counts = _union([
-        primary_key_violations(wh, tables).select("table_name", "constraint_name", "n_rows"),
-        unique_violations(wh, tables).select("table_name", "constraint_name", "n_rows"),
-        foreign_key_violations(wh, tables).select("table_name", "constraint_name", "n_rows"),
-        not_null_violations(wh, tables).select(
-            "table_name", F.concat_ws(".", "table_name", "column_name").alias("constraint_name"), "n_rows"),
-        length_precision_violations(wh, tables).select(
-            "table_name", F.concat_ws(".", "table_name", "column_name").alias("constraint_name"), "n_rows"),
-        difficulty_range_violations(wh).select(
-            F.lit(ELEMENTS.name).alias("table_name"),
-            F.lit(f"{ELEMENTS.name}.difficulty_level").alias("constraint_name"),
-            F.lit(1).cast("bigint").alias("n_rows"),
-        ),
-    ]).groupBy("table_name", "constraint_name").agg(F.sum("n_rows").alias("violations"))
-    rules = spark.createDataFrame(declared_rules(tables), "table_name string, rule string, constraint_name string")
+    """Violating rows per declared rule, every rule listed (clean rules show 0).
+
+    Per table: one scan evaluates every row-level rule (not-null, length and
+    precision, range) as conditional counts in a single global aggregate;
+    one aggregate on the key counts rows with a repeated or NULL key (and
+    one per unique column set); one scan with the parent keys joined counts
+    broken references.  Every part ends in a one-row aggregate, so nothing
+    but counts leaves the executors.
+    """
+    parts = []
+    for t in tables:
+        df = wh.table(t.name)
+        row_rules = [("not_null", f"{t.name}.{c}", F.col(c).isNull()) for c in t.not_null]
+        row_rules += [("length", f"{t.name}.{c}", F.length(c) > F.lit(n)) for c, n in t.max_length.items()]
+        if "score" in t.column_names:
+            row_rules.append(("length", f"{t.name}.score", score_does_not_fit()))
+        row_rules += [("range", f"{t.name}.{c}", ~F.col(c).between(lo, hi)) for c, (lo, hi) in t.ranges.items()]
+        if row_rules:
+            parts.append(_counts_row(t.name, df, row_rules))
+        pk = t.primary_key
+        keyed = df.groupBy(pk).agg(F.count(F.lit(1)).alias("n")).where(F.col(pk).isNull() | (F.col("n") > 1))
+        parts.append(keyed.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
+            F.lit(t.name).alias("table_name"), F.lit("primary_key").alias("rule"),
+            F.lit(f"{t.name}_pkey").alias("constraint_name"), "violations"))
+        for cols in t.unique:
+            present = F.lit(True)
+            for c in cols:
+                present = present & F.col(c).isNotNull()
+            repeated = df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+            parts.append(repeated.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
+                F.lit(t.name).alias("table_name"), F.lit("unique").alias("rule"),
+                F.lit(unique_constraint_name(t, cols)).alias("constraint_name"), "violations"))
+        if t.foreign_keys:
+            marked = df.select(*{fk.column for fk in t.foreign_keys})
+            for i, fk in enumerate(t.foreign_keys):
+                keys = (
+                    wh.table(fk.parent).select(F.col(fk.parent_column).alias(fk.column)).distinct()
+                    .withColumn(f"_ok{i}", F.lit(True))
+                )
+                marked = marked.join(sized_broadcast(keys), fk.column, "left")
+            parts.append(_counts_row(t.name, marked, [
+                ("foreign_key", f"{t.name}.{fk.column}", F.col(fk.column).isNotNull() & F.col(f"_ok{i}").isNull())
+                for i, fk in enumerate(t.foreign_keys)
+            ]))
+    counts = _union(parts)
+    rules = wh.spark.createDataFrame(declared_rules(tables),
+                                     "table_name string, rule string, constraint_name string")
     return (
-        rules.join(counts, ["table_name", "constraint_name"], "left")
+        rules.join(counts, ["table_name", "rule", "constraint_name"], "left")
         .select("table_name", "rule", "constraint_name",
                 F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
     )

@@ -84,12 +84,32 @@ def test_score_precision(spark):
 def test_integrity_audit_lists_every_rule(spark, wh):
     audit = Q.integrity_audit(wh)
     rows = audit.collect()
-    assert len(rows) == len(Q.declared_rules())
-    by_name = {r.constraint_name: r.violations for r in rows}
-    assert by_name["fact_student_progress_pkey"] == Q.primary_key_violations(wh).where(
-        "table_name = 'fact_student_progress'").groupBy().sum("n_rows").first()[0]
-    assert by_name["dim_learning_elements.difficulty_level"] == Q.difficulty_range_violations(wh).count()
-    assert by_name["dim_topics.parent_topic_id"] >= 1
+    assert len(rows) == len(Q.declared_rules()) == len({(r.table_name, r.rule, r.constraint_name) for r in rows})
+    got = {(r.rule, r.constraint_name): r.violations for r in rows}
+
+    def total(df, where=None):
+        df = df.where(where) if where else df
+        return df.groupBy().sum("n_rows").first()[0] or 0
+
+    for t in ["fact_student_progress", "dim_students", "dim_course_registrations"]:
+        assert got[("primary_key", f"{t}_pkey")] == total(Q.primary_key_violations(wh), f"table_name = '{t}'")
+    fk = Q.foreign_key_violations(wh)
+    for (rule, name), n in got.items():
+        if rule == "foreign_key":
+            assert n == total(fk, f"constraint_name = '{name}'")
+        if rule == "length":
+            table, col = name.split(".")
+            assert n == total(Q.length_precision_violations(wh),
+                              f"table_name = '{table}' AND column_name = '{col}'")
+        if rule == "not_null":
+            table, col = name.split(".")
+            assert n == total(Q.not_null_violations(wh), f"table_name = '{table}' AND column_name = '{col}'")
+    uq = Q.unique_violations(wh)
+    assert got[("unique", "dim_students_email_key")] == total(uq, "constraint_name = 'dim_students_email_key'")
+    assert got[("range", "dim_learning_elements.difficulty_level")] == Q.difficulty_range_violations(wh).count()
+    assert got[("foreign_key", "dim_topics.parent_topic_id")] >= 1
+    g = golden_warehouse(spark)
+    assert all(r.violations == 0 for r in Q.integrity_audit(g).collect())
 
 
 def test_schema_conformance(spark, sf001):
