@@ -94,3 +94,8 @@ SELECT course_id, CAST(start_time AS DATE) AS activity_date, count(DISTINCT prog
        count(DISTINCT CASE WHEN is_completed THEN progress_id END) AS completed
 FROM fact_student_progress GROUP BY 1, 2
 """
+
+PROGRESS_BY_MONTH_SQL = """
+SELECT *, CAST(date_trunc('month', start_time) AS DATE) AS start_month
+FROM (SELECT DISTINCT * FROM fact_student_progress)
+"""
