@@ -28,3 +28,15 @@ def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Da
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def sized_broadcasts(*dfs: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """``sized_broadcast`` for several sides, with all row counts taken in one job."""
+    if not dfs:
+        return []
+    probes = None
+    for i, df in enumerate(dfs):
+        probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        probes = probe if probes is None else probes.unionByName(probe)
+    counts = {r["i"]: r["n"] for r in probes.collect()}
+    return [F.broadcast(df) if counts[i] <= max_rows else df for i, df in enumerate(dfs)]

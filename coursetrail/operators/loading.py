@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from coursetrail.functions.joins import sized_broadcast
+from coursetrail.functions.joins import sized_broadcast, sized_broadcasts
 from coursetrail.operators.ordering import number_rows
 from coursetrail.schema import (
     COURSES, ELEMENT_TYPES, PROGRESS, REGISTRATIONS, STUDENTS, TOPICS, TableSpec, dependents, spec,
@@ -250,10 +250,13 @@ def validate_progress_batch(wh: Warehouse, batch: DataFrame, existing: DataFrame
     # verdict and the join of the verdict back to the rows.
     rows = fill_defaults(batch, PROGRESS).select(*PROGRESS.column_names).repartition("progress_id").distinct()
     flagged = rows
-    for col in _PROGRESS_IDS:
-        parent, key = _PROGRESS_PARENTS[col]
-        keys = wh.table(parent).select(F.col(key).alias(col)).distinct().withColumn(f"_has_{col}", F.lit(True))
-        flagged = flagged.join(sized_broadcast(keys), col, "left")
+    parents = [
+        wh.table(_PROGRESS_PARENTS[col][0]).select(F.col(_PROGRESS_PARENTS[col][1]).alias(col)).distinct()
+        .withColumn(f"_has_{col}", F.lit(True))
+        for col in _PROGRESS_IDS
+    ]
+    for col, side in zip(_PROGRESS_IDS, sized_broadcasts(*parents)):
+        flagged = flagged.join(side, col, "left")
     checks = [(f"null_{c}", F.col(c).isNull()) for c in _PROGRESS_IDS + ["start_time"]]
     checks += [(f"orphan_{c}", F.col(c).isNotNull() & F.col(f"_has_{c}").isNull()) for c in _PROGRESS_IDS]
     per_key = flagged.groupBy("progress_id").agg(

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetrail.functions.joins import sized_broadcast
+from coursetrail.functions.joins import sized_broadcasts
 from coursetrail.schema import ELEMENTS, WAREHOUSE_TABLES, TableSpec
 from coursetrail.sources.warehouse import Warehouse
 
@@ -90,6 +90,18 @@ def unique_violations(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHOUSE_T
     return _union(frames)
 
 
+def _mark_references(wh: Warehouse, t: TableSpec, df: DataFrame) -> DataFrame:
+    """Left-join each reference column to its parent's distinct keys, adding ``_ok<i>`` markers."""
+    keys = [
+        wh.table(fk.parent).select(F.col(fk.parent_column).alias(fk.column)).distinct()
+        .withColumn(f"_ok{i}", F.lit(True))
+        for i, fk in enumerate(t.foreign_keys)
+    ]
+    for fk, side in zip(t.foreign_keys, sized_broadcasts(*keys)):
+        df = df.join(side, fk.column, "left")
+    return df
+
+
 def foreign_key_violations(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> DataFrame:
     """Child rows whose non-NULL reference names no parent key.
 
@@ -102,13 +114,7 @@ def foreign_key_violations(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHO
         if not t.foreign_keys:
             continue
         df = wh.table(t.name).select(t.primary_key, *{fk.column for fk in t.foreign_keys})
-        marked = df
-        for i, fk in enumerate(t.foreign_keys):
-            keys = (
-                wh.table(fk.parent).select(F.col(fk.parent_column).alias(fk.column)).distinct()
-                .withColumn(f"_ok{i}", F.lit(True))
-            )
-            marked = marked.join(sized_broadcast(keys), fk.column, "left")
+        marked = _mark_references(wh, t, df)
         misses = F.array(*[
             F.when(F.col(fk.column).isNotNull() & F.col(f"_ok{i}").isNull(),
                    F.struct(F.lit(f"{t.name}.{fk.column}").alias("constraint_name"),
@@ -249,13 +255,7 @@ def integrity_audit(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHOUSE_TAB
                 F.lit(t.name).alias("table_name"), F.lit("unique").alias("rule"),
                 F.lit(unique_constraint_name(t, cols)).alias("constraint_name"), "violations"))
         if t.foreign_keys:
-            marked = df.select(*{fk.column for fk in t.foreign_keys})
-            for i, fk in enumerate(t.foreign_keys):
-                keys = (
-                    wh.table(fk.parent).select(F.col(fk.parent_column).alias(fk.column)).distinct()
-                    .withColumn(f"_ok{i}", F.lit(True))
-                )
-                marked = marked.join(sized_broadcast(keys), fk.column, "left")
+            marked = _mark_references(wh, t, df.select(*{fk.column for fk in t.foreign_keys}))
             parts.append(_counts_row(t.name, marked, [
                 ("foreign_key", f"{t.name}.{fk.column}", F.col(fk.column).isNotNull() & F.col(f"_ok{i}").isNull())
                 for i, fk in enumerate(t.foreign_keys)

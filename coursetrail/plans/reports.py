@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.calendar import in_previous_year
-from coursetrail.functions.joins import sized_broadcast
+from coursetrail.functions.joins import sized_broadcast, sized_broadcasts
 from coursetrail.operators.topics import topic_tree_closure
 from coursetrail.sources.warehouse import Warehouse
 
@@ -68,8 +68,8 @@ def lessons_on_matching_topics(wh: Warehouse, term: str, through_ancestors: bool
 
 def _cohort_report(wh: Warehouse, term: str, type_name: str, threshold: int,
                    through_ancestors: bool) -> DataFrame:
-    elements = sized_broadcast(hard_elements_of_type(wh, type_name, threshold))
-    lessons = sized_broadcast(lessons_on_matching_topics(wh, term, through_ancestors))
+    elements, lessons = sized_broadcasts(hard_elements_of_type(wh, type_name, threshold),
+                                         lessons_on_matching_topics(wh, term, through_ancestors))
     # Longest attempt per student, course and lesson: max is duplicate-free,
     # so copies and retries collapse map-side before any shuffle.
     per_pair = (
