@@ -82,6 +82,13 @@ class Warehouse:
             self.table(n).createOrReplaceTempView(n)
 
 
+def create_empty_warehouse(spark: SparkSession, root: str,
+                           tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> None:
+    """Create every table under a new ``root`` as an empty Parquet table with its declared schema."""
+    for t in tables:
+        spark.createDataFrame([], t.schema).write.mode("errorifexists").parquet(table_path(root, t.name))
+
+
 def schema_conformance(spark: SparkSession, root: str,
                        tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> DataFrame:
     """Compare each table file's own schema with the declared one.
@@ -120,6 +127,7 @@ def conforming_tables(conformance: DataFrame) -> DataFrame:
 __all__ = [
     "TABLES",
     "Warehouse",
+    "create_empty_warehouse",
     "conforming_tables",
     "read_table",
     "schema_conformance",

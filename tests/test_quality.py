@@ -201,3 +201,33 @@ def test_unregistered_and_email_variants(spark, wh, duck_sf001):
     FROM dim_students GROUP BY 1 HAVING count(DISTINCT student_id) > 1
     """
     assert spark_rows(A.email_variant_duplicates(wh)) == duck_rows(duck_sf001, sql)
+
+
+def test_empty_warehouse_conforms(spark):
+    from coursetrail.session import work_dir
+    from coursetrail.sources.warehouse import create_empty_warehouse
+
+    root = work_dir(spark, "empty-warehouse")
+    create_empty_warehouse(spark, root)
+    conf = schema_conformance(spark, root)
+    assert conf.where("status <> 'ok'").count() == 0
+    wh = Warehouse(spark, root)
+    assert wh.progress.count() == 0
+    assert all(r.violations == 0 for r in Q.integrity_audit(wh).collect())
+
+
+def test_conformance_reports_wrong_files(spark):
+    from coursetrail.session import work_dir
+    from coursetrail.sources.warehouse import create_empty_warehouse, table_path
+
+    root = work_dir(spark, "nonconforming")
+    create_empty_warehouse(spark, root, tables=tuple(t for t in Q.WAREHOUSE_TABLES if t.name != "dim_topics"))
+    spark.createDataFrame([("1", "x", 5)], "topic_id string, topic_name string, extra int").write.parquet(
+        table_path(root, "dim_topics"))
+    status = {(r.table_name, r.column_name): r.status for r in schema_conformance(spark, root).collect()}
+    assert status[("dim_topics", "topic_id")] == "type_mismatch"
+    assert status[("dim_topics", "parent_topic_id")] == "missing"
+    assert status[("dim_topics", "extra")] == "unexpected"
+    assert status[("dim_lessons", "topic_id")] == "ok"
+    flags = {r.table_name: r.conforms for r in conforming_tables(schema_conformance(spark, root)).collect()}
+    assert flags["dim_topics"] is False and flags["dim_lessons"] is True
