@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from coursetrail.functions.calendar import resolve_as_of
 from coursetrail.functions.joins import sized_broadcast
 from coursetrail.operators.attempts import latest_per_key
+from coursetrail.session import materialize
 from coursetrail.sources.warehouse import Warehouse
 
 STATE_COLUMNS = [
@@ -356,15 +357,19 @@ def merge_progress_state(spark: SparkSession, state_path: str, batch: DataFrame,
     Per key the later attempt (by start time, then progress id) wins, so an
     attempt that arrives late but is older than the stored one changes
     nothing, and merging the same batch twice gives the same state.  Only
-    the hash buckets the batch touches are read and rewritten: the merged
+    the hash buckets the batch touches are read (a partition filter on the
+    bucket folders) and rewritten: the merged
     buckets are first written to ``staging_path`` (the stored table cannot
     be read and overwritten by one job) and then replace their folders in
     the stored table by dynamic partition overwrite.
     """
-    updates = progress_state_rows(batch, lessons).select("*", state_bucket(buckets))
+    updates = materialize(progress_state_rows(batch, lessons).select("*", state_bucket(buckets)), "state_updates")
+    # At most ``buckets`` small integers: the folders to read and rewrite.
+    touched = [r[0] for r in updates.select("bucket").distinct().collect()]
+    if not touched:
+        return
     stored = spark.read.schema(STATE_STORE_SCHEMA).parquet(state_path)
-    touched = updates.select("bucket").distinct()
-    affected = stored.join(F.broadcast(touched), "bucket", "left_semi")
+    affected = stored.where(F.col("bucket").isin(touched))
     # At most two rows per key (stored and new), so there is nothing to
     # combine map-side: one range exchange serves both the merge and the
     # file layout.
