@@ -470,3 +470,41 @@ UNION ALL SELECT 4, 'dim_lessons', (SELECT count(*) FROM dim_lessons), 0
 UNION ALL SELECT 5, 'dim_modules', (SELECT count(*) FROM dim_modules), 0
 UNION ALL SELECT 6, 'dim_courses', (SELECT count(*) FROM dim_courses), 0
 """
+
+TOPIC_GET_OR_CREATE_SQL = """
+WITH listed AS (
+    SELECT * FROM (VALUES
+        (0, 'Hadoop', 'Все о технологии Hadoop', NULL),
+        (1, 'HDFS', 'Hadoop Distributed File System', 'Hadoop'),
+        (2, 'MapReduce', 'MapReduce programming model', 'Hadoop'),
+        (3, 'YARN', 'Yet Another Resource Negotiator', 'Hadoop'),
+        (4, 'HBase', 'Distributed NoSQL database', 'Hadoop'),
+        (5, 'Hive', 'Data warehouse infrastructure', 'Hadoop'),
+        (6, 'Python', 'Python programming language', NULL),
+        (7, 'SQL', 'Structured Query Language', NULL),
+        (8, 'Machine Learning', 'Machine learning algorithms', NULL),
+        (9, 'Data Science', 'Data science techniques', NULL),
+        (10, 'Big Data', 'Big data technologies', NULL)) AS t(pos, topic_name, description, parent_name)),
+base AS (SELECT coalesce(max(topic_id), 0) AS m FROM dim_topics),
+roots AS (
+    SELECT topic_name, min(pos) AS pos, arg_min(description, pos) AS description
+    FROM listed WHERE parent_name IS NULL GROUP BY topic_name),
+added_roots AS (
+    SELECT (SELECT m FROM base) + row_number() OVER (ORDER BY pos) AS topic_id, topic_name, description,
+           CAST(NULL AS BIGINT) AS parent_topic_id
+    FROM roots WHERE topic_name NOT IN (SELECT topic_name FROM dim_topics)),
+with_roots AS (
+    SELECT topic_id, topic_name, description, parent_topic_id FROM dim_topics
+    UNION ALL SELECT * FROM added_roots),
+parents AS (SELECT topic_name AS parent_name, min(topic_id) AS parent_topic_id FROM with_roots GROUP BY 1),
+children AS (
+    SELECT l.topic_name, p.parent_topic_id, min(l.pos) AS pos, arg_min(l.description, l.pos) AS description
+    FROM listed l JOIN parents p ON l.parent_name = p.parent_name GROUP BY 1, 2),
+added_children AS (
+    SELECT (SELECT m FROM base) + (SELECT count(*) FROM added_roots) + row_number() OVER (ORDER BY pos) AS topic_id,
+           topic_name, description, parent_topic_id
+    FROM children c
+    WHERE NOT EXISTS (SELECT 1 FROM with_roots w
+                      WHERE w.topic_name = c.topic_name AND w.parent_topic_id = c.parent_topic_id))
+SELECT * FROM with_roots UNION ALL SELECT * FROM added_children
+"""
