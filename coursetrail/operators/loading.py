@@ -80,7 +80,7 @@ def default_fill_report(registrations_without_flag: DataFrame, courses: DataFram
 
 # ------------------------------------------------------------ surrogate keys
 
-def assign_surrogate_keys(df: DataFrame, order_cols: list[str], key: str, offset: int = 0,
+def assign_surrogate_keys(df: DataFrame, order_cols: list[str], offset: int = 0,
                           column: str = "new_id") -> DataFrame:
     """Dense new keys offset + 1, offset + 2, ... in ``order_cols`` order.
 
@@ -91,7 +91,7 @@ def assign_surrogate_keys(df: DataFrame, order_cols: list[str], key: str, offset
 
 def registration_surrogate_keys(registrations: DataFrame, offset: int = 0) -> DataFrame:
     keyed = assign_surrogate_keys(registrations.select("registration_id", "registration_date"),
-                                  ["registration_date", "registration_id"], "registration_id", offset)
+                                  ["registration_date", "registration_id"], offset)
     return keyed.select("registration_id", "new_id")
 
 

@@ -24,7 +24,6 @@ batch of new attempts, rewriting only the hash buckets the batch touches.
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -391,10 +390,6 @@ def merge_progress_state(spark: SparkSession, state_path: str, batch: DataFrame,
     )
 
 
-def snapshot_path(root: str) -> str:
-    return os.path.join(root, "snapshot")
-
-
 # Reference SQL (DuckDB dialect) for the keyed views, over views named after
 # the warehouse tables.
 
