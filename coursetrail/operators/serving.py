@@ -58,7 +58,9 @@ ELEMENT_DIFFICULTY_PREFIX = "element_difficulty:"
 
 
 def _with_topic(latest: DataFrame, lessons: DataFrame) -> DataFrame:
-    topics = sized_broadcast(lessons.select("lesson_id", "topic_id").dropDuplicates(["lesson_id"]))
+    # One topic per lesson even if a lesson id were repeated: the result
+    # keeps one row per (student, element) whatever the catalogue holds.
+    topics = sized_broadcast(lessons.groupBy("lesson_id").agg(F.min("topic_id").alias("topic_id")))
     return latest.join(topics, "lesson_id", "left")
 
 

@@ -29,7 +29,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursetrail.functions.calendar import in_previous_year
+from coursetrail.functions.calendar import in_previous_year, previous_year_bounds
 from coursetrail.functions.joins import sized_broadcast, sized_broadcasts
 from coursetrail.operators.topics import topic_tree_closure
 from coursetrail.sources.warehouse import Warehouse
@@ -121,9 +121,11 @@ def rollup_cohort_report(wh: Warehouse, term: str = "hadoop", type_name: str = "
 
 def _topic_students_last_year(wh: Warehouse, as_of) -> DataFrame:
     """Distinct (topic_id, student_id) over attempts of last year's enrolments."""
-    enrolled = wh.registrations.where(in_previous_year("registration_date", as_of)).select(
-        "student_id", "course_id"
-    )
+    regs = wh.registrations
+    if "reg_year" in regs.columns:
+        # year-partitioned enrolments: read only last year's folder
+        regs = regs.where(F.col("reg_year") == F.lit(previous_year_bounds(as_of)[0].year))
+    enrolled = regs.where(in_previous_year("registration_date", as_of)).select("student_id", "course_id")
     lessons = sized_broadcast(wh.lessons.select("lesson_id", "topic_id"))
     studied = (
         wh.progress.select("student_id", "course_id", "lesson_id")
@@ -244,14 +246,23 @@ def progress_slice(
     difficulty in the inclusive ``difficulty`` range; the attempt's lesson
     topic in ``topic_ids``; the element's type name in ``type_names``; the
     course in ``course_ids``.  Only the dimensions a filter needs are read,
-    and each is applied as a semi-join so no attempt row is repeated.
+    and each is applied as a semi-join so no attempt row is repeated.  On a
+    month-partitioned attempt table the time range also selects the month
+    folders to read.
     """
     facts = wh.progress
-    columns = facts.columns
+    columns = [c for c in facts.columns if c != "start_month"]
+    monthly = "start_month" in facts.columns
     if start_from is not None:
-        facts = facts.where(F.col("start_time") >= F.lit(start_from).cast("timestamp_ntz"))
+        lo = F.lit(start_from).cast("timestamp_ntz")
+        facts = facts.where(F.col("start_time") >= lo)
+        if monthly:
+            facts = facts.where(F.col("start_month") >= F.trunc(F.to_date(lo), "month"))
     if start_to is not None:
-        facts = facts.where(F.col("start_time") < F.lit(start_to).cast("timestamp_ntz"))
+        hi = F.lit(start_to).cast("timestamp_ntz")
+        facts = facts.where(F.col("start_time") < hi)
+        if monthly:
+            facts = facts.where(F.col("start_month") <= F.to_date(hi))
     if course_ids is not None:
         facts = facts.where(F.col("course_id").isin(list(course_ids)))
     if difficulty is not None or type_names is not None:
