@@ -323,24 +323,30 @@ STATE_STORE_SCHEMA = (
 
 
 def state_bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("student_id", "element_id"), F.lit(buckets)).cast("int").alias("bucket")
+    """The bucket of a (student, element) key.
+
+    It is the partition Spark's hash partitioner assigns to the key among
+    ``buckets`` partitions (Murmur3 with Spark's seed), so a repartition on
+    the key into ``buckets`` partitions puts each bucket in exactly one task.
+    """
+    return F.pmod(F.hash("student_id", "element_id"), F.lit(buckets)).cast("int").alias("bucket")
 
 
-def _bucket_layout(df: DataFrame) -> DataFrame:
-    """Range-partition on (bucket, key) so each task writes few bucket folders.
+def _bucket_layout(df: DataFrame, buckets: int) -> DataFrame:
+    """One task per bucket: each task writes exactly one bucket folder.
 
-    A hash partitioning on the key would make every task write a file into
-    every bucket folder; range partitioning keeps the file count near the
-    task count plus the bucket count, and splits a large bucket over several
-    tasks instead of loading it into one.
+    Hash-partitioning the key into ``buckets`` partitions reproduces the
+    bucket numbers, so no sampling pass is needed and every bucket folder
+    gets one file per write; a bucket count that keeps buckets at a few
+    hundred MB keeps the tasks even.
     """
-    return df.repartitionByRange("bucket", "student_id", "element_id")
+    return df.repartition(buckets, "student_id", "element_id")
 
 
 def write_progress_state(state_rows: DataFrame, path: str, buckets: int = DEFAULT_STATE_BUCKETS) -> None:
     """Write a keyed progress-state table, hash-partitioned into ``buckets`` folders."""
     (
-        _bucket_layout(state_rows.select("*", state_bucket(buckets)))
+        _bucket_layout(state_rows.select("*", state_bucket(buckets)), buckets)
         .write.mode("errorifexists")
         .partitionBy("bucket")
         .parquet(path)
@@ -372,9 +378,9 @@ def merge_progress_state(spark: SparkSession, state_path: str, batch: DataFrame,
     stored = spark.read.schema(STATE_STORE_SCHEMA).parquet(state_path)
     affected = stored.where(F.col("bucket").isin(touched))
     # At most two rows per key (stored and new), so there is nothing to
-    # combine map-side: one range exchange serves both the merge and the
-    # file layout.
-    combined = _bucket_layout(affected.unionByName(updates))
+    # combine map-side: one exchange on the key serves both the merge and
+    # the one-file-per-bucket layout.
+    combined = _bucket_layout(affected.unionByName(updates), buckets)
     values = [c for c in STATE_COLUMNS if c not in ("student_id", "element_id")]
     ordered = F.struct("start_time", "progress_id", *values)
     merged = combined.groupBy("bucket", "student_id", "element_id").agg(F.max(ordered).alias("_s")).select(

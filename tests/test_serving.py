@@ -130,3 +130,17 @@ def test_snapshot_round_trips_every_view(spark, wh):
     meta = S.element_metadata_view(wh).drop("lesson_id").where(
         "type_name IS NOT NULL OR topic_name IS NOT NULL OR difficulty_level IS NOT NULL")
     assert spark_rows(S.element_metadata_from_snapshot(snap)) == spark_rows(meta)
+
+
+def test_state_table_has_one_file_per_bucket(spark, wh):
+    root = work_dir(spark, "bucket-files")
+    path = os.path.join(root, "state")
+    S.write_progress_state(S.progress_state_rows(wh.progress, wh.lessons), path, buckets=16)
+    folders = [d for d in os.listdir(path) if d.startswith("bucket=")]
+    assert len(folders) == 16
+    for d in folders:
+        parts = [f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]
+        assert len(parts) == 1
+    back = spark.read.parquet(path)
+    assert back.where(S.state_bucket(16) != back.bucket).count() == 0
+    assert spark_rows(S.read_progress_state(spark, path)) == spark_rows(S.progress_state_view(wh))
