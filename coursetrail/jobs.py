@@ -248,11 +248,16 @@ def progress_month_partitioned_write(spark, root):
 
 # ------------------------------------------------------------------- serving
 
+def _state_buckets(wh: Warehouse) -> int:
+    # at least one bucket per core, so writing the state uses the whole cluster
+    return max(S.suggest_state_buckets(wh.progress.count()), wh.spark.sparkContext.defaultParallelism)
+
+
 def progress_state_view(spark, root):
     """Build and write the keyed progress-state table, then return its view."""
     wh = _wh(spark, root)
     out = os.path.join(work_dir(spark, "progress_state_view"), "progress_state")
-    S.write_progress_state(S.progress_state_rows(wh.progress, wh.lessons), out)
+    S.write_progress_state(S.progress_state_rows(wh.progress, wh.lessons), out, _state_buckets(wh))
     return S.read_progress_state(spark, out)
 
 
@@ -310,10 +315,11 @@ def progress_state_merge(spark, root):
     base = work_dir(spark, "progress_state_merge")
     split = wh.progress.agg(F.percentile_approx("progress_id", 0.5)).first()[0] or 0
     state_path = os.path.join(base, "progress_state")
+    buckets = _state_buckets(wh)
     S.write_progress_state(
-        S.progress_state_rows(wh.progress.where(F.col("progress_id") <= split), wh.lessons), state_path)
+        S.progress_state_rows(wh.progress.where(F.col("progress_id") <= split), wh.lessons), state_path, buckets)
     S.merge_progress_state(spark, state_path, wh.progress.where(F.col("progress_id") > split), wh.lessons,
-                           os.path.join(base, "staging"))
+                           os.path.join(base, "staging"), buckets)
     return S.read_progress_state(spark, state_path)
 
 
@@ -346,8 +352,9 @@ def streaming_progress_ingest(spark, root):
 def streaming_progress_state(spark, root):
     base = work_dir(spark, "streaming_progress_state")
     state = os.path.join(base, "progress_state")
-    ST.maintain_progress_state(_stream(spark, root), _wh(spark, root).lessons, state,
-                               os.path.join(base, "checkpoint"), os.path.join(base, "staging"))
+    wh = _wh(spark, root)
+    ST.maintain_progress_state(_stream(spark, root), wh.lessons, state,
+                               os.path.join(base, "checkpoint"), os.path.join(base, "staging"), _state_buckets(wh))
     return S.read_progress_state(spark, state)
 
 

@@ -322,6 +322,17 @@ STATE_STORE_SCHEMA = (
 )
 
 
+# Attempts per state bucket when sizing from the attempt table: state rows
+# are at most one per attempt and take well under 100 bytes each, so a
+# bucket stays near or below a couple of hundred MB.
+ROWS_PER_BUCKET = 2_000_000
+
+
+def suggest_state_buckets(n_attempts: int, rows_per_bucket: int = ROWS_PER_BUCKET, most: int = 16384) -> int:
+    """A bucket count for a state built from ``n_attempts`` attempts."""
+    return max(1, min(most, -(-n_attempts // rows_per_bucket)))
+
+
 def state_bucket(buckets: int) -> F.Column:
     """The bucket of a (student, element) key.
 
