@@ -22,11 +22,13 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` when it has at most ``max_rows`` rows.
 
-    The check counts the (already filtered and projected) side.  Beyond the
-    bound the frame is returned unchanged so the planner falls back to a
-    shuffle join, where adaptive execution can still split skewed keys.
+    The check counts the (already filtered and projected) side with a plain
+    aggregate, which combines per-partition counts and never moves rows to
+    one task.  Beyond the bound the frame is returned unchanged so the
+    planner falls back to a shuffle join, where adaptive execution can still
+    split skewed keys.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -36,7 +38,7 @@ def sized_broadcasts(*dfs: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
         return []
     probes = None
     for i, df in enumerate(dfs):
-        probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        probe = df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
         probes = probe if probes is None else probes.unionByName(probe)
     counts = {r["i"]: r["n"] for r in probes.collect()}
     return [F.broadcast(df) if counts[i] <= max_rows else df for i, df in enumerate(dfs)]

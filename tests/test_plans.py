@@ -64,3 +64,23 @@ def test_attempts_are_reduced_before_the_enrolment_join(wh):
     text = plan_text(R.cohort_longest_attempt_report(wh))
     # partial aggregation of attempts per (student, course, lesson) before any exchange
     assert "partial_max(duration_seconds" in text
+
+
+def test_size_checks_broadcast_small_sides_only(spark, wh):
+    from coursetrail.functions.joins import sized_broadcast, sized_broadcasts
+
+    small = wh.lessons.select("lesson_id")
+    big = wh.progress.select("progress_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        a, b = sized_broadcasts(small, big, max_rows=10_000)
+        assert "BroadcastHashJoin" in plan_text(big.join(a, big.progress_id == a.lesson_id))
+        assert "BroadcastHashJoin" not in plan_text(small.join(b, small.lesson_id == b.progress_id))
+        one = sized_broadcast(small, max_rows=10_000)
+        assert "BroadcastHashJoin" in plan_text(big.join(one, big.progress_id == one.lesson_id))
+        none = sized_broadcast(big, max_rows=10_000)
+        assert "BroadcastHashJoin" not in plan_text(small.join(none, small.lesson_id == none.progress_id))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sized_broadcasts() == []
