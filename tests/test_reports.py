@@ -105,3 +105,32 @@ def test_rollups(spark, wh):
     base_big = set(tuple(r) for r in R.cohort_longest_attempt_report(wh).collect())
     rolled_big = set(tuple(r) for r in R.rollup_cohort_report(wh).collect())
     assert base_big <= rolled_big and len(rolled_big) > len(base_big)
+
+
+def test_reports_match_sql_on_odd_tables(spark):
+    """Nulls, repeated rows and repeated keys: the same answers as the SQL."""
+    import os
+
+    from conftest import duck_views
+
+    from coursetrail.operators import serving as S
+    from coursetrail.plans import activity as P
+    from coursetrail.sources.warehouse import Warehouse
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    wh = Warehouse(spark, root)
+    con = duck_views(root)
+    pairs = [
+        (R.cohort_longest_attempt_report(wh), R.COHORT_LONGEST_ATTEMPT_SQL),
+        (R.hard_topic_elements_by_course(wh), R.HARD_TOPIC_ELEMENTS_BY_COURSE_SQL),
+        (R.hard_topic_course_list(wh), R.HARD_TOPIC_COURSE_LIST_SQL),
+        (R.rollup_cohort_report(wh), R.ROLLUP_COHORT_REPORT_SQL),
+        (S.progress_state_view(wh), S.PROGRESS_STATE_SQL),
+        (P.enrolment_progress_summary(wh), P.ENROLMENT_PROGRESS_SUMMARY_SQL),
+        (P.element_score_stats(wh), P.ELEMENT_SCORE_STATS_SQL),
+        (P.student_activity_summary(wh), P.STUDENT_ACTIVITY_SUMMARY_SQL),
+    ]
+    for df, sql in pairs:
+        assert spark_rows(df) == duck_rows(con, sql)
+    sql = R.LAST_YEAR_TOP_TOPICS_SQL.replace("year(current_date)", "2025")
+    assert spark_rows(R.last_year_top_topics(wh, "2025-03-01")) == duck_rows(con, sql)
