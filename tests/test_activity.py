@@ -168,3 +168,16 @@ def test_completion_risk_on_warehouse(spark, wh):
     rows = RK.completion_risk(wh).collect()
     assert rows and all(0.0 <= r.risk <= 1.0 for r in rows)
     assert len({r.registration_id for r in rows}) == len(rows)
+
+
+def test_approx_and_quantiles_on_odd_tables(spark):
+    """Error and rank bounds also hold with nulls, repeated rows and keys."""
+    import os
+
+    from conftest import duck_views
+
+    from coursetrail.sources.warehouse import Warehouse
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    test_approx_students_within_bounds(Warehouse(spark, root), duck_views(root))
+    test_duration_quantiles_rank_bounds(Warehouse(spark, root), duck_views(root))
