@@ -60,3 +60,15 @@ def test_uniform_matches_md5_rule(spark):
     row = spark.range(1).select(uniform(42, "x", "id").alias("u")).first()
     want = int(hashlib.md5(b"42|x|0").hexdigest()[:8], 16) / 2 ** 32
     assert abs(row.u - want) < 1e-12
+
+
+def test_reports_and_round_trip_on_generated_data(spark):
+    from coursetrail.operators import serving as S
+
+    wh = generate_warehouse(spark, GeneratorConfig(students=40, seed=11, as_of="2025-06-15"))
+    report = R.cohort_longest_attempt_report(wh).collect()
+    assert all(r.max_duration is None or r.max_duration >= 0 for r in report)
+    assert R.last_year_top_topics(wh, "2025-06-15").count() >= 1
+    snap = S.snapshot_rows(wh)
+    assert spark_rows(S.state_from_snapshot(snap)) == spark_rows(S.progress_state_view(wh))
+    assert spark_rows(S.hard_topic_elements_from_snapshot(snap)) == spark_rows(R.hard_topic_elements_by_course(wh))
