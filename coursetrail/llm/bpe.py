@@ -41,7 +41,7 @@ def runs_pattern(before: str, blanks: str) -> re.Pattern:
     """A pattern for the runs that are encoded on their own: a word of Latin letters (after ``before``),
     the marks at its end, other text without blanks, and what ``blanks`` matches."""
     ends = f"(?=[{BLANKS}]|$)"
-    word = f"{before}[A-Za-zÀ-ÖØ-öø-ſ]+(?=[{MARKS}{BLANKS}]|$)"
+    word = f"{before}[A-Za-zÀ-ÖØ-öø-įı-ſ]+(?=[{MARKS}{BLANKS}]|$)"
     return re.compile(f"{word}|[{MARKS}]+{ends}|{before}[^{BLANKS}]+{blanks}")
 
 
