@@ -181,7 +181,12 @@ class PrefixBpe:
 #: Byte-level alphabets name the bytes that have no visible character from U+0100 on, in order.
 _BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 _WORD = runs_pattern("", "")
-load = lru_cache(maxsize=4)(PrefixBpe)
+
+
+@lru_cache(maxsize=4)
+def load(path: str) -> PrefixBpe:
+    """A worker's encoder for a tokenizer file."""
+    return PrefixBpe(path)
 
 
 def encode(text: Column, tokenizer_path: str) -> Column:

@@ -123,7 +123,12 @@ class LibraryEncoder:
 
 
 _RUN = runs_pattern(" ?", f"|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+")
-load = lru_cache(maxsize=4)(LibraryEncoder)
+
+
+@lru_cache(maxsize=4)
+def load(path: str) -> LibraryEncoder:
+    """A worker's encoder for a tokenizer file."""
+    return LibraryEncoder(path)
 
 
 def write_token_store(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, *,
