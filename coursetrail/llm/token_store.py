@@ -196,8 +196,9 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
                 ], names=["doc_id", "start", "n_tokens", "ids"])
 
     stored = spark.read.schema(STORE_SCHEMA).parquet(path)
+    # One row per task that wrote the store.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = stored.groupBy("shard").agg(F.sum("n_ids").alias("n")).select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
-    placed = stored.join(shards, "shard").withColumn("first", F.col("start") + F.col("_before"))
+    placed = stored.join(F.broadcast(shards), "shard").withColumn("first", F.col("start") + F.col("_before"))
     return placed.select("n_ids", "first", "doc_ids", "lengths", "block_starts", "minimums", "widths", "packed", "exception_at", "exceptions") \
         .mapInArrow(documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
