@@ -26,6 +26,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     A document without an id is known by its text, after those with ids.
     """
+    jobs.limit_batches(spark)
     key = F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62))
     keyed = docs.select(*COLUMNS, key.alias("_key"))
     kept = ngram_join.near_copies(keyed, key="_key").where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
@@ -34,6 +35,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with pseudonyms for personal data and secrets."""
+    jobs.limit_batches(spark)
     hidden = pii.pseudonymize(F.col("text"), jobs.pseudonym_key(spark))
     return docs.withColumn("text", hidden["text"]).withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
@@ -45,6 +47,7 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
+    jobs.limit_batches(spark)
     path = jobs.tokenizer_file("word_bpe_49k.json")
     coded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), path).alias("ids"))
     return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", bpe.decode(F.col("ids"), path).alias("decoded"))

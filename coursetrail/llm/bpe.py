@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 #: Unicode white space; what lies between is encoded word by word.
 BLANKS = "\\t-\\r \x85\xa0  -     　"
 #: Words, or token pairs, that a worker remembers; the first ones, which are the frequent ones.
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 
 
 #: Marks that often follow a word; the tokenizers split them off it.
@@ -74,7 +74,6 @@ class PrefixBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         vocab = model["vocab"]
-        self.names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
         self.halves: dict[int, tuple[int, int]] = {}
         self.made: dict[int, int] = {}
         self.rank: dict[tuple[int, int], int] = {}
@@ -173,10 +172,6 @@ class PrefixBpe:
         """Ids of a whole text, as little-endian 32-bit integers."""
         return join_known(_WORD.findall(text), self.words, lambda new: map(self.encode_word, new))
 
-    def decode(self, ids: list[int]) -> str:
-        """The text the library's decoder gives: token names joined by blanks."""
-        return " ".join(map(self.names.__getitem__, ids))
-
 
 #: Byte-level alphabets name the bytes that have no visible character from U+0100 on, in order.
 _BYTE_NAMES = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
@@ -189,6 +184,19 @@ def load(path: str) -> PrefixBpe:
     return PrefixBpe(path)
 
 
+@lru_cache(maxsize=4)
+def token_names(path: str) -> dict[int, str]:
+    """The names of all tokens by id."""
+    with open(path, encoding="utf-8") as f:
+        spec = json.load(f)
+    return {i: t for t, i in [*spec["model"]["vocab"].items(), *((t["content"], t["id"]) for t in spec["added_tokens"])]}
+
+
+def decode_ids(ids: Iterable[int], names: dict[int, str]) -> str:
+    """The text that the library gives without a decoder: token names joined by blanks."""
+    return " ".join(map(names.__getitem__, ids))
+
+
 def encode(text: Column, tokenizer_path: str) -> Column:
     """Token ids of a text as an array; an empty array for null, empty and blank texts.
 
@@ -210,12 +218,12 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
     """Text of an array of token ids, special tokens included; empty for null."""
 
     @F.arrow_udf("string")
-    def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe = load(tokenizer_path)
+    def decode_arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = token_names(tokenizer_path)
         for arrays in batches:
-            yield pa.array([bpe.decode(x.as_py() or []) for x in arrays], pa.string())
+            yield pa.array([decode_ids(x.values.to_pylist() if x.is_valid else (), names) for x in arrays], pa.string())
 
-    return decode_ids(ids)
+    return decode_arrays(ids)
 
 
 def id_bytes(ids: Column) -> Column:

@@ -18,8 +18,20 @@ from coursetrail.llm import bpe, mixing, neighbours, ngram_join, pii, quality, t
 from coursetrail.session import work_dir
 
 
+#: Rows that go to a Python worker at a time; Spark's default suits narrower rows than texts.
+BATCH_ROWS = 1000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python workers in batches of ``BATCH_ROWS``, unless the session has a setting of its own."""
+    if spark.conf.get(_BATCH_SETTING) == "10000":
+        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of the corpus folder."""
+    """A table of the corpus folder, in small batches for Python workers."""
+    limit_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
