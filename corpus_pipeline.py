@@ -50,7 +50,7 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     jobs.limit_batches(spark)
     path = jobs.tokenizer_file("word_bpe_49k.json")
     coded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), path).alias("ids"))
-    return coded.select("doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids", bpe.decode(F.col("ids"), path).alias("decoded"))
+    return coded.select("doc_id", "lang", "source", bpe.count(F.col("ids")).alias("n_tokens"), bpe.id_array(F.col("ids")).alias("ids"), bpe.decode(F.col("ids"), path).alias("decoded"))
 
 
 STAGES = [

@@ -198,40 +198,45 @@ def decode_ids(ids: Iterable[int], names: dict[int, str]) -> str:
 
 
 def encode(text: Column, tokenizer_path: str) -> Column:
-    """Token ids of a text as an array; an empty array for null, empty and blank texts.
+    """Token ids of a whole text as little-endian unsigned 32-bit integers; none for null, empty and blank texts.
 
     ``tokenizer_path`` must name the same file on every machine.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load(tokenizer_path)
         for texts in batches:
-            coded = [bpe.encode(t.as_py() or "") for t in texts]
-            ends = np.cumsum([0, *[len(x) // 4 for x in coded]]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
+            yield pa.array([bpe.encode(t.as_py() or "") for t in texts], pa.binary())
 
     return encode_texts(text)
 
 
-def decode(ids: Column, tokenizer_path: str) -> Column:
-    """Text of an array of token ids, special tokens included; empty for null."""
+def count(ids: Column) -> Column:
+    """Number of encoded ids."""
+    return (F.octet_length(ids) / 4).cast("bigint")
 
-    @F.arrow_udf("string")
-    def decode_arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = token_names(tokenizer_path)
-        for arrays in batches:
-            yield pa.array([decode_ids(x.values.to_pylist() if x.is_valid else (), names) for x in arrays], pa.string())
 
-    return decode_arrays(ids)
+def id_array(ids: Column) -> Column:
+    """Encoded ids as an array of integers; empty for null."""
+
+    @F.arrow_udf("array<int>")
+    def to_arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for coded in batches:
+            held = [x.as_py() or b"" for x in coded]
+            ends = np.cumsum([0, *[len(x) // 4 for x in held]]).astype(np.int32)
+            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(held), "<i4")))
 
+    return to_arrays(ids)
 
-def id_bytes(ids: Column) -> Column:
-    """An array of ids as little-endian unsigned 32-bit integers."""
 
-    @F.arrow_udf("binary")
-    def to_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for arrays in batches:
-            yield pa.array([b"" if not x.is_valid else x.values.to_numpy(zero_copy_only=False).astype("<u4").tobytes() for x in arrays], pa.binary())
+def decode(ids: Column, tokenizer_path: str) -> Column:
+    """Text of encoded ids, special tokens included; empty for null."""
+
+    @F.arrow_udf("string")
+    def decode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        names = token_names(tokenizer_path)
+        for coded in batches:
+            yield pa.array([decode_ids(np.frombuffer(x.as_py() or b"", "<u4").tolist(), names) for x in coded], pa.string())
 
-    return to_bytes(ids)
+    return decode_texts(ids)

@@ -104,7 +104,7 @@ def document_word_tokens(spark: SparkSession, root: str) -> DataFrame:
     path = tokenizer_file("word_bpe_49k.json")
     coded = table(spark, root, "documents").select("doc_id", bpe.encode(F.col("text"), path).alias("ids"))
     return coded.select(
-        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(bpe.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        "doc_id", bpe.count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), path), 256).alias("decoded_sha256"))
 
 
