@@ -29,7 +29,14 @@ from coursetrail.plans import risk as RK
 from coursetrail.schema import PROGRESS, REGISTRATIONS, STUDENTS
 from coursetrail.session import materialize, work_dir
 from coursetrail.sources import sql as SQ
-from coursetrail.sources.warehouse import Warehouse, read_table, schema_conformance, table_path
+from coursetrail.sources.warehouse import (
+    Warehouse,
+    read_table,
+    require_conformance,
+    schema_conformance,
+    table_conformance,
+    table_path,
+)
 from coursetrail.streaming import progress as ST
 
 
@@ -169,12 +176,17 @@ def enrolment_timeline_audit(spark, root):
     return AU.enrolment_timeline_audit(_wh(spark, root))
 
 
+def attempt_duration_audit(spark, root):
+    return AU.attempt_duration_audit(_wh(spark, root))
+
+
 def email_variant_duplicates(spark, root):
     return AU.email_variant_duplicates(_wh(spark, root))
 
 
 def warehouse_schema_conformance(spark, root):
-    return schema_conformance(spark, root)
+    """Missing, extra and mistyped columns per table; fails when a table does not conform."""
+    return require_conformance(table_conformance(schema_conformance(spark, root)))
 
 
 # ------------------------------------------------------------------- loading
@@ -248,16 +260,11 @@ def progress_month_partitioned_write(spark, root):
 
 # ------------------------------------------------------------------- serving
 
-def _state_buckets(wh: Warehouse) -> int:
-    # at least one bucket per core, so writing the state uses the whole cluster
-    return max(S.suggest_state_buckets(wh.progress.count()), wh.spark.sparkContext.defaultParallelism)
-
-
 def progress_state_view(spark, root):
     """Build and write the keyed progress-state table, then return its view."""
     wh = _wh(spark, root)
     out = os.path.join(work_dir(spark, "progress_state_view"), "progress_state")
-    S.write_progress_state(S.progress_state_rows(wh.progress, wh.lessons), out, _state_buckets(wh))
+    S.write_progress_state(S.progress_state_rows(wh.progress, wh.lessons), out)
     return S.read_progress_state(spark, out)
 
 
@@ -315,18 +322,16 @@ def progress_state_merge(spark, root):
     base = work_dir(spark, "progress_state_merge")
     split = wh.progress.agg(F.percentile_approx("progress_id", 0.5)).first()[0] or 0
     state_path = os.path.join(base, "progress_state")
-    buckets = _state_buckets(wh)
     S.write_progress_state(
-        S.progress_state_rows(wh.progress.where(F.col("progress_id") <= split), wh.lessons), state_path, buckets)
-    S.merge_progress_state(spark, state_path, wh.progress.where(F.col("progress_id") > split), wh.lessons,
-                           os.path.join(base, "staging"), buckets)
+        S.progress_state_rows(wh.progress.where(F.col("progress_id") <= split), wh.lessons), state_path)
+    S.merge_progress_state(state_path, wh.progress.where(F.col("progress_id") > split), wh.lessons)
     return S.read_progress_state(spark, state_path)
 
 
 # --------------------------------------------------------------- sql, export
 
 def sql_report_runner(spark, root):
-    return SQ.run_sql(_wh(spark, root), SQ.COHORT_REPORT_SPARK_SQL, SQ.COHORT_REPORT_DEFAULT_ARGS)
+    return SQ.run_sql(_wh(spark, root), SQ.COURSE_STUDY_SQL, SQ.COURSE_STUDY_ARGS)
 
 
 def report_tsv_export(spark, root):
@@ -354,7 +359,7 @@ def streaming_progress_state(spark, root):
     state = os.path.join(base, "progress_state")
     wh = _wh(spark, root)
     ST.maintain_progress_state(_stream(spark, root), wh.lessons, state,
-                               os.path.join(base, "checkpoint"), os.path.join(base, "staging"), _state_buckets(wh))
+                               os.path.join(base, "checkpoint"))
     return S.read_progress_state(spark, state)
 
 

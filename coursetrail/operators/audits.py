@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.joins import sized_broadcast
+from coursetrail.operators.attempts import distinct_attempts
 from coursetrail.sources.warehouse import Warehouse
 
 
@@ -123,6 +124,30 @@ def email_variant_duplicates(wh: Warehouse) -> DataFrame:
     )
 
 
+def attempt_duration_audit(wh: Warehouse, limit_seconds: int = 86_400) -> DataFrame:
+    """Attempts whose stored duration is missing, contradicts their times, or is too long for one sitting.
+
+    One row per ``progress_id`` with at least one problem; ``elapsed_seconds``
+    are the whole seconds from start to end.
+    """
+    attempts = distinct_attempts(wh.progress.select("progress_id", "start_time", "end_time", "duration_seconds"))
+    start, end, stored, elapsed = (F.col(c) for c in ("start_time", "end_time", "duration_seconds", "elapsed_seconds"))
+    # From the interval's parts, since these times have no zone whose clock changes could count.
+    seconds = sum(F.extract(F.lit(part), end - start) * size for part, size in (("DAY", 86_400), ("HOUR", 3600), ("MINUTE", 60), ("SECOND", 1)))
+    found = F.array(
+        F.when(end < start, "ends_before_start"),
+        F.when(end.isNotNull() & stored.isNull(), "missing_duration"),
+        F.when(end.isNull() & stored.isNotNull(), "missing_end"),
+        F.when(elapsed >= limit_seconds, "too_long"),
+        F.when(stored != elapsed, "wrong_duration"),
+    )
+    return (
+        attempts.withColumn("elapsed_seconds", seconds.cast("bigint"))
+        .select("progress_id", "duration_seconds", "elapsed_seconds", F.array_compact(found).alias("problems"))
+        .where(F.size("problems") > 0)
+    )
+
+
 # Reference SQL (DuckDB dialect) for the audits.
 
 PROGRESS_ANCESTRY_AUDIT_SQL = """

@@ -136,47 +136,38 @@ def get_or_create_topics(spark: SparkSession, existing: DataFrame,
                          topics: list[tuple[str, str | None, str | None]]) -> tuple[DataFrame, DataFrame]:
     """Resolve topic names to ids, inserting missing topics under their named parent.
 
-    A root (no parent) exists when a topic of that exact name exists; a
-    subtopic exists when a topic of that name already sits under the parent.
-    Roots are created first, then subtopics, with ids continuing after the
-    largest existing id in list order.  Returns ``(lookup, added)``; loading
-    the same list again adds nothing.
+    ``topics`` lists (name, description, parent's name).  A root exists when a
+    topic of that exact name exists; a subtopic exists when a topic of that
+    name already sits under the parent.  The parent may be listed too, before
+    or after its children and at any depth.  New ids continue after the largest
+    one in list order; of a repeated entry the first counts.  Returns
+    ``(lookup, added)``; loading the same list again adds nothing.
+
+    Raises ValueError for a parent that neither exists nor is listed, before
+    anything is added.
     """
-    listed = spark.createDataFrame(
-        [(i, n, d, p) for i, (n, d, p) in enumerate(topics)],
-        "pos int, topic_name string, description string, parent_name string",
-    )
+    named = sorted({n for name, _, parent in topics for n in (name, parent) if n is not None})
+    # Only topics that the list names are read, so this is as small as the list.
+    found = existing.where(F.col("topic_name").isin(named)).select("topic_id", "topic_name", "parent_topic_id").collect() if named else []
+    ids: dict[str, int] = {}
+    for r in sorted(found, key=lambda r: r["topic_id"]):
+        ids.setdefault(r["topic_name"], r["topic_id"])
+    under = {(r["topic_name"], r["parent_topic_id"]) for r in found}
+    listed = {name for name, _, _ in topics}
+    if lost := sorted({p for _, _, p in topics if p is not None and p not in ids and p not in listed}):
+        raise ValueError(f"no such parent topic: {', '.join(lost)}")
+
+    new: dict[tuple[str, str | None], str | None] = {}
+    for name, description, parent in topics:
+        known = name in ids if parent is None else parent in ids and (name, ids[parent]) in under
+        if not known:
+            new.setdefault((name, parent), description)
     base = current_max(existing, "topic_id")
-    roots = listed.where(F.col("parent_name").isNull())
-    roots = roots.groupBy("topic_name").agg(F.min_by(F.struct("pos", "description"), "pos").alias("r")).select(
-        "topic_name", "r.pos", "r.description"
-    )
-    new_roots = roots.join(existing.select("topic_name"), "topic_name", "left_anti")
-    added_roots = new_roots.select(
-        (F.lit(base) + F.row_number().over(Window.orderBy("pos"))).cast("bigint").alias("topic_id"),
-        "topic_name", "description", F.lit(None).cast("bigint").alias("parent_topic_id"),
-    )
-    with_roots = existing.select(*TOPICS.column_names).unionByName(added_roots)
-    n_roots = added_roots.count()
-    parents = with_roots.groupBy("topic_name").agg(F.min("topic_id").alias("parent_topic_id")).withColumnRenamed(
-        "topic_name", "parent_name"
-    )
-    children = (
-        listed.where(F.col("parent_name").isNotNull())
-        .join(parents, "parent_name")
-        .groupBy("topic_name", "parent_topic_id")
-        .agg(F.min_by(F.struct("pos", "description"), "pos").alias("r"))
-        .select("topic_name", "parent_topic_id", "r.pos", "r.description")
-    )
-    new_children = children.join(
-        with_roots.select("topic_name", "parent_topic_id"), ["topic_name", "parent_topic_id"], "left_anti"
-    )
-    added_children = new_children.select(
-        (F.lit(base + n_roots) + F.row_number().over(Window.orderBy("pos"))).cast("bigint").alias("topic_id"),
-        "topic_name", "description", "parent_topic_id",
-    )
-    added = added_roots.unionByName(added_children)
-    return with_roots.unionByName(added_children), added
+    for number, (name, _) in enumerate(new, start=base + 1):
+        ids.setdefault(name, number)
+    rows = [(base + i, name, text, None if parent is None else ids[parent]) for i, ((name, parent), text) in enumerate(new.items(), start=1)]
+    added = spark.createDataFrame(rows, "topic_id bigint, topic_name string, description string, parent_topic_id bigint").select(*TOPICS.column_names)
+    return existing.select(*TOPICS.column_names).unionByName(added), added
 
 
 def append_rows(df: DataFrame, path: str) -> None:
@@ -257,7 +248,7 @@ def validate_progress_batch(wh: Warehouse, batch: DataFrame, existing: DataFrame
     ]
     for col, side in zip(_PROGRESS_IDS, sized_broadcasts(*parents)):
         flagged = flagged.join(side, col, "left")
-    checks = [(f"null_{c}", F.col(c).isNull()) for c in _PROGRESS_IDS + ["start_time"]]
+    checks = [(f"null_{c}", F.col(c).isNull()) for c in ["progress_id", *_PROGRESS_IDS, "start_time"]]
     checks += [(f"orphan_{c}", F.col(c).isNotNull() & F.col(f"_has_{c}").isNull()) for c in _PROGRESS_IDS]
     per_key = flagged.groupBy("progress_id").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -275,7 +266,8 @@ def validate_progress_batch(wh: Warehouse, batch: DataFrame, existing: DataFrame
     status = per_key.select("progress_id", reasons.alias("reasons")).withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("accepted")).otherwise(F.lit("rejected"))
     )
-    return rows.join(status, "progress_id").select(*PROGRESS.column_names, "reasons", "status")
+    status = status.withColumnRenamed("progress_id", "_id")  # a missing id has a verdict too
+    return rows.join(status, F.col("progress_id").eqNullSafe(F.col("_id"))).select(*PROGRESS.column_names, "reasons", "status")
 
 
 def load_progress_batch(wh: Warehouse, batch: DataFrame, progress_path: str, quarantine_path: str,
@@ -470,41 +462,3 @@ UNION ALL SELECT 4, 'dim_lessons', (SELECT count(*) FROM dim_lessons), 0
 UNION ALL SELECT 5, 'dim_modules', (SELECT count(*) FROM dim_modules), 0
 UNION ALL SELECT 6, 'dim_courses', (SELECT count(*) FROM dim_courses), 0
 """
-
-TOPIC_GET_OR_CREATE_SQL = """
-WITH listed AS (
-    SELECT * FROM (VALUES
-        (0, 'Hadoop', 'Все о технологии Hadoop', NULL),
-        (1, 'HDFS', 'Hadoop Distributed File System', 'Hadoop'),
-        (2, 'MapReduce', 'MapReduce programming model', 'Hadoop'),
-        (3, 'YARN', 'Yet Another Resource Negotiator', 'Hadoop'),
-        (4, 'HBase', 'Distributed NoSQL database', 'Hadoop'),
-        (5, 'Hive', 'Data warehouse infrastructure', 'Hadoop'),
-        (6, 'Python', 'Python programming language', NULL),
-        (7, 'SQL', 'Structured Query Language', NULL),
-        (8, 'Machine Learning', 'Machine learning algorithms', NULL),
-        (9, 'Data Science', 'Data science techniques', NULL),
-        (10, 'Big Data', 'Big data technologies', NULL)) AS t(pos, topic_name, description, parent_name)),
-base AS (SELECT coalesce(max(topic_id), 0) AS m FROM dim_topics),
-roots AS (
-    SELECT topic_name, min(pos) AS pos, arg_min(description, pos) AS description
-    FROM listed WHERE parent_name IS NULL GROUP BY topic_name),
-added_roots AS (
-    SELECT (SELECT m FROM base) + row_number() OVER (ORDER BY pos) AS topic_id, topic_name, description,
-           CAST(NULL AS BIGINT) AS parent_topic_id
-    FROM roots WHERE topic_name NOT IN (SELECT topic_name FROM dim_topics)),
-with_roots AS (
-    SELECT topic_id, topic_name, description, parent_topic_id FROM dim_topics
-    UNION ALL SELECT * FROM added_roots),
-parents AS (SELECT topic_name AS parent_name, min(topic_id) AS parent_topic_id FROM with_roots GROUP BY 1),
-children AS (
-    SELECT l.topic_name, p.parent_topic_id, min(l.pos) AS pos, arg_min(l.description, l.pos) AS description
-    FROM listed l JOIN parents p ON l.parent_name = p.parent_name GROUP BY 1, 2),
-added_children AS (
-    SELECT (SELECT m FROM base) + (SELECT count(*) FROM added_roots) + row_number() OVER (ORDER BY pos) AS topic_id,
-           topic_name, description, parent_topic_id
-    FROM children c
-    WHERE NOT EXISTS (SELECT 1 FROM with_roots w
-                      WHERE w.topic_name = c.topic_name AND w.parent_topic_id = c.parent_topic_id))
-SELECT * FROM with_roots UNION ALL SELECT * FROM added_children
-"""

@@ -57,15 +57,15 @@ def primary_key_violations(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHO
 
 
 def unique_constraint_name(t: TableSpec, cols: tuple[str, ...]) -> str:
-    return f"{t.name}_{'_'.join(cols)}_key"
+    return f"{t.name}.{'+'.join(cols)}"
 
 
 def unique_violations(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> DataFrame:
     """Values of a declared unique column set held by two or more rows.
 
     As in SQL, rows with a NULL in the column set do not take part.
-    ``row_key`` is the repeated value (columns joined by ``,``), ``n_rows``
-    the rows holding it and ``n_keys`` the distinct primary keys among them.
+    ``row_key`` is the repeated value (columns joined by ``,``) and ``n_rows``
+    the rows holding it.
     """
     frames = []
     for t in tables:
@@ -77,14 +77,13 @@ def unique_violations(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHOUSE_T
             frames.append(
                 df.where(not_null)
                 .groupBy(*cols)
-                .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct(t.primary_key).alias("n_keys"))
+                .agg(F.count(F.lit(1)).alias("n_rows"))
                 .where(F.col("n_rows") > 1)
                 .select(
                     F.lit(t.name).alias("table_name"),
                     F.lit(unique_constraint_name(t, cols)).alias("constraint_name"),
                     F.concat_ws(",", *[_key_text(c) for c in cols]).alias("row_key"),
                     "n_rows",
-                    "n_keys",
                 )
             )
     return _union(frames)
@@ -200,9 +199,9 @@ def declared_rules(tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> list[tup
     """Every declared rule as (table_name, rule, constraint_name)."""
     rules = []
     for t in tables:
-        rules.append((t.name, "primary_key", f"{t.name}_pkey"))
+        rules.append((t.name, "pk", f"{t.name}_pkey"))
         rules += [(t.name, "unique", unique_constraint_name(t, cols)) for cols in t.unique]
-        rules += [(t.name, "foreign_key", f"{t.name}.{fk.column}") for fk in t.foreign_keys]
+        rules += [(t.name, "fk", f"{t.name}.{fk.column}") for fk in t.foreign_keys]
         rules += [(t.name, "not_null", f"{t.name}.{c}") for c in t.not_null]
         rules += [(t.name, "length", f"{t.name}.{c}") for c in t.max_length]
         if "score" in t.column_names:
@@ -222,7 +221,9 @@ def _counts_row(table: str, df: DataFrame, rules: list[tuple[str, str, F.Column]
 
 
 def integrity_audit(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> DataFrame:
-    """Violating rows per declared rule, every rule listed (clean rules show 0).
+    """Violations per declared rule, every rule listed (clean rules show 0).
+
+    Repeated keys and values count once each, other violations once per row.
 
     Per table: one scan evaluates every row-level rule (not-null, length and
     precision, range) as conditional counts in a single global aggregate;
@@ -243,21 +244,21 @@ def integrity_audit(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHOUSE_TAB
             parts.append(_counts_row(t.name, df, row_rules))
         pk = t.primary_key
         keyed = df.groupBy(pk).agg(F.count(F.lit(1)).alias("n")).where(F.col(pk).isNull() | (F.col("n") > 1))
-        parts.append(keyed.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
-            F.lit(t.name).alias("table_name"), F.lit("primary_key").alias("rule"),
+        parts.append(keyed.agg(F.count("*").alias("violations")).select(
+            F.lit(t.name).alias("table_name"), F.lit("pk").alias("rule"),
             F.lit(f"{t.name}_pkey").alias("constraint_name"), "violations"))
         for cols in t.unique:
             present = F.lit(True)
             for c in cols:
                 present = present & F.col(c).isNotNull()
             repeated = df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-            parts.append(repeated.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("violations")).select(
+            parts.append(repeated.agg(F.count("*").alias("violations")).select(
                 F.lit(t.name).alias("table_name"), F.lit("unique").alias("rule"),
                 F.lit(unique_constraint_name(t, cols)).alias("constraint_name"), "violations"))
         if t.foreign_keys:
             marked = _mark_references(wh, t, df.select(*{fk.column for fk in t.foreign_keys}))
             parts.append(_counts_row(t.name, marked, [
-                ("foreign_key", f"{t.name}.{fk.column}", F.col(fk.column).isNotNull() & F.col(f"_ok{i}").isNull())
+                ("fk", f"{t.name}.{fk.column}", F.col(fk.column).isNotNull() & F.col(f"_ok{i}").isNull())
                 for i, fk in enumerate(t.foreign_keys)
             ]))
     counts = _union(parts)
@@ -420,20 +421,3 @@ DIFFICULTY_RANGE_CHECK_SQL = """
 SELECT element_id, difficulty_level FROM dim_learning_elements
 WHERE difficulty_level NOT BETWEEN 1 AND 5
 """
-
-UNIQUE_CONSTRAINT_CHECK_SQL = """
-SELECT 'dim_element_types' AS table_name, 'dim_element_types_type_name_key' AS constraint_name,
-       type_name AS row_key, count(*) AS n_rows, count(DISTINCT type_id) AS n_keys
-FROM dim_element_types WHERE type_name IS NOT NULL GROUP BY type_name HAVING count(*) > 1
-UNION ALL
-SELECT 'dim_topics', 'dim_topics_topic_name_key', topic_name, count(*), count(DISTINCT topic_id)
-FROM dim_topics WHERE topic_name IS NOT NULL GROUP BY topic_name HAVING count(*) > 1
-UNION ALL
-SELECT 'dim_students', 'dim_students_email_key', email, count(*), count(DISTINCT student_id)
-FROM dim_students WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
-UNION ALL
-SELECT 'dim_course_registrations', 'dim_course_registrations_student_id_course_id_key',
-       CAST(student_id AS VARCHAR) || ',' || CAST(course_id AS VARCHAR), count(*), count(DISTINCT registration_id)
-FROM dim_course_registrations WHERE student_id IS NOT NULL AND course_id IS NOT NULL
-GROUP BY student_id, course_id HAVING count(*) > 1
-"""

@@ -311,102 +311,45 @@ def last_year_signups_from_snapshot(snapshot: DataFrame, as_of: dt.date | str |
 
 # ------------------------------------------------------------ state merge
 
-DEFAULT_STATE_BUCKETS = 64
-
-# Stored progress state: the view's columns, the ordering fields of the
-# attempt that set them, and the hash bucket the table is partitioned by.
+# Stored progress state: the view's columns and the start and id of the attempt that set them.
 STATE_STORE_SCHEMA = (
     "student_id bigint, element_id bigint, course_id bigint, module_id bigint, lesson_id bigint, "
     "topic_id bigint, duration_seconds int, score decimal(5,2), completed boolean, "
-    "start_time timestamp_ntz, progress_id bigint, bucket int"
+    "start_time timestamp_ntz, progress_id bigint"
 )
 
 
-# Attempts per state bucket when sizing from the attempt table: state rows
-# are at most one per attempt and take well under 100 bytes each, so a
-# bucket stays near or below a couple of hundred MB.
-ROWS_PER_BUCKET = 2_000_000
-
+def write_progress_state(state_rows: DataFrame, path: str) -> None:
+    """Write a new progress-state table."""
+    state_rows.write.mode("errorifexists").parquet(path)
 
-def suggest_state_buckets(n_attempts: int, rows_per_bucket: int = ROWS_PER_BUCKET, most: int = 16384) -> int:
-    """A bucket count for a state built from ``n_attempts`` attempts."""
-    return max(1, min(most, -(-n_attempts // rows_per_bucket)))
 
+def read_progress_state(spark: SparkSession, path: str) -> DataFrame:
+    """The current state: per student and element the version set by the latest attempt."""
+    return latest_state(spark.read.schema(STATE_STORE_SCHEMA).parquet(path)).select(*STATE_COLUMNS)
 
-def state_bucket(buckets: int) -> F.Column:
-    """The bucket of a (student, element) key.
 
-    It is the partition Spark's hash partitioner assigns to the key among
-    ``buckets`` partitions (Murmur3 with Spark's seed), so a repartition on
-    the key into ``buckets`` partitions puts each bucket in exactly one task.
-    """
-    return F.pmod(F.hash("student_id", "element_id"), F.lit(buckets)).cast("int").alias("bucket")
+def latest_state(versions: DataFrame) -> DataFrame:
+    """Of all stored versions of a key, the one with the latest start time, then progress id."""
+    values = [c for c in STATE_COLUMNS if c not in ("student_id", "element_id")]
+    latest = versions.groupBy("student_id", "element_id").agg(F.max(F.struct("start_time", "progress_id", *values)).alias("_s"))
+    return latest.select("student_id", "element_id", *[F.col(f"_s.{v}").alias(v) for v in values], "_s.start_time", "_s.progress_id")
 
 
-def _bucket_layout(df: DataFrame, buckets: int) -> DataFrame:
-    """One task per bucket: each task writes exactly one bucket folder.
+def merge_progress_state(state_path: str, batch: DataFrame, lessons: DataFrame) -> None:
+    """Upsert a batch of attempts into the stored progress state.
 
-    Hash-partitioning the key into ``buckets`` partitions reproduces the
-    bucket numbers, so no sampling pass is needed and every bucket folder
-    gets one file per write; a bucket count that keeps buckets at a few
-    hundred MB keeps the tasks even.
+    The batch's latest attempt per key is appended as a version and readers
+    take the latest version, so a merge costs as much as its batch.  An older
+    attempt that arrives late changes nothing, and merging a batch again, say
+    after a crash halfway, gives the same state.
     """
-    return df.repartition(buckets, "student_id", "element_id")
-
-
-def write_progress_state(state_rows: DataFrame, path: str, buckets: int = DEFAULT_STATE_BUCKETS) -> None:
-    """Write a keyed progress-state table, hash-partitioned into ``buckets`` folders."""
-    (
-        _bucket_layout(state_rows.select("*", state_bucket(buckets)), buckets)
-        .write.mode("errorifexists")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
-
-
-def read_progress_state(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(STATE_STORE_SCHEMA).parquet(path).select(*STATE_COLUMNS)
-
+    progress_state_rows(batch, lessons).write.mode("append").parquet(state_path)
 
-def merge_progress_state(spark: SparkSession, state_path: str, batch: DataFrame, lessons: DataFrame,
-                         staging_path: str, buckets: int = DEFAULT_STATE_BUCKETS) -> None:
-    """Upsert a batch of attempts into the stored progress state.
 
-    Per key the later attempt (by start time, then progress id) wins, so an
-    attempt that arrives late but is older than the stored one changes
-    nothing, and merging the same batch twice gives the same state.  Only
-    the hash buckets the batch touches are read (a partition filter on the
-    bucket folders) and rewritten: the merged
-    buckets are first written to ``staging_path`` (the stored table cannot
-    be read and overwritten by one job) and then replace their folders in
-    the stored table by dynamic partition overwrite.
-    """
-    updates = materialize(progress_state_rows(batch, lessons).select("*", state_bucket(buckets)), "state_updates")
-    # At most ``buckets`` small integers: the folders to read and rewrite.
-    touched = [r[0] for r in updates.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    stored = spark.read.schema(STATE_STORE_SCHEMA).parquet(state_path)
-    affected = stored.where(F.col("bucket").isin(touched))
-    # At most two rows per key (stored and new), so there is nothing to
-    # combine map-side: one exchange on the key serves both the merge and
-    # the one-file-per-bucket layout.
-    combined = _bucket_layout(affected.unionByName(updates), buckets)
-    values = [c for c in STATE_COLUMNS if c not in ("student_id", "element_id")]
-    ordered = F.struct("start_time", "progress_id", *values)
-    merged = combined.groupBy("bucket", "student_id", "element_id").agg(F.max(ordered).alias("_s")).select(
-        "student_id", "element_id", *[F.col(f"_s.{v}").alias(v) for v in values],
-        "_s.start_time", "_s.progress_id", "bucket",
-    )
-    merged.write.mode("errorifexists").partitionBy("bucket").parquet(staging_path)
-    (
-        spark.read.schema(STATE_STORE_SCHEMA).parquet(staging_path)
-        .select(*[c for c in stored.columns if c != "bucket"], "bucket")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(state_path)
-    )
+def compact_progress_state(spark: SparkSession, state_path: str, new_path: str) -> None:
+    """Write the current state alone as a new table, for readers to move to after many merges."""
+    write_progress_state(latest_state(spark.read.schema(STATE_STORE_SCHEMA).parquet(state_path)), new_path)
 
 
 # Reference SQL (DuckDB dialect) for the keyed views, over views named after

@@ -1,49 +1,34 @@
-"""The topic tree: parent links resolved to every ancestor.
-
-Topics form a small adjacency list (``parent_topic_id``).  The closure is
-computed with a recursive common table expression, so Spark iterates the
-self-join until no new ancestors appear.  A parent id that names no topic
-ends the chain there; a cycle is cut off once a path is longer than the
-number of topics.
-"""
+"""The topic tree: every topic with every topic above it, at any depth."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_CLOSURE_SQL = """
-WITH RECURSIVE closure (topic_id, ancestor_id, distance) AS (
-    SELECT topic_id, parent_topic_id, 1 FROM {edges}
-    UNION ALL
-    SELECT c.topic_id, e.parent_topic_id, c.distance + 1
-    FROM closure c JOIN {edges} e ON c.ancestor_id = e.topic_id
-    WHERE c.distance < {max_depth}
-)
-SELECT topic_id, ancestor_id, min(distance) AS distance
-FROM closure
-GROUP BY topic_id, ancestor_id
-"""
-
-
-def topic_tree_closure(topics: DataFrame, include_self: bool = False) -> DataFrame:
-    """Every topic paired with each of its ancestors and the distance.
-
-    Columns ``topic_id``, ``ancestor_id``, ``distance`` (1 for the parent).
-    Only ancestors that exist as topics are listed.  With ``include_self``
-    each topic is also paired with itself at distance 0, which is the form
-    the roll-up reports join against.
+from coursetrail.session import materialize
+
+
+def topic_tree_closure(topics: DataFrame) -> DataFrame:
+    """(ancestor_id, descendant_id, depth) for every topic and each of its ancestors, itself at depth 0.
+
+    Each pass joins the known paths to one another and so doubles the depth
+    they reach.  A parent that is no topic ends the chain; in a circle every
+    pair is listed once, at its smallest depth.
     """
-    spark = topics.sparkSession
-    t = topics.select("topic_id", "parent_topic_id").dropDuplicates(["topic_id"])
-    existing = t.select(F.col("topic_id").alias("parent_topic_id"))
-    edges = t.where(F.col("parent_topic_id").isNotNull()).join(existing, "parent_topic_id", "left_semi")
-    max_depth = max(t.count(), 1)
-    closure = spark.sql(_CLOSURE_SQL, edges=edges, max_depth=max_depth)
-    closure = closure.select(
-        "topic_id", "ancestor_id", F.col("distance").cast("int").alias("distance")
-    )
-    if include_self:
-        selves = t.select("topic_id", F.col("topic_id").alias("ancestor_id"), F.lit(0).alias("distance"))
-        closure = selves.unionByName(closure)
-    return closure
+    nodes = topics.select("topic_id", "parent_topic_id").dropDuplicates(["topic_id"])
+    selves = nodes.select(F.col("topic_id").alias("ancestor_id"), F.col("topic_id").alias("descendant_id"), F.lit(0).alias("depth"))
+    known = nodes.select(F.col("topic_id").alias("parent_topic_id"))
+    parents = nodes.join(known, "parent_topic_id", "left_semi").select(
+        F.col("parent_topic_id").alias("ancestor_id"), F.col("topic_id").alias("descendant_id"), F.lit(1).alias("depth"))
+    paths, before = materialize(_shortest(selves.unionByName(parents)), "topic-paths"), 0
+    while (count := paths.count()) > before:
+        before = count
+        lower = paths.select(F.col("ancestor_id").alias("_middle"), "descendant_id", F.col("depth").alias("_depth"))
+        upper = paths.select("ancestor_id", F.col("descendant_id").alias("_middle"), "depth")
+        longer = upper.join(lower, "_middle").select("ancestor_id", "descendant_id", (F.col("depth") + F.col("_depth")).alias("depth"))
+        paths = materialize(_shortest(longer), "topic-paths")
+    return paths
+
+
+def _shortest(paths: DataFrame) -> DataFrame:
+    return paths.groupBy("ancestor_id", "descendant_id").agg(F.min("depth").cast("int").alias("depth"))

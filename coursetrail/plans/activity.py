@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursetrail.functions.calendar import calendar_dimension
+from coursetrail.functions.calendar import is_weekend, iso_weekday
 from coursetrail.functions.joins import sized_broadcast
 from coursetrail.operators.attempts import distinct_attempts
 from coursetrail.plans.catalogue import course_contents
@@ -37,29 +37,17 @@ def monthly_enrolment_counts(wh: Warehouse) -> DataFrame:
 
 
 def weekday_activity_profile(wh: Warehouse) -> DataFrame:
-    """Attempts, students, completions and study time per ISO weekday of attempt start.
+    """Attempts, distinct students and study time per ISO weekday of attempt start.
 
-    The weekday, its name and the weekend flag come from the calendar
-    dimension generated over the span of attempt dates (a few thousand
-    rows, broadcast).  Attempts are counted once per ``progress_id``.
+    Attempts are counted once per ``progress_id``.
     """
-    facts = distinct_attempts(wh.progress.select("progress_id", "student_id", "start_time", "is_completed",
-                                                 "duration_seconds"))
-    bounds = wh.progress.agg(F.to_date(F.min("start_time")).alias("lo"),
-                             F.to_date(F.max("start_time")).alias("hi")).first()
-    if bounds["lo"] is None:
-        cal = calendar_dimension(wh.spark, "2000-01-01", "1999-12-31")
-    else:
-        cal = calendar_dimension(wh.spark, bounds["lo"], bounds["hi"])
-    cal = cal.select("full_date", "day_of_week", "day_name", "is_weekend")
+    facts = distinct_attempts(wh.progress.select("progress_id", "student_id", "start_time", "duration_seconds"))
+    day = F.to_date("start_time")
     return (
-        facts.withColumn("full_date", F.to_date("start_time"))
-        .join(F.broadcast(cal), "full_date")
-        .groupBy("day_of_week", "day_name", "is_weekend")
+        facts.groupBy(iso_weekday(day).cast("int").alias("day_of_week"), F.date_format(day, "EEEE").alias("day_name"), is_weekend(day).alias("is_weekend"))
         .agg(
             F.count(F.lit(1)).alias("attempts"),
             F.count_distinct("student_id").alias("students"),
-            F.count_if(F.coalesce("is_completed", F.lit(False))).alias("completed"),
             F.sum("duration_seconds").cast("bigint").alias("total_seconds"),
         )
         .orderBy("day_of_week")
@@ -153,9 +141,7 @@ def topic_popularity_by_year(wh: Warehouse) -> DataFrame:
     ranked = counts.withColumn(
         "rank", F.rank().over(Window.partitionBy("reg_year").orderBy(F.desc("students")))
     )
-    return ranked.join(wh.topics.select("topic_id", "topic_name"), "topic_id", "left").select(
-        "reg_year", "topic_id", "topic_name", "students", F.col("rank").cast("int")
-    )
+    return ranked.select("reg_year", "topic_id", "students", F.col("rank").cast("int"))
 
 
 def element_attempt_top_k(wh: Warehouse, k: int = 10) -> DataFrame:
@@ -282,24 +268,3 @@ SELECT CAST(row_number() OVER (ORDER BY attempts DESC, element_id) AS INTEGER) A
        element_id, attempts, students
 FROM e ORDER BY attempts DESC, element_id LIMIT 10
 """
-
-TOPIC_POPULARITY_BY_YEAR_SQL = """
-WITH c AS (
-    SELECT CAST(year(r.registration_date) AS INTEGER) AS reg_year, l.topic_id,
-           count(DISTINCT f.student_id) AS students
-    FROM fact_student_progress f
-    JOIN dim_lessons l ON f.lesson_id = l.lesson_id
-    JOIN dim_course_registrations r ON r.student_id = f.student_id AND r.course_id = f.course_id
-    GROUP BY 1, 2)
-SELECT c.reg_year, c.topic_id, t.topic_name, c.students,
-       CAST(rank() OVER (PARTITION BY c.reg_year ORDER BY c.students DESC) AS INTEGER) AS rank
-FROM c LEFT JOIN dim_topics t ON c.topic_id = t.topic_id
-"""
-
-WEEKDAY_ACTIVITY_PROFILE_SQL = """
-WITH f AS (SELECT DISTINCT * FROM fact_student_progress)
-SELECT CAST(isodow(start_time) AS INTEGER) AS day_of_week, dayname(start_time) AS day_name,
-       isodow(start_time) >= 6 AS is_weekend, count(*) AS attempts, count(DISTINCT student_id) AS students,
-       count(*) FILTER (WHERE is_completed) AS completed, CAST(sum(duration_seconds) AS BIGINT) AS total_seconds
-FROM f GROUP BY 1, 2, 3
-"""

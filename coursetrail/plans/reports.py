@@ -37,6 +37,11 @@ from coursetrail.sources.warehouse import Warehouse
 COHORT_COLUMNS = ["reg_year", "reg_month", "lesson_id", "max_duration"]
 
 
+def _ancestors(wh: Warehouse) -> DataFrame:
+    """Every topic with itself and each topic above it."""
+    return topic_tree_closure(wh.topics).select(F.col("descendant_id").alias("topic_id"), "ancestor_id")
+
+
 def hard_elements_of_type(wh: Warehouse, type_name: str, threshold: int) -> DataFrame:
     """Element ids harder than ``threshold`` whose type has exactly ``type_name``."""
     types = wh.element_types.where(F.col("type_name") == F.lit(type_name)).select(
@@ -57,7 +62,7 @@ def lessons_on_matching_topics(wh: Warehouse, term: str, through_ancestors: bool
     """
     matching = wh.topics.where(F.lower("topic_name").contains(term.lower())).select("topic_id")
     if through_ancestors:
-        closure = topic_tree_closure(wh.topics, include_self=True)
+        closure = _ancestors(wh)
         matching = (
             closure.join(matching.withColumnRenamed("topic_id", "ancestor_id"), "ancestor_id", "left_semi")
             .select("topic_id")
@@ -165,7 +170,7 @@ def last_year_top_topics(wh: Warehouse, as_of: dt.date | str | None = None) -> D
 def rollup_top_topics(wh: Warehouse, as_of: dt.date | str | None = None) -> DataFrame:
     """As ``last_year_top_topics``, with subtopic students counted for every ancestor."""
     pairs = _topic_students_last_year(wh, as_of).distinct()
-    closure = F.broadcast(topic_tree_closure(wh.topics, include_self=True))
+    closure = F.broadcast(_ancestors(wh))
     lifted = pairs.join(closure, "topic_id", "left").select(
         F.coalesce("ancestor_id", "topic_id").alias("topic_id"), "student_id"
     )
@@ -284,23 +289,6 @@ def progress_slice(
 # Reference SQL (DuckDB dialect) for the reports with default parameters,
 # over views named after the warehouse tables.
 
-COHORT_LONGEST_ATTEMPT_SQL = """
-SELECT CAST(year(r.registration_date) AS INTEGER) AS reg_year,
-       CAST(month(r.registration_date) AS INTEGER) AS reg_month,
-       f.lesson_id,
-       MAX(f.duration_seconds) AS max_duration
-FROM fact_student_progress f
-JOIN dim_learning_elements e ON f.element_id = e.element_id
-JOIN dim_lessons l ON f.lesson_id = l.lesson_id
-JOIN dim_topics t ON l.topic_id = t.topic_id
-JOIN dim_course_registrations r ON f.student_id = r.student_id AND f.course_id = r.course_id
-WHERE e.difficulty_level > 3
-  AND e.element_type_id IN (SELECT type_id FROM dim_element_types WHERE type_name = 'video')
-  AND lower(t.topic_name) LIKE '%hadoop%'
-GROUP BY 1, 2, 3
-ORDER BY 1, 2, 3
-"""
-
 LAST_YEAR_TOP_TOPICS_SQL = """
 WITH counts AS (
     SELECT l.topic_id, COUNT(DISTINCT f.student_id) AS n
@@ -365,10 +353,6 @@ with_self AS (
     UNION SELECT topic_id, ancestor_id FROM closure)
 """
 
-TOPIC_TREE_CLOSURE_SQL = _TOPIC_CLOSURE_CTES + """
-SELECT topic_id, ancestor_id, CAST(min(distance) AS INTEGER) AS distance FROM closure GROUP BY 1, 2
-"""
-
 ROLLUP_COHORT_REPORT_SQL = _TOPIC_CLOSURE_CTES + """,
 matching AS (
     SELECT DISTINCT w.topic_id FROM with_self w JOIN dim_topics t ON w.ancestor_id = t.topic_id

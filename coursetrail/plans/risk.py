@@ -14,8 +14,8 @@ is a Spark ML pipeline (assembler, scaler, logistic regression) trained on
 the executors.
 
 Known outcome: an enrolment that is completed (``completion_date`` set), or
-one older than ``horizon_days`` without completion.  Scored: enrolments
-without completion younger than the horizon, i.e. still open.
+one older than ``horizon_days`` without completion.  Scored: every active
+enrolment that isn't completed, however old.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.functions.joins import sized_broadcast
 from coursetrail.plans.catalogue import course_contents
+from coursetrail.session import materialize
 from coursetrail.sources.warehouse import Warehouse
 
 FEATURES = [
@@ -89,12 +89,12 @@ def enrolment_features(wh: Warehouse, window_days: int = 14) -> DataFrame:
 
 
 def label_enrolments(features: DataFrame, as_of_ts, horizon_days: int = 180) -> tuple[DataFrame, DataFrame]:
-    """Split into (labelled, open): completed or older than the horizon vs still open."""
+    """The enrolments to learn from (completed or older than the horizon), and all that aren't completed."""
     cutoff = F.lit(as_of_ts).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(horizon_days)} DAYS")
     done = F.col("completion_date").isNotNull()
     labelled = features.where(done | (F.col("registration_date") < cutoff)).withColumn(
         "label", done.cast("double"))
-    still_open = features.where(~done & (F.col("registration_date") >= cutoff))
+    still_open = features.where(~done)
     return labelled, still_open
 
 
@@ -129,17 +129,24 @@ def train_risk_model(labelled: DataFrame, holdout_fraction: float = 0.25, seed:
 
 
 def score_open_enrolments(model: PipelineModel, still_open: DataFrame) -> DataFrame:
-    """Risk of not completing (0..1) for every open enrolment."""
-    scored = model.transform(still_open)
-    p_complete = vector_to_array("probability")[1]
-    return scored.select("registration_id", "student_id", "course_id", (F.lit(1.0) - p_complete).alias("risk"))
+    """Risk of not completing (0..1) for every open enrolment, as plain column arithmetic on the fitted weights."""
+    _, scaler, regression = model.stages
+    score = F.lit(float(regression.intercept))
+    for name, weight, mean, spread in zip(FEATURES, regression.coefficients, scaler.mean, scaler.std, strict=True):
+        if spread > 0:
+            score = score + (F.col(name) - float(mean)) * float(weight / spread)
+    return still_open.select("registration_id", "student_id", "course_id", (1 / (1 + F.exp(score))).alias("risk"))
 
 
 def completion_risk(wh: Warehouse, as_of_ts=None, window_days: int = 14, horizon_days: int = 180) -> DataFrame:
-    """Train on enrolments with a known outcome and score the open ones."""
-    features = enrolment_features(wh, window_days).cache()
+    """Train on enrolments with a known outcome and score every active one that isn't completed.
+
+    A repeated enrolment has the early activity of the student's first one in the course.
+    """
+    features = materialize(enrolment_features(wh, window_days), "enrolment-features")
     if as_of_ts is None:
         as_of_ts = wh.registrations.agg(F.max("registration_date")).first()[0]
-    labelled, still_open = label_enrolments(features, as_of_ts, horizon_days)
+    labelled, _ = label_enrolments(features, as_of_ts, horizon_days)
     fitted = train_risk_model(labelled)
-    return score_open_enrolments(fitted.model, still_open)
+    active = wh.registrations.where(F.col("is_active") & F.col("completion_date").isNull()).select("registration_id", "student_id", "course_id")
+    return score_open_enrolments(fitted.model, active.join(features.drop("registration_id"), ["student_id", "course_id"]))

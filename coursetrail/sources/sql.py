@@ -21,25 +21,21 @@ def run_sql(wh: Warehouse, text: str, args: dict | list | None = None) -> DataFr
     return wh.spark.sql(text, args=args)
 
 
-# The enrolment-cohort longest-attempt report as parameterised Spark SQL.
-COHORT_REPORT_SPARK_SQL = """
-SELECT CAST(year(r.registration_date) AS INT) AS reg_year,
-       CAST(month(r.registration_date) AS INT) AS reg_month,
-       f.lesson_id,
-       MAX(f.duration_seconds) AS max_duration
-FROM fact_student_progress f
-JOIN dim_learning_elements e ON f.element_id = e.element_id
-JOIN dim_lessons l ON f.lesson_id = l.lesson_id
-JOIN dim_topics t ON l.topic_id = t.topic_id
-JOIN dim_course_registrations r ON f.student_id = r.student_id AND f.course_id = r.course_id
-WHERE e.difficulty_level > :threshold
-  AND e.element_type_id IN (SELECT type_id FROM dim_element_types WHERE type_name = :type_name)
-  AND lower(t.topic_name) LIKE concat('%', lower(:term), '%')
-GROUP BY 1, 2, 3
-ORDER BY 1, 2, 3
+# Study time and completed elements of every active course since a given day.
+COURSE_STUDY_SQL = """
+WITH attempts AS (
+    SELECT DISTINCT progress_id, course_id, element_id, student_id, duration_seconds, is_completed
+    FROM fact_student_progress WHERE start_time >= CAST(:since AS TIMESTAMP_NTZ)
+)
+SELECT c.course_id, c.course_name, count(DISTINCT a.student_id) AS students,
+       count(DISTINCT CASE WHEN a.is_completed THEN a.element_id END) AS elements_completed,
+       round(sum(greatest(a.duration_seconds, 0)) / 3600, 1) AS study_hours
+FROM dim_courses c JOIN attempts a USING (course_id)
+WHERE c.is_active
+GROUP BY c.course_id, c.course_name
+ORDER BY study_hours DESC, c.course_id
 """
-
-COHORT_REPORT_DEFAULT_ARGS = {"term": "hadoop", "type_name": "video", "threshold": 3}
+COURSE_STUDY_ARGS = {"since": "2024-01-01"}
 
 
 def _cell(col: str) -> F.Column:
@@ -74,28 +70,3 @@ def write_tsv(lines: DataFrame, path: str) -> None:
         .write.mode("errorifexists")
         .text(path)
     )
-
-
-# Reference SQL (DuckDB dialect): the cohort report as numbered text lines.
-COHORT_REPORT_TSV_SQL = """
-WITH r AS (
-    SELECT CAST(year(r.registration_date) AS INTEGER) AS reg_year,
-           CAST(month(r.registration_date) AS INTEGER) AS reg_month,
-           f.lesson_id, MAX(f.duration_seconds) AS max_duration
-    FROM fact_student_progress f
-    JOIN dim_learning_elements e ON f.element_id = e.element_id
-    JOIN dim_lessons l ON f.lesson_id = l.lesson_id
-    JOIN dim_topics t ON l.topic_id = t.topic_id
-    JOIN dim_course_registrations r ON f.student_id = r.student_id AND f.course_id = r.course_id
-    WHERE e.difficulty_level > 3
-      AND e.element_type_id IN (SELECT type_id FROM dim_element_types WHERE type_name = 'video')
-      AND lower(t.topic_name) LIKE '%hadoop%'
-    GROUP BY 1, 2, 3)
-SELECT CAST(1 AS BIGINT) AS line_no,
-       'reg_year' || chr(9) || 'reg_month' || chr(9) || 'lesson_id' || chr(9) || 'max_duration' AS line
-UNION ALL
-SELECT 1 + row_number() OVER (ORDER BY reg_year, reg_month, lesson_id),
-       concat_ws(chr(9), coalesce(CAST(reg_year AS VARCHAR), 'None'), coalesce(CAST(reg_month AS VARCHAR), 'None'),
-                 coalesce(CAST(lesson_id AS VARCHAR), 'None'), coalesce(CAST(max_duration AS VARCHAR), 'None'))
-FROM r
-"""

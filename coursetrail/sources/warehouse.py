@@ -96,15 +96,15 @@ def schema_conformance(spark: SparkSession, root: str,
     Reads only the Parquet footers (``spark.read.parquet(...).schema``), never
     the data.  One row per table and declared or found column: ``status`` is
     ``ok``, ``missing`` (declared, absent from the file), ``type_mismatch``
-    or ``unexpected`` (in the file, not declared); a table whose file cannot
-    be read gives one ``unreadable`` row.
+    or ``unexpected`` (in the file, not declared); if a table's file cannot
+    be read, all its columns are missing.
     """
     rows = []
     for t in tables:
         try:
             found = {f.name: f.dataType for f in spark.read.parquet(table_path(root, t.name)).schema.fields}
         except Exception:  # an unreadable file is itself the finding
-            rows.append((t.name, None, None, None, "unreadable"))
+            rows += [(t.name, col, typ.simpleString(), None, "missing") for col, typ in t.columns]
             continue
         for col, typ in t.columns:
             got = found.get(col)
@@ -117,19 +117,31 @@ def schema_conformance(spark: SparkSession, root: str,
     return spark.createDataFrame(rows, schema)
 
 
-def conforming_tables(conformance: DataFrame) -> DataFrame:
-    """Per table: whether every declared column is present with its type."""
+def table_conformance(conformance: DataFrame) -> DataFrame:
+    """One row per table with the columns that are ``missing``, ``extra`` or ``mistyped``.
+
+    A table whose file can't be read has all its declared columns missing.
+    """
+    listed = lambda status: F.array_sort(F.collect_list(F.when(F.col("status") == status, F.col("column_name"))))
     return conformance.groupBy("table_name").agg(
-        F.bool_and(F.col("status").isin("ok", "unexpected")).alias("conforms")
-    )
+        listed("missing").alias("missing"), listed("unexpected").alias("extra"), listed("type_mismatch").alias("mistyped"))
+
+
+def require_conformance(tables: DataFrame) -> DataFrame:
+    """The same report, or a ValueError that names the tables with missing or mistyped columns."""
+    wrong = tables.where((F.size("missing") > 0) | (F.size("mistyped") > 0)).orderBy("table_name").collect()
+    if wrong:
+        raise ValueError("; ".join(f"{r['table_name']}: missing {r['missing']}, mistyped {r['mistyped']}" for r in wrong))
+    return tables
 
 
 __all__ = [
     "TABLES",
     "Warehouse",
     "create_empty_warehouse",
-    "conforming_tables",
     "read_table",
+    "require_conformance",
     "schema_conformance",
+    "table_conformance",
     "table_path",
 ]

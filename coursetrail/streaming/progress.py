@@ -111,19 +111,17 @@ def ensure_state_table(spark: SparkSession, state_path: str) -> None:
     Appending an empty frame creates the folder when it is missing and
     changes nothing when it exists.
     """
-    spark.createDataFrame([], S.STATE_STORE_SCHEMA).write.mode("append").partitionBy("bucket").parquet(state_path)
+    spark.createDataFrame([], S.STATE_STORE_SCHEMA).write.mode("append").parquet(state_path)
 
 
 def maintain_progress_state(stream: DataFrame, lessons: DataFrame, state_path: str, checkpoint: str,
-                            staging_root: str, buckets: int = S.DEFAULT_STATE_BUCKETS,
                             available_now: bool = True):
     """Upsert every micro-batch into the keyed progress-state table."""
     spark = stream.sparkSession
     ensure_state_table(spark, state_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        staging = os.path.join(staging_root, f"batch-{batch_id}-{uuid.uuid4().hex[:8]}")
-        S.merge_progress_state(batch.sparkSession, state_path, batch, lessons, staging, buckets)
+        S.merge_progress_state(state_path, batch, lessons)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)

@@ -1,12 +1,11 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
+from table_rows import duck_views
 
-from coursetrail.schema import WAREHOUSE_TABLES
 from coursetrail.session import build_session
-from coursetrail.sources.warehouse import Warehouse, table_path
+from coursetrail.sources.warehouse import Warehouse
 
 
 def data_root(sf: str) -> str:
@@ -47,37 +46,3 @@ def wh(spark, sf001):
 @pytest.fixture(scope="session")
 def duck_sf001(sf001):
     return duck_views(sf001)
-
-
-def duck_views(root: str):
-    con = duckdb.connect()
-    for t in WAREHOUSE_TABLES:
-        p = table_path(root, t.name)
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t.name} AS SELECT * FROM read_parquet('{p}')")
-    return con
-
-
-def normalize(rows):
-    """Rows as sorted tuples with decimals and floats made comparable."""
-    import decimal
-
-    def cell(v):
-        if isinstance(v, decimal.Decimal):
-            return float(v)
-        if isinstance(v, float):
-            return round(v, 9)
-        if isinstance(v, list):
-            return tuple(cell(x) for x in v)
-        return v
-
-    out = [tuple(cell(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
-
-
-def spark_rows(df):
-    return normalize([tuple(r) for r in df.collect()])
-
-
-def duck_rows(con, sql):
-    return normalize(con.execute(sql).fetchall())

@@ -1,11 +1,13 @@
+import datetime as dt
 import math
 import os
 
 import pandas as pd
-from conftest import duck_rows, spark_rows
 from golden import golden_warehouse
+from table_rows import duck_rows, spark_rows
 
 from coursetrail.functions.calendar import calendar_dimension
+from coursetrail.operators import audits as AU
 from coursetrail.operators.topics import topic_tree_closure
 from coursetrail.plans import activity as P
 from coursetrail.plans import catalogue as C
@@ -24,7 +26,6 @@ def test_catalogue_and_summaries_match_sql(wh, duck_sf001):
         (P.enrolment_progress_summary(wh), P.ENROLMENT_PROGRESS_SUMMARY_SQL),
         (P.student_activity_summary(wh), P.STUDENT_ACTIVITY_SUMMARY_SQL),
         (P.element_attempt_top_k(wh), P.ELEMENT_ATTEMPT_TOP_K_SQL),
-        (P.topic_popularity_by_year(wh), P.TOPIC_POPULARITY_BY_YEAR_SQL),
     ]
     for df, sql in pairs:
         got = spark_rows(df)
@@ -50,7 +51,7 @@ def test_weekday_profile_matches_brute_force(wh, duck_sf001):
     sql = """
     WITH f AS (SELECT DISTINCT * FROM fact_student_progress)
     SELECT isodow(start_time) AS d, dayname(start_time), isodow(start_time) >= 6, count(*),
-           count(DISTINCT student_id), count(*) FILTER (WHERE is_completed), sum(duration_seconds)
+           count(DISTINCT student_id), sum(duration_seconds)
     FROM f GROUP BY 1, 2, 3
     """
     assert got == duck_rows(duck_sf001, sql) and len(got) == 7
@@ -87,24 +88,23 @@ def test_duration_quantiles_rank_bounds(wh, duck_sf001):
 
 def test_topic_closure(spark, wh):
     g = golden_warehouse(spark)
-    pairs = sorted(tuple(r) for r in topic_tree_closure(g.topics).collect())
-    assert pairs == [(2, 1, 1), (3, 1, 1), (4, 1, 1), (5, 1, 1), (6, 1, 1)]
-    # the shipped tree: grandchildren reach the root at distance 2; a dangling parent ends the chain
-    rows = {(r.topic_id, r.ancestor_id): r.distance for r in topic_tree_closure(wh.topics).collect()}
-    assert rows[(18, 16)] == 2 and rows[(18, 17)] == 1 and rows[(6, 1)] == 2
-    assert not any(a == 999 for _, a in rows)
-    # a cycle terminates
-    cyc = spark.createDataFrame([(1, "a", None, 2), (2, "b", None, 1)], g.topics.schema)
-    assert sorted(tuple(r) for r in topic_tree_closure(cyc).collect()) == [(1, 1, 2), (1, 2, 1), (2, 1, 1), (2, 2, 2)]
+    closure = lambda topics: sorted(tuple(r) for r in topic_tree_closure(topics).collect())
+    assert [p for p in closure(g.topics) if p[2]] == [(1, 2, 1), (1, 3, 1), (1, 4, 1), (1, 5, 1), (1, 6, 1)]
+    # grandchildren reach the root at depth 2; a parent that is no topic ends the chain
+    rows = {(r.ancestor_id, r.descendant_id): r.depth for r in topic_tree_closure(wh.topics).collect()}
+    assert rows[(16, 18)] == 2 and rows[(17, 18)] == 1 and rows[(1, 6)] == 2 and rows[(1, 1)] == 0
+    assert not any(a == 999 for a, _ in rows)
+    circle = spark.createDataFrame([(1, "a", None, 2), (2, "b", None, 1)], g.topics.schema)
+    assert closure(circle) == [(1, 1, 0), (1, 2, 1), (2, 1, 1), (2, 2, 0)]
+    chain = spark.createDataFrame([(i, str(i), None, i - 1 if i else None) for i in range(150)], g.topics.schema)
+    assert closure(chain) == [(a, b, b - a) for a in range(150) for b in range(a, 150)]
 
 
 def test_sql_runner_and_tsv_export(spark, wh):
-    got = SQ.run_sql(wh, SQ.COHORT_REPORT_SPARK_SQL, SQ.COHORT_REPORT_DEFAULT_ARGS)
+    rows = SQ.run_sql(wh, SQ.COURSE_STUDY_SQL, SQ.COURSE_STUDY_ARGS).collect()
+    assert rows and [r.study_hours for r in rows] == sorted((r.study_hours for r in rows), reverse=True)
+    assert not SQ.run_sql(wh, SQ.COURSE_STUDY_SQL, {"since": "2100-01-01"}).collect()
     report = R.cohort_longest_attempt_report(wh)
-    assert [tuple(r) for r in got.collect()] == [tuple(r) for r in report.collect()]
-    again = SQ.run_sql(wh, SQ.COHORT_REPORT_SPARK_SQL, {"term": "HADOOP", "type_name": "video", "threshold": 5})
-    want = R.cohort_longest_attempt_report(wh, "HADOOP", "video", 5)
-    assert [tuple(r) for r in again.collect()] == [tuple(r) for r in want.collect()]
     g = golden_warehouse(spark)
     lines = SQ.report_lines(R.cohort_longest_attempt_report(g), ["reg_year", "reg_month", "lesson_id"])
     assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [
@@ -174,10 +174,22 @@ def test_approx_and_quantiles_on_odd_tables(spark):
     """Error and rank bounds also hold with nulls, repeated rows and keys."""
     import os
 
-    from conftest import duck_views
+    from table_rows import duck_views
 
     from coursetrail.sources.warehouse import Warehouse
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     test_approx_students_within_bounds(Warehouse(spark, root), duck_views(root))
     test_duration_quantiles_rank_bounds(Warehouse(spark, root), duck_views(root))
+
+
+def test_attempt_duration_audit(spark):
+    start = dt.datetime(2024, 3, 1, 10)
+    after = lambda seconds: start + dt.timedelta(seconds=seconds)
+    cases = [(1, after(60.9), 60), (2, after(-0.5), 0), (3, after(90), None), (4, None, 30), (5, None, None), (6, after(3 * 86_400), 3 * 86_400), (7, after(60), 61), (7, after(60), 61)]
+    g = golden_warehouse(spark)
+    rows = [(i, 1, 1, 1, 1, 1, start, end, seconds, None, True, True) for i, end, seconds in cases]
+    wh = g.with_table("fact_student_progress", spark.createDataFrame(rows, g.progress.schema))
+    assert sorted(tuple(r) for r in AU.attempt_duration_audit(wh).collect()) == [
+        (2, 0, 0, ["ends_before_start"]), (3, None, 90, ["missing_duration"]), (4, 30, None, ["missing_end"]),
+        (6, 259_200, 259_200, ["too_long"]), (7, 61, 60, ["wrong_duration"])]

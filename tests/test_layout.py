@@ -1,4 +1,4 @@
-from conftest import spark_rows
+from table_rows import spark_rows
 from test_plans import plan_text
 
 from coursetrail.operators import serving as S

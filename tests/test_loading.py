@@ -1,7 +1,8 @@
 import datetime as dt
 import os
 
-from conftest import duck_rows, spark_rows
+import pytest
+from table_rows import duck_rows, spark_rows
 from golden import ELEMENT_TYPES, PROGRESS, REGISTRATIONS, TOPICS, golden_warehouse
 
 from coursetrail.operators import attempts as AT
@@ -53,11 +54,23 @@ def test_topic_get_or_create(spark):
     listed = L.SEED_TOPICS + [("Pig", "scripting", "Hadoop"), ("Spark", "engine", None), ("RDD", "api", "Spark")]
     lookup, added = L.get_or_create_topics(spark, g.topics, listed)
     got = sorted(tuple(r) for r in added.select("topic_id", "topic_name", "parent_topic_id").collect())
-    assert got == [(13, "Spark", None), (14, "Pig", 1), (15, "RDD", 13)]
+    assert got == [(13, "Pig", 1), (14, "Spark", None), (15, "RDD", 14)]
     again, added_again = L.get_or_create_topics(spark, lookup.checkpoint(), listed)
     assert added_again.count() == 0 and again.count() == lookup.count()
 
 
+def test_topics_three_levels_in_one_load(spark):
+    g = golden_warehouse(spark)
+    listed = [("New kid", None, "New root"), ("New root", None, None), ("New grandkid", None, "New kid"), ("Under old", None, "Hadoop"), ("New root", "again", None)]
+    lookup, added = L.get_or_create_topics(spark, g.topics, listed)
+    base = L.current_max(g.topics, "topic_id")
+    assert sorted((r.topic_id - base, r.topic_name, r.parent_topic_id) for r in added.collect()) == [
+        (1, "New kid", base + 2), (2, "New root", None), (3, "New grandkid", base + 1), (4, "Under old", 1)]
+    assert L.get_or_create_topics(spark, lookup, listed)[1].count() == 0
+    with pytest.raises(ValueError, match="Nowhere"):
+        L.get_or_create_topics(spark, g.topics, [("Lost", None, "Nowhere")])
+
+
 def test_cascade_reset_order(spark):
     order = dependents("dim_courses")
     assert order[-1] == "dim_courses"

@@ -3,12 +3,12 @@ import os
 from decimal import Decimal
 
 import pytest
-from conftest import duck_rows, duck_views, spark_rows
+from table_rows import duck_rows, duck_views, spark_rows
 from golden import ELEMENT_TYPES, ELEMENTS, PROGRESS, REGISTRATIONS, STUDENTS, TOPICS, golden_warehouse
 
 from coursetrail.operators import audits as A
 from coursetrail.operators import quality as Q
-from coursetrail.sources.warehouse import Warehouse, conforming_tables, schema_conformance
+from coursetrail.sources.warehouse import Warehouse, require_conformance, schema_conformance, table_conformance
 
 
 @pytest.mark.parametrize("root", ["sf0.01", "odd"])
@@ -42,7 +42,7 @@ def test_dirty_golden_cases(spark):
     students = [STUDENTS[0], STUDENTS[1][:3] + ("ann@example.com",) + STUDENTS[1][4:]] + STUDENTS[2:]
     g = golden_warehouse(spark, dim_students=students)
     assert [tuple(r) for r in Q.unique_violations(g).collect()] == [
-        ("dim_students", "dim_students_email_key", "ann@example.com", 2, 2)]
+        ("dim_students", "dim_students.email", "ann@example.com", 2)]
 
     regs = REGISTRATIONS + [(5, 1, 1, dt.datetime(2024, 3, 13), None, True)]
     g = golden_warehouse(spark, dim_course_registrations=regs)
@@ -92,10 +92,10 @@ def test_integrity_audit_lists_every_rule(spark, wh):
         return df.groupBy().sum("n_rows").first()[0] or 0
 
     for t in ["fact_student_progress", "dim_students", "dim_course_registrations"]:
-        assert got[("primary_key", f"{t}_pkey")] == total(Q.primary_key_violations(wh), f"table_name = '{t}'")
+        assert got[("pk", f"{t}_pkey")] == Q.primary_key_violations(wh).where(f"table_name = '{t}'").count()
     fk = Q.foreign_key_violations(wh)
     for (rule, name), n in got.items():
-        if rule == "foreign_key":
+        if rule == "fk":
             assert n == total(fk, f"constraint_name = '{name}'")
         if rule == "length":
             table, col = name.split(".")
@@ -105,9 +105,9 @@ def test_integrity_audit_lists_every_rule(spark, wh):
             table, col = name.split(".")
             assert n == total(Q.not_null_violations(wh), f"table_name = '{table}' AND column_name = '{col}'")
     uq = Q.unique_violations(wh)
-    assert got[("unique", "dim_students_email_key")] == total(uq, "constraint_name = 'dim_students_email_key'")
+    assert got[("unique", "dim_students.email")] == uq.where("constraint_name = 'dim_students.email'").count()
     assert got[("range", "dim_learning_elements.difficulty_level")] == Q.difficulty_range_violations(wh).count()
-    assert got[("foreign_key", "dim_topics.parent_topic_id")] >= 1
+    assert got[("fk", "dim_topics.parent_topic_id")] >= 1
     g = golden_warehouse(spark)
     assert all(r.violations == 0 for r in Q.integrity_audit(g).collect())
 
@@ -115,7 +115,7 @@ def test_integrity_audit_lists_every_rule(spark, wh):
 def test_schema_conformance(spark, sf001):
     conf = schema_conformance(spark, sf001)
     assert conf.where("status <> 'ok'").count() == 0
-    assert all(r.conforms for r in conforming_tables(conf).collect())
+    assert all(not (r.missing or r.extra or r.mistyped) for r in require_conformance(table_conformance(conf)).collect())
 
 
 def test_ancestry_audit(spark, wh, duck_sf001):
@@ -229,5 +229,8 @@ def test_conformance_reports_wrong_files(spark):
     assert status[("dim_topics", "parent_topic_id")] == "missing"
     assert status[("dim_topics", "extra")] == "unexpected"
     assert status[("dim_lessons", "topic_id")] == "ok"
-    flags = {r.table_name: r.conforms for r in conforming_tables(schema_conformance(spark, root)).collect()}
-    assert flags["dim_topics"] is False and flags["dim_lessons"] is True
+    tables = table_conformance(schema_conformance(spark, root))
+    wrong = next(r for r in tables.collect() if r.table_name == "dim_topics")
+    assert (wrong.missing, wrong.extra, wrong.mistyped) == (["description", "parent_topic_id"], ["extra"], ["topic_id"])
+    with pytest.raises(ValueError, match="dim_topics"):
+        require_conformance(tables)

@@ -1,7 +1,6 @@
 import os
-import uuid
 
-from conftest import duck_rows, spark_rows
+from table_rows import duck_rows, spark_rows
 from golden import AS_OF, PROGRESS, _fact, golden_warehouse
 
 from coursetrail.operators import serving as S
@@ -105,19 +104,17 @@ def test_state_merge_equals_full_view(spark, wh):
     for split in [0, 5_000_000, 10**12]:
         root = work_dir(spark, f"merge-{split}")
         state_path = os.path.join(root, "state")
-        S.write_progress_state(S.progress_state_rows(facts.where(f"progress_id <= {split}"), wh.lessons),
-                               state_path, buckets=8)
-        S.merge_progress_state(spark, state_path, facts.where(f"progress_id > {split}"), wh.lessons,
-                               os.path.join(root, f"staging-{uuid.uuid4().hex}"), buckets=8)
+        S.write_progress_state(S.progress_state_rows(facts.where(f"progress_id <= {split}"), wh.lessons), state_path)
+        S.merge_progress_state(state_path, facts.where(f"progress_id > {split}"), wh.lessons)
         assert spark_rows(S.read_progress_state(spark, state_path)) == full
     # merging the same batch twice changes nothing, and an older late attempt loses
     g = golden_warehouse(spark)
     root = work_dir(spark, "merge-golden")
     state_path = os.path.join(root, "state")
-    S.write_progress_state(S.progress_state_rows(g.progress, g.lessons), state_path, buckets=4)
+    S.write_progress_state(S.progress_state_rows(g.progress, g.lessons), state_path)
     late = spark.createDataFrame([_fact(50, 1, 1, "2024-03-01 10:00:00", 5, True)], g.progress.schema)
-    for i in range(2):
-        S.merge_progress_state(spark, state_path, late, g.lessons, os.path.join(root, f"staging{i}"), buckets=4)
+    for _ in range(2):
+        S.merge_progress_state(state_path, late, g.lessons)
     state = {(r.student_id, r.element_id): r for r in S.read_progress_state(spark, state_path).collect()}
     assert state[(1, 1)].duration_seconds == 200 and len(state) == len(set((p[1], p[5]) for p in PROGRESS))
 
@@ -132,15 +129,12 @@ def test_snapshot_round_trips_every_view(spark, wh):
     assert spark_rows(S.element_metadata_from_snapshot(snap)) == spark_rows(meta)
 
 
-def test_state_table_has_one_file_per_bucket(spark, wh):
-    root = work_dir(spark, "bucket-files")
-    path = os.path.join(root, "state")
-    S.write_progress_state(S.progress_state_rows(wh.progress, wh.lessons), path, buckets=16)
-    folders = [d for d in os.listdir(path) if d.startswith("bucket=")]
-    assert len(folders) == 16
-    for d in folders:
-        parts = [f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]
-        assert len(parts) == 1
-    back = spark.read.parquet(path)
-    assert back.where(S.state_bucket(16) != back.bucket).count() == 0
-    assert spark_rows(S.read_progress_state(spark, path)) == spark_rows(S.progress_state_view(wh))
+def test_compacted_state_has_one_version_per_key(spark, wh):
+    root = work_dir(spark, "compact")
+    path, compact = os.path.join(root, "state"), os.path.join(root, "compact")
+    S.write_progress_state(S.progress_state_rows(wh.progress, wh.lessons), path)
+    S.merge_progress_state(path, wh.progress.where("progress_id % 3 = 0"), wh.lessons)
+    S.compact_progress_state(spark, path, compact)
+    state = S.read_progress_state(spark, path)
+    assert spark.read.parquet(path).count() > spark.read.parquet(compact).count() == state.count()
+    assert spark_rows(S.read_progress_state(spark, compact)) == spark_rows(state)

@@ -9,7 +9,7 @@ placed in later files to cross micro-batch boundaries.
 import os
 
 import pytest
-from conftest import spark_rows
+from table_rows import spark_rows
 
 from coursetrail.operators import serving as S
 from coursetrail.plans import reports as R
@@ -106,7 +106,7 @@ def test_daily_activity_and_cohort_report_across_restart(spark, feed, wh, duck_s
     got = spark_rows(ST.read_daily_course_activity(spark, os.path.join(base, "daily")))
     from coursetrail.operators.attempts import DAILY_COURSE_ACTIVITY_SQL
     want = duck_sf001.execute(DAILY_COURSE_ACTIVITY_SQL).fetchall()
-    from conftest import normalize
+    from table_rows import normalize
     assert got == normalize(want)
 
     def run_report(stream, b):
