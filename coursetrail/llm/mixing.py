@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coursetrail.functions.joins import sized_broadcast
 from coursetrail.llm.words import WORD_PATTERN
 from coursetrail.session import materialize
 
@@ -116,12 +117,13 @@ def mix_sources(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sou
         # If none of the bin's documents fits, only those before the first are taken.
         .select("source", F.coalesce("_fits", F.col("_first") * (1 - 1e-15) - 1e-300).alias("cutoff"))
     )
-    plan = _with_source(plan, cutoffs, "left").select(
+    plan = materialize(_with_source(plan, cutoffs, "left").select(
         F.col("source").alias("_source"), "source_size", "target", "epochs",
-        F.when(F.col("_rest") > 0, F.col("cutoff")).alias("cutoff"))
+        F.when(F.col("_rest") > 0, F.col("cutoff")).alias("cutoff")), "mix-cutoffs")
     copies = F.col("epochs") + F.when(F.col("_draw") <= F.col("cutoff"), 1).otherwise(0)
     return (
-        drawn.join(plan, F.col(source).eqNullSafe(F.col("_source")))
+        # One row per source: sent to all tasks after a count, so a large source stays spread.
+        drawn.join(sized_broadcast(plan), F.col(source).eqNullSafe(F.col("_source")))
         .withColumn("copies", copies.cast("int"))
         .withColumn("taken", F.col("size") * F.col("copies"))
         .drop("_draw", "_source", "epochs", "cutoff")
