@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 
 from coursetrail import jobs
 from coursetrail.session import build_session
@@ -36,6 +37,8 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in job_names():
         parser.error(f"unknown job {args.job}")
+    logging.basicConfig()
+    logging.getLogger("coursetrail").setLevel(logging.INFO)
     spark = build_session(args.master, f"coursetrail-{args.job}")
     result = getattr(jobs, args.job)(spark, args.root)
     if args.out:

@@ -11,6 +11,7 @@ library functions directly to choose others.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import SparkSession
@@ -39,6 +40,8 @@ from coursetrail.sources.warehouse import (
 )
 from coursetrail.streaming import progress as ST
 
+_log = logging.getLogger(__name__)
+
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
     return Warehouse(spark, root)
@@ -161,7 +164,8 @@ def difficulty_range_check(spark, root):
 
 
 def warehouse_integrity_audit(spark, root):
-    return Q.integrity_audit(_wh(spark, root))
+    """Violations by rule; the violating rows are written to a table of their own."""
+    return Q.integrity_audit(_wh(spark, root), os.path.join(work_dir(spark, "warehouse_integrity_audit"), "violations"))
 
 
 def progress_ancestry_audit(spark, root):
@@ -211,8 +215,8 @@ def topic_get_or_create(spark, root):
 
 
 def warehouse_cascade_reset(spark, root):
-    """Reset the course table: the course table and every table depending on it, in order."""
-    return L.cascade_reset_report(_wh(spark, root), "dim_courses")
+    """Reset the course table: empty it and, first, every table depending on it, in a new copy of the warehouse."""
+    return L.cascade_reset_report(_wh(spark, root), "dim_courses", work_dir(spark, "warehouse_cascade_reset"))
 
 
 def progress_batch_load(spark, root):
@@ -221,6 +225,7 @@ def progress_batch_load(spark, root):
     wh = _wh(spark, root)
     result = L.load_progress_batch(wh, read_table(spark, root, PROGRESS.name),
                                    os.path.join(base, PROGRESS.name), os.path.join(base, "quarantine"))
+    _log.info("progress_batch_load: %d rows appended", result.appended)
     return result.statuses
 
 

@@ -52,9 +52,9 @@ def write_deduplicated(progress: DataFrame, path: str) -> None:
 def write_month_partitioned(progress: DataFrame, path: str) -> None:
     """Write de-duplicated attempts partitioned by month of attempt start.
 
-    Partitions written replace the same months from earlier runs (dynamic
-    partition overwrite), so rewriting the same input gives the same rows
-    and months absent from the input are left untouched.  Rows are range
+    ``path`` must be a new folder: a rewrite is a whole new table that readers
+    switch to, so no month of the earlier one lives on and a failed write
+    harms nothing.  Rows are range
     partitioned on (month, course, lesson, progress id): a busy month is
     split over as many tasks and files as its size needs rather than landing
     in one task, and within each file rows are clustered by course and
@@ -64,8 +64,7 @@ def write_month_partitioned(progress: DataFrame, path: str) -> None:
     (
         out.repartitionByRange("start_month", "course_id", "lesson_id", "progress_id")
         .sortWithinPartitions("start_month", "course_id", "lesson_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .write.mode("errorifexists")
         .partitionBy("start_month")
         .parquet(path)
     )

@@ -21,7 +21,7 @@ from coursetrail.schema import (
     COURSES, ELEMENT_TYPES, PROGRESS, REGISTRATIONS, STUDENTS, TOPICS, TableSpec, dependents, spec,
 )
 from coursetrail.session import materialize
-from coursetrail.sources.warehouse import Warehouse
+from coursetrail.sources.warehouse import Warehouse, create_empty_warehouse, read_table
 
 # The element types the platform is seeded with, in insertion order:
 # (type_name, description).
@@ -177,36 +177,26 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------- cascading reset
 
-def cascade_reset(wh: Warehouse, table: str) -> tuple[Warehouse, list[str]]:
+def cascade_reset(wh: Warehouse, table: str, root: str) -> tuple[Warehouse, list[str]]:
     """Empty ``table`` and, first, every table that references it.
 
-    Returns the warehouse with those tables replaced by empty frames of
-    their declared schema, and the order in which they were emptied
-    (dependents first).  Writing the result is the caller's choice of
-    location, so no stored table is removed in place.
+    The emptied tables are written under ``root``, a new folder, dependents
+    first.  Returns the warehouse that reads them from there and all others
+    from where they were, and the order of emptying.  The old files stay, so a
+    reset that stops halfway loses nothing.
     """
     order = dependents(table)
-    out = wh
     for name in order:
-        out = out.with_table(name, wh.spark.createDataFrame([], spec(name).schema))
-    return out, order
-
-
-def cascade_reset_report(wh: Warehouse, table: str) -> DataFrame:
-    """One row per emptied table: reset position, name, rows before and after."""
-    after, order = cascade_reset(wh, table)
-    parts = []
-    for i, name in enumerate(order, start=1):
-        before = wh.table(name).agg(F.count(F.lit(1)).alias("rows_before"))
-        after_rows = after.table(name).count()
-        parts.append(before.select(
-            F.lit(i).alias("position"), F.lit(name).alias("table_name"), "rows_before",
-            F.lit(after_rows).cast("bigint").alias("rows_after"),
-        ))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+        create_empty_warehouse(wh.spark, root, (spec(name),))
+        wh = wh.with_table(name, read_table(wh.spark, root, name))
+    return wh, order
+
+
+def cascade_reset_report(wh: Warehouse, table: str, root: str) -> DataFrame:
+    """Reset ``table`` (see ``cascade_reset``): one row per emptied table with its rows before and after."""
+    after, order = cascade_reset(wh, table, root)
+    rows = [(name, wh.table(name).count(), after.table(name).count()) for name in order]
+    return wh.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
 # --------------------------------------------------------- validated batches
@@ -452,13 +442,13 @@ r AS (
 SELECT progress_id, CASE WHEN len(reasons) = 0 THEN 'accepted' ELSE 'rejected' END AS status, reasons FROM r
 """
 
-# The reset of dim_courses: dependents first.
+# The reset of dim_courses.
 CASCADE_RESET_COURSES_SQL = """
-SELECT 1 AS position, 'dim_course_registrations' AS table_name,
+SELECT 'dim_course_registrations' AS table_name,
        (SELECT count(*) FROM dim_course_registrations) AS rows_before, CAST(0 AS BIGINT) AS rows_after
-UNION ALL SELECT 2, 'fact_student_progress', (SELECT count(*) FROM fact_student_progress), 0
-UNION ALL SELECT 3, 'dim_learning_elements', (SELECT count(*) FROM dim_learning_elements), 0
-UNION ALL SELECT 4, 'dim_lessons', (SELECT count(*) FROM dim_lessons), 0
-UNION ALL SELECT 5, 'dim_modules', (SELECT count(*) FROM dim_modules), 0
-UNION ALL SELECT 6, 'dim_courses', (SELECT count(*) FROM dim_courses), 0
+UNION ALL SELECT 'fact_student_progress', (SELECT count(*) FROM fact_student_progress), 0
+UNION ALL SELECT 'dim_learning_elements', (SELECT count(*) FROM dim_learning_elements), 0
+UNION ALL SELECT 'dim_lessons', (SELECT count(*) FROM dim_lessons), 0
+UNION ALL SELECT 'dim_modules', (SELECT count(*) FROM dim_modules), 0
+UNION ALL SELECT 'dim_courses', (SELECT count(*) FROM dim_courses), 0
 """

@@ -13,8 +13,8 @@ returns the violating rows:
 Row-level rules (not-null, length, range) are evaluated in one scan per
 table.  Key rules are aggregates on the key, and reference rules are joins
 against the distinct parent keys, broadcast only after a size check.
-``integrity_audit`` counts every declared rule's violations in one report,
-listing clean rules with zero.
+``integrity_audit`` writes the violations of all rules to one table and counts
+them by rule, listing clean rules with zero.
 """
 
 from __future__ import annotations
@@ -195,80 +195,57 @@ def difficulty_range_violations(wh: Warehouse) -> DataFrame:
     return wh.elements.where(~F.col("difficulty_level").between(lo, hi)).select("element_id", "difficulty_level")
 
 
-def declared_rules(tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> list[tuple[str, str, str]]:
-    """Every declared rule as (table_name, rule, constraint_name)."""
+def declared_rules(tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> list[tuple[str, str]]:
+    """Every declared rule as (kind, constraint_name)."""
     rules = []
     for t in tables:
-        rules.append((t.name, "pk", f"{t.name}_pkey"))
-        rules += [(t.name, "unique", unique_constraint_name(t, cols)) for cols in t.unique]
-        rules += [(t.name, "fk", f"{t.name}.{fk.column}") for fk in t.foreign_keys]
-        rules += [(t.name, "not_null", f"{t.name}.{c}") for c in t.not_null]
-        rules += [(t.name, "length", f"{t.name}.{c}") for c in t.max_length]
+        rules.append(("pk", f"{t.name}_pkey"))
+        rules += [("unique", unique_constraint_name(t, cols)) for cols in t.unique]
+        rules += [("fk", f"{t.name}.{fk.column}") for fk in t.foreign_keys]
+        rules += [("not_null", f"{t.name}.{c}") for c in t.not_null]
+        rules += [("length", f"{t.name}.{c}") for c in t.max_length]
         if "score" in t.column_names:
-            rules.append((t.name, "length", f"{t.name}.score"))
-        rules += [(t.name, "range", f"{t.name}.{c}") for c in t.ranges]
+            rules.append(("length", f"{t.name}.score"))
+        rules += [("range", f"{t.name}.{c}") for c in t.ranges]
     return rules
 
 
-def _counts_row(table: str, df: DataFrame, rules: list[tuple[str, str, F.Column]]) -> DataFrame:
-    """One aggregate pass giving (table_name, rule, constraint_name, violations) per rule."""
-    counts = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, (_, _, cond) in enumerate(rules)])
-    return counts.select(F.explode(F.array(*[
-        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(name).alias("constraint_name"),
-                 F.col(f"c{i}").cast("bigint").alias("violations"))
-        for i, (rule, name, _) in enumerate(rules)
-    ])).alias("r")).select("r.*")
+def integrity_violations(wh: Warehouse) -> DataFrame:
+    """The rows of all checks: kind, constraint_name, row_key, n_rows and value.
 
+    ``value`` is the orphaned reference, the text's length or the difficulty
+    that breaks the rule, and NULL for the other kinds.
+    """
+    no_value = F.lit(None).cast("string")
+    by_column = F.concat_ws(".", "table_name", "column_name")
+    parts = [
+        ("pk", primary_key_violations(wh), F.col("constraint_name"), no_value),
+        ("unique", unique_violations(wh), F.col("constraint_name"), no_value),
+        ("fk", foreign_key_violations(wh), F.col("constraint_name"), _key_text("orphan_value")),
+        ("not_null", not_null_violations(wh), by_column, no_value),
+        ("length", length_precision_violations(wh), by_column, _key_text("length")),
+        ("range", difficulty_range_violations(wh).select(_key_text("element_id").alias("row_key"), F.lit(1).cast("bigint").alias("n_rows"), "difficulty_level"),
+         F.lit(f"{ELEMENTS.name}.difficulty_level"), _key_text("difficulty_level")),
+    ]
+    return _union([
+        df.select(F.lit(kind).alias("kind"), name.alias("constraint_name"), "row_key", "n_rows", value.alias("value"))
+        for kind, df, name, value in parts
+    ])
 
-def integrity_audit(wh: Warehouse, tables: tuple[TableSpec, ...] = WAREHOUSE_TABLES) -> DataFrame:
-    """Violations per declared rule, every rule listed (clean rules show 0).
 
-    Repeated keys and values count once each, other violations once per row.
+def integrity_audit(wh: Warehouse, audit_path: str) -> DataFrame:
+    """Write every violation to a new table at ``audit_path`` and count them by rule.
 
-    Per table: one scan evaluates every row-level rule (not-null, length and
-    precision, range) as conditional counts in a single global aggregate;
-    one aggregate on the key counts rows with a repeated or NULL key (and
-    one per unique column set); one scan with the parent keys joined counts
-    broken references.  Every part ends in a one-row aggregate, so nothing
-    but counts leaves the executors.
+    One row per declared rule (kind, constraint_name, violations), clean rules
+    with 0.  The counts come from the written table, so they agree with it and
+    the checks run once.
     """
-    parts = []
-    for t in tables:
-        df = wh.table(t.name)
-        row_rules = [("not_null", f"{t.name}.{c}", F.col(c).isNull()) for c in t.not_null]
-        row_rules += [("length", f"{t.name}.{c}", F.length(c) > F.lit(n)) for c, n in t.max_length.items()]
-        if "score" in t.column_names:
-            row_rules.append(("length", f"{t.name}.score", score_does_not_fit()))
-        row_rules += [("range", f"{t.name}.{c}", ~F.col(c).between(lo, hi)) for c, (lo, hi) in t.ranges.items()]
-        if row_rules:
-            parts.append(_counts_row(t.name, df, row_rules))
-        pk = t.primary_key
-        keyed = df.groupBy(pk).agg(F.count(F.lit(1)).alias("n")).where(F.col(pk).isNull() | (F.col("n") > 1))
-        parts.append(keyed.agg(F.count("*").alias("violations")).select(
-            F.lit(t.name).alias("table_name"), F.lit("pk").alias("rule"),
-            F.lit(f"{t.name}_pkey").alias("constraint_name"), "violations"))
-        for cols in t.unique:
-            present = F.lit(True)
-            for c in cols:
-                present = present & F.col(c).isNotNull()
-            repeated = df.where(present).groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-            parts.append(repeated.agg(F.count("*").alias("violations")).select(
-                F.lit(t.name).alias("table_name"), F.lit("unique").alias("rule"),
-                F.lit(unique_constraint_name(t, cols)).alias("constraint_name"), "violations"))
-        if t.foreign_keys:
-            marked = _mark_references(wh, t, df.select(*{fk.column for fk in t.foreign_keys}))
-            parts.append(_counts_row(t.name, marked, [
-                ("fk", f"{t.name}.{fk.column}", F.col(fk.column).isNotNull() & F.col(f"_ok{i}").isNull())
-                for i, fk in enumerate(t.foreign_keys)
-            ]))
-    counts = _union(parts)
-    rules = wh.spark.createDataFrame(declared_rules(tables),
-                                     "table_name string, rule string, constraint_name string")
-    return (
-        rules.join(counts, ["table_name", "rule", "constraint_name"], "left")
-        .select("table_name", "rule", "constraint_name",
-                F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
-    )
+    details = integrity_violations(wh)
+    details.write.mode("errorifexists").parquet(audit_path)
+    counts = wh.spark.read.schema(details.schema).parquet(audit_path).groupBy("kind", "constraint_name").agg(F.count("*").alias("violations"))
+    rules = wh.spark.createDataFrame(declared_rules(), "kind string, constraint_name string")
+    return rules.join(counts, ["kind", "constraint_name"], "left").select(
+        "kind", "constraint_name", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
 # Reference SQL (DuckDB dialect) for the checks, over views named after the

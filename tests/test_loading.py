@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.errors import AnalysisException
 from table_rows import duck_rows, spark_rows
 from golden import ELEMENT_TYPES, PROGRESS, REGISTRATIONS, TOPICS, golden_warehouse
 
@@ -78,10 +79,13 @@ def test_cascade_reset_order(spark):
     assert order.index("dim_lessons") < order.index("dim_modules")
     assert "dim_students" not in order and "dim_topics" not in order
     g = golden_warehouse(spark)
-    after, emptied = L.cascade_reset(g, "dim_lessons")
+    root = work_dir(spark, "reset")
+    after, emptied = L.cascade_reset(g, "dim_lessons", root)
     assert emptied == ["fact_student_progress", "dim_learning_elements", "dim_lessons"]
     assert after.lessons.count() == 0 and after.modules.count() == 2
-    report = L.cascade_reset_report(g, "dim_modules").orderBy("position").collect()
+    assert sorted(os.listdir(root)) == sorted(f"{t}.parquet" for t in emptied)
+    assert spark.read.parquet(os.path.join(root, "dim_lessons.parquet")).columns == g.lessons.columns
+    report = L.cascade_reset_report(g, "dim_modules", work_dir(spark, "reset")).collect()
     assert [(r.table_name, r.rows_before, r.rows_after) for r in report] == [
         ("fact_student_progress", 11, 0), ("dim_learning_elements", 7, 0), ("dim_lessons", 4, 0),
         ("dim_modules", 2, 0)]
@@ -144,7 +148,8 @@ def test_dedup_and_month_partitions(spark, wh, duck_sf001):
     assert spark_rows(got) == duck_rows(duck_sf001, AT.PROGRESS_EXACT_DEDUP_SQL)
     out = os.path.join(root, "by_month")
     AT.write_month_partitioned(wh.progress, out)
-    AT.write_month_partitioned(wh.progress, out)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        AT.write_month_partitioned(wh.progress, out)
     back = AT.read_month_partitioned(spark, out)
     assert back.count() == got.count()
     assert back.where("start_month <> trunc(to_date(start_time), 'month')").count() == 0

@@ -8,7 +8,8 @@ from golden import ELEMENT_TYPES, ELEMENTS, PROGRESS, REGISTRATIONS, STUDENTS, T
 
 from coursetrail.operators import audits as A
 from coursetrail.operators import quality as Q
-from coursetrail.sources.warehouse import Warehouse, require_conformance, schema_conformance, table_conformance
+from coursetrail.session import work_dir
+from coursetrail.sources.warehouse import Warehouse, create_empty_warehouse, require_conformance, schema_conformance, table_conformance
 
 
 @pytest.mark.parametrize("root", ["sf0.01", "odd"])
@@ -82,34 +83,27 @@ def test_score_precision(spark):
 
 
 def test_integrity_audit_lists_every_rule(spark, wh):
-    audit = Q.integrity_audit(wh)
-    rows = audit.collect()
-    assert len(rows) == len(Q.declared_rules()) == len({(r.table_name, r.rule, r.constraint_name) for r in rows})
-    got = {(r.rule, r.constraint_name): r.violations for r in rows}
-
-    def total(df, where=None):
-        df = df.where(where) if where else df
-        return df.groupBy().sum("n_rows").first()[0] or 0
-
-    for t in ["fact_student_progress", "dim_students", "dim_course_registrations"]:
-        assert got[("pk", f"{t}_pkey")] == Q.primary_key_violations(wh).where(f"table_name = '{t}'").count()
-    fk = Q.foreign_key_violations(wh)
-    for (rule, name), n in got.items():
-        if rule == "fk":
-            assert n == total(fk, f"constraint_name = '{name}'")
-        if rule == "length":
-            table, col = name.split(".")
-            assert n == total(Q.length_precision_violations(wh),
-                              f"table_name = '{table}' AND column_name = '{col}'")
-        if rule == "not_null":
-            table, col = name.split(".")
-            assert n == total(Q.not_null_violations(wh), f"table_name = '{table}' AND column_name = '{col}'")
-    uq = Q.unique_violations(wh)
-    assert got[("unique", "dim_students.email")] == uq.where("constraint_name = 'dim_students.email'").count()
-    assert got[("range", "dim_learning_elements.difficulty_level")] == Q.difficulty_range_violations(wh).count()
-    assert got[("fk", "dim_topics.parent_topic_id")] >= 1
-    g = golden_warehouse(spark)
-    assert all(r.violations == 0 for r in Q.integrity_audit(g).collect())
+    path = os.path.join(work_dir(spark, "audit"), "violations")
+    audit = Q.integrity_audit(wh, path)
+    assert audit.columns == ["kind", "constraint_name", "violations"]
+    got = {(r.kind, r.constraint_name): r.violations for r in audit.collect()}
+    assert sorted(got) == sorted(Q.declared_rules())
+    kinds = [kind for kind, _ in got]
+    assert [kinds.count(k) for k in ("pk", "unique", "fk", "range")] == [9, 4, 13, 1]
+    checks = {"pk": Q.primary_key_violations, "unique": Q.unique_violations, "fk": Q.foreign_key_violations,
+              "not_null": Q.not_null_violations, "length": Q.length_precision_violations, "range": Q.difficulty_range_violations}
+    for kind, check in checks.items():
+        assert sum(n for (k, _), n in got.items() if k == kind) == check(wh).count()
+    assert got["fk", "dim_topics.parent_topic_id"] >= 1
+    assert spark.read.parquet(path).count() == sum(got.values())
+
+
+def test_integrity_audit_counts_rows_of_the_checks(spark):
+    row = PROGRESS[0]
+    orphan = (30,) + row[1:5] + (99,) + row[6:]
+    g = golden_warehouse(spark, fact_student_progress=PROGRESS + [orphan, orphan])
+    found = Q.integrity_audit(g, os.path.join(work_dir(spark, "audit"), "violations")).where("violations > 0").collect()
+    assert sorted(tuple(r) for r in found) == [("fk", "fact_student_progress.element_id", 1), ("pk", "fact_student_progress_pkey", 1)]
 
 
 def test_schema_conformance(spark, sf001):
@@ -204,21 +198,17 @@ def test_unregistered_and_email_variants(spark, wh, duck_sf001):
 
 
 def test_empty_warehouse_conforms(spark):
-    from coursetrail.session import work_dir
-    from coursetrail.sources.warehouse import create_empty_warehouse
-
     root = work_dir(spark, "empty-warehouse")
     create_empty_warehouse(spark, root)
     conf = schema_conformance(spark, root)
     assert conf.where("status <> 'ok'").count() == 0
     wh = Warehouse(spark, root)
     assert wh.progress.count() == 0
-    assert all(r.violations == 0 for r in Q.integrity_audit(wh).collect())
+    assert all(r.violations == 0 for r in Q.integrity_audit(wh, os.path.join(root, "violations")).collect())
 
 
 def test_conformance_reports_wrong_files(spark):
-    from coursetrail.session import work_dir
-    from coursetrail.sources.warehouse import create_empty_warehouse, table_path
+    from coursetrail.sources.warehouse import table_path
 
     root = work_dir(spark, "nonconforming")
     create_empty_warehouse(spark, root, tables=tuple(t for t in Q.WAREHOUSE_TABLES if t.name != "dim_topics"))
