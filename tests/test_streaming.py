@@ -72,8 +72,7 @@ def test_ingest_drops_copies_across_restart(spark, feed, wh):
 
 def test_state_sets_index_across_restart(spark, feed, wh):
     def run(stream, b):
-        ST.maintain_progress_state(stream, wh.lessons, os.path.join(b, "state"), os.path.join(b, "cp_state"),
-                                   os.path.join(b, "staging"), buckets=8)
+        ST.maintain_progress_state(stream, wh.lessons, os.path.join(b, "state"), os.path.join(b, "cp_state"))
 
     base = _run_twice(spark, feed, "state", run)
     assert spark_rows(S.read_progress_state(spark, os.path.join(base, "state"))) == spark_rows(
