@@ -22,9 +22,11 @@ from coursetrail.operators import audits as AU
 from coursetrail.operators import loading as L
 from coursetrail.operators import quality as Q
 from coursetrail.operators import serving as S
+from coursetrail.operators.accounts import merge_student_accounts
 from coursetrail.operators.topics import topic_tree_closure as _closure
 from coursetrail.plans import activity as P
 from coursetrail.plans import catalogue as C
+from coursetrail.plans import engagement as E
 from coursetrail.plans import reports as R
 from coursetrail.plans import risk as RK
 from coursetrail.schema import PROGRESS, REGISTRATIONS, STUDENTS
@@ -137,6 +139,23 @@ def completion_risk_model(spark, root):
     return RK.completion_risk(_wh(spark, root))
 
 
+def study_sessions(spark, root):
+    return E.study_sessions(_wh(spark, root))
+
+
+def active_students_calendar(spark, root):
+    """Active students for every day; the calendar is written as table ``dim_dates``."""
+    return E.active_students_calendar(_wh(spark, root), table_path(work_dir(spark, "active_students_calendar"), "dim_dates"))
+
+
+def course_dropoff_funnel(spark, root):
+    return E.course_dropoff_funnel(_wh(spark, root))
+
+
+def signup_cohort_retention(spark, root):
+    return E.signup_cohort_retention(_wh(spark, root))
+
+
 # ------------------------------------------------------------------- quality
 
 def primary_key_check(spark, root):
@@ -242,6 +261,11 @@ def student_batch_load(spark, root):
                            os.path.join(base, "rejects"))
 
 
+def student_account_merge(spark, root):
+    """Accounts merged away; the merged tables are written to a new folder."""
+    return merge_student_accounts(_wh(spark, root), work_dir(spark, "student_account_merge"))
+
+
 def surrogate_key_assign(spark, root):
     return L.registration_surrogate_keys(_wh(spark, root).registrations, offset=0)
 
