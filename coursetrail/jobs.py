@@ -330,7 +330,7 @@ def keyspace_snapshot_readback(spark, root):
 
 def keyspace_hard_topic_elements(spark, root):
     path = _written_snapshot(spark, root, "keyspace_hard_topic_elements")
-    return S.hard_topic_elements_from_snapshot(S.read_snapshot(spark, path))
+    return S.hard_topic_elements_from_snapshot(spark.read.parquet(path))
 
 
 def keyspace_last_year_signups(spark, root):

@@ -193,8 +193,12 @@ def read_snapshot(spark: SparkSession, path: str, family: str | None = None) ->
 
 
 def scan_prefix(snapshot: DataFrame, prefix: str) -> DataFrame:
-    """Keys of one family, the equivalent of a ``prefix*`` key scan."""
-    return snapshot.where(F.col("key").startswith(prefix))
+    """Keys of one family, the equivalent of a ``prefix*`` key scan.
+
+    A stored snapshot's partition column ``family``, where present, limits the scan to that family's files.
+    """
+    rows = snapshot.where(F.col("key").startswith(prefix))
+    return rows.where(F.col("family") == prefix.removesuffix(":")) if "family" in snapshot.columns else rows
 
 
 def key_part(n: int, key_col: str = "key") -> F.Column:
@@ -277,10 +281,11 @@ def hard_topic_elements_from_snapshot(snapshot: DataFrame, topic_name: str = "Ha
         .where(F.col("difficulty_level") > F.lit(threshold))
     )
     candidates = hard.join(on_topic, "element_id", "left_semi")
+    candidate_ids = sized_broadcast(candidates.select("element_id"))
     first_student = (
         scan_prefix(snapshot, STUDENTS_BY_ELEMENT_PREFIX)
         .select(element_id, F.col("value").try_cast("bigint").alias("student_id"))
-        .join(F.broadcast(candidates.select("element_id")), "element_id", "left_semi")
+        .join(candidate_ids, "element_id", "left_semi")
         .groupBy("element_id")
         .agg(F.min("student_id").alias("student_id"))
         .where(F.col("student_id").isNotNull())
@@ -288,7 +293,9 @@ def hard_topic_elements_from_snapshot(snapshot: DataFrame, topic_name: str = "Ha
     courses = (
         scan_prefix(snapshot, PROGRESS_PREFIX)
         .where(F.col("field") == F.lit("course_id"))
-        .select("key", F.col("value").try_cast("bigint").alias("course_id"))
+        .select("key", key_part(3).try_cast("bigint").alias("element_id"), F.col("value").try_cast("bigint").alias("course_id"))
+        .join(candidate_ids, "element_id", "left_semi")
+        .select("key", "course_id")
     )
     return (
         candidates.join(first_student, "element_id")

@@ -273,7 +273,6 @@ def maintain_cohort_report(stream: DataFrame, wh: Warehouse, report_root: str, c
             F.max("max_duration").alias("max_duration"))
         (
             merged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .coalesce(1)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")

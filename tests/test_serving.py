@@ -6,6 +6,7 @@ from golden import AS_OF, PROGRESS, _fact, golden_warehouse
 from coursetrail.operators import serving as S
 from coursetrail.plans import reports as R
 from coursetrail.session import work_dir
+from coursetrail.sources.warehouse import Warehouse
 
 STATE_SQL = """
 WITH f AS (SELECT DISTINCT * FROM fact_student_progress),
@@ -138,3 +139,13 @@ def test_compacted_state_has_one_version_per_key(spark, wh):
     state = S.read_progress_state(spark, path)
     assert spark.read.parquet(path).count() > spark.read.parquet(compact).count() == state.count()
     assert spark_rows(S.read_progress_state(spark, compact)) == spark_rows(state)
+
+
+def test_snapshot_answers_read_only_their_key_families(spark, sf0001):
+    path = os.path.join(work_dir(spark, "families"), "snapshot")
+    wh = Warehouse(spark, sf0001)
+    S.write_snapshot(S.snapshot_rows(wh), path)
+    found = S.hard_topic_elements_from_snapshot(spark.read.parquet(path))
+    assert spark_rows(found) == spark_rows(S.hard_topic_elements_from_snapshot(S.read_snapshot(spark, path)))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("(family#") >= 4
