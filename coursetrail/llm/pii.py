@@ -71,12 +71,9 @@ def luhn_digit(digits: str) -> str:
 def _card(found: str, key: bytes) -> str | None:
     digits = re.sub(r"\D", "", found)
     if luhn_digit(digits[:-1]) != digits[-1]:
-        # A long number that fails its check may still be a mistyped card; it stays invalid.
-        shift = (int(digits[-1]) - int(luhn_digit(digits[:-1]))) % 10
-    else:
-        shift = 0
+        return None
     body = digits[0] + permute_text(digits[1:-1], key, "card" + digits[0])  # the issuer's kind stays
-    new = iter(body + str((int(luhn_digit(body)) + shift) % 10))
+    new = iter(body + luhn_digit(body))
     return re.sub(r"\d", lambda _: next(new), found)
 
 

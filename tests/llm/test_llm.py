@@ -143,6 +143,12 @@ def test_pseudonyms_keep_formats_and_links():
     assert pii.pseudonymize_text(None, b"key") == (None, []) and pii.pseudonymize_text("plain text", b"key")[0] == "plain text"
 
 
+def test_numbers_that_fail_the_card_check_stay():
+    # Made-up numbers; the last digit of a valid card is changed.
+    for text in ("order 4111111111111112 sent", "order 4111 1111 1111 1112 sent", "part 36270721010322 in stock"):
+        assert pii.pseudonymize_text(text, b"key") == (text, [])
+
+
 def test_fingerprints_estimate_similarity():
     all_words = sentence(7, 3000).split()
     a, b = " ".join(all_words[:1500]), " ".join(all_words[:1000] + all_words[2500:])
