@@ -132,35 +132,62 @@ def _secret(found: str, key: bytes) -> str | None:
     return start + permute_text(found[len(start):], key, "secret", _HEX if hexadecimal else _ALPHABETS)
 
 
+#: Length of a bank account number (IBAN), and the countries that use it.
+_BANK_LENGTHS = {
+    15: "NO", 16: "BE", 18: "AX DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE GG IE IM JE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI BL CF CG CM DJ FR GA GF GP GQ GR IT KM MC MF MG MQ MR NC PF PM RE SM TD TF WF YT",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_BANK_NUMBER = "|".join(rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, countries in _BANK_LENGTHS.items())
+
 #: What is looked for, in order of precedence: kind, pattern, and the pseudonym (None if the value is not valid).
 KINDS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
     ("secret", r"(?:AKIA|ASIA)[0-9A-Z]{16}|(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?)(?=[A-Za-z_/+-]*\d)[0-9A-Za-z_/+-]{8,}", _secret),
     ("email", r"(?<![\w.+%-])[A-Za-z0-9_.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
-    ("iban", r"\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?\b", _bank),
-    ("date", r"(?<![\w.-])(?:19|20)\d\d([-/.])\d\d\1\d\d(?![\w-])", _date),
+    ("iban", rf"\b(?=[A-Z]{{2}}\d\d)(?:{_BANK_NUMBER})\b", _bank),
+    ("date", r"(?<![\w.-])(?:19|20)\d\d(?P<sep>[-/.])\d\d(?P=sep)\d\d(?![\w-])", _date),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", _address),
     ("ssn", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", _social),
     ("card", r"(?<!\d)[3-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})(?!\d)", _card),
     ("phone", r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)|(?<![\w.-])\d{3}[.-]\d{3}[.-]\d{4}(?![\w-])", _phone),
 )
-_PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern.replace(chr(92) + '1', '(?P=sep)').replace('([-/.])', '(?P<sep>[-/.])')})" for kind, pattern, _ in KINDS))
-_PSEUDONYM = {kind: pseudonym for kind, _, pseudonym in KINDS}
+_KINDS = [(kind, re.compile(pattern), pseudonym) for kind, pattern, pseudonym in KINDS]
+_ANY = re.compile("|".join(pattern for _, pattern, _ in KINDS))
 _DIGIT_OR_AT = re.compile(r"[0-9@]|[=:]\s*[\"']?[0-9A-Za-z_/+-]{8}")
 
 
+def _values(text: str, key: bytes) -> Iterator[tuple[str, int, int, str]]:
+    """Kind, start, end and pseudonym of every valid value.
+
+    What looks like a value but is not valid may begin with or hold another one,
+    so all kinds are tried where it starts, and the search goes on right behind
+    that place.
+    """
+    at = 0
+    while found := _ANY.search(text, at):
+        at = found.start() + 1
+        for kind, pattern, pseudonym in _KINDS:
+            value = pattern.match(text, found.start())
+            new = pseudonym(value[0], key) if value else None
+            if new is not None:
+                yield kind, value.start(), value.end(), new
+                at = value.end()
+                break
+
+
 def pseudonymize_text(text: str | None, key: bytes) -> tuple[str | None, list[dict]]:
     """The text with pseudonyms, and for every one its kind, start and end in the new text."""
     spans: list[dict] = []
     if not text or not _DIGIT_OR_AT.search(text):
         return text, spans
     parts, at, size = [], 0, 0
-    for found in _PATTERN.finditer(text):
-        new = _PSEUDONYM[found.lastgroup](found[0], key) if found.lastgroup != "sep" else _date(found[0], key)
-        if new is not None:
-            parts += [text[at:found.start()], new]
-            size += found.start() - at + len(new)
-            spans.append({"kind": "date" if found.lastgroup == "sep" else found.lastgroup, "start": size - len(new), "end": size})
-            at = found.end()
+    for kind, start, end, new in _values(text, key):
+        parts += [text[at:start], new]
+        size += start - at + len(new)
+        spans.append({"kind": kind, "start": size - len(new), "end": size})
+        at = end
     return "".join([*parts, text[at:]]), spans
 
 

@@ -149,6 +149,23 @@ def test_numbers_that_fail_the_card_check_stay():
         assert pii.pseudonymize_text(text, b"key") == (text, [])
 
 
+@pytest.mark.parametrize(("text", "value", "kind"), [
+    # Made-up accounts and cards with valid check digits.
+    ("pay BE68 5390 0754 7034 EUR", "BE68 5390 0754 7034", "iban"),
+    ("pay BE68539007547034 2021", "BE68539007547034", "iban"),
+    ("pay DE89 3704 0044 0532 0130 00 EUR", "DE89 3704 0044 0532 0130 00", "iban"),
+    ("code AB12 4111 1111 1111 1111 paid", "4111 1111 1111 1111", "card"),
+    ("code GB12 4111 1111 1111 1111 22 paid", "4111 1111 1111 1111", "card"),
+    ("row 3123 4111 1111 1111 1111 paid", "4111 1111 1111 1111", "card"),
+])
+def test_valid_values_beside_and_inside_others_are_found(text, value, kind):
+    new, spans = pii.pseudonymize_text(text, b"key")
+    before, after = text.split(value)
+    assert [s["kind"] for s in spans] == [kind] and value not in new
+    assert new.startswith(before) and new.endswith(after) and len(new) == len(text)
+    assert pii.pseudonymize_text(value, b"key")[0] == new[len(before):len(new) - len(after)]
+
+
 def test_fingerprints_estimate_similarity():
     all_words = sentence(7, 3000).split()
     a, b = " ".join(all_words[:1500]), " ".join(all_words[:1000] + all_words[2500:])
