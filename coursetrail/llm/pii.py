@@ -7,6 +7,12 @@ permuted by a keyed Feistel network within their own format: a card stays a
 valid card and a date a date.  The permutation depends on the key and the value
 alone, so a value has the same pseudonym in every document, no table of values
 is kept, and different values never share one.
+
+Dates have a year of four digits, from 1900 to 2099, and are written year first,
+day first, month first or with the month's name in English, French, Spanish or
+German.  A day has the same pseudonym in all these forms.  Digits that can be
+read both ways, such as 03/04/1985, are read day first, and their pseudonym can
+be read both ways too.
 """
 
 from __future__ import annotations
@@ -25,6 +31,20 @@ _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTU
 _HEX = ("0123456789", "abcdef", "ABCDEF")
 _FIRST_DAY, _LAST_DAY = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
 
+#: Month names in English, French, Spanish and German, in full and short.
+MONTHS = [names.split() for names in (
+    "January February March April May June July August September October November December",
+    "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec",
+    "Jan Feb Mar Apr May Jun Jul Aug Sept Oct Nov Dec",
+    "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    "janv févr mars avr mai juin juil août sept oct nov déc",
+    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
+    "ene feb mar abr may jun jul ago sep oct nov dic",
+    "Jan Feb Mär Apr Mai Jun Jul Aug Sep Okt Nov Dez",
+    "Januar Februar März April Mai Juni Juli August September Oktober November Dezember",
+)]
+_DATE_FIELD = re.compile(r"((?:19|20)\d\d|\d\d?|[^\W\d_]{3,})")
+
 
 def permute(value: int, left_size: int, right_size: int, key: bytes, use: str) -> int:
     """A keyed bijection of 0 .. left_size * right_size - 1, by an unbalanced Feistel network."""
@@ -102,18 +122,52 @@ def _social(found: str, key: bytes) -> str | None:
     return permute_text(found, key, "ssn")
 
 
+def _month_names(name: str, from_last: bool) -> list[str] | None:
+    """The month names that ``name`` is one of; a name in the same case goes first."""
+    lists = MONTHS[::-1] if from_last else MONTHS
+    return next((names for case in (str, str.lower) for names in lists if case(name) in map(case, names)), None)
+
+
 def _date(found: str, key: bytes) -> str | None:
+    parts = _DATE_FIELD.split(found)
+    fields = parts[1::2]
+    if len(fields) != 3:
+        return None
+    names = None
+    if fields[0].isdigit() and len(fields[0]) == 4:
+        year, month, day = 0, 1, 2
+    elif not fields[0].isdigit() or fields[1].isdigit() and int(fields[1]) > 12:
+        month, day, year = 0, 1, 2
+    else:
+        day, month, year = 0, 1, 2
+    if not fields[month].isdigit():
+        names = _month_names(fields[month], parts[2 * day + 2].startswith("."))
+        if names is None:
+            return None
+    number = [n.lower() for n in names].index(fields[month].lower()) + 1 if names else int(fields[month])
     try:
-        day = datetime.date(*map(int, re.split(r"\D", found))).toordinal()
+        old = datetime.date(int(fields[year]), number, int(fields[day]))
     except ValueError:
         return None
-    if not _FIRST_DAY <= day <= _LAST_DAY:
-        return None
-    new = day - _FIRST_DAY
-    while True:  # walk the cycle back into the range of days
-        new = permute(new, 1 << 9, 1 << 8, key, "date")
-        if new <= _LAST_DAY - _FIRST_DAY:
-            return datetime.date.fromordinal(_FIRST_DAY + new).strftime(f"%Y{found[4]}%m{found[4]}%d")
+    at = old.toordinal() - _FIRST_DAY
+    while True:  # walk the cycle back into the range of days, and to a day that can be a month's number if the old one can
+        at = permute(at, 1 << 9, 1 << 8, key, "date")
+        if at <= _LAST_DAY - _FIRST_DAY and ((new := datetime.date.fromordinal(_FIRST_DAY + at)).day > 12) == (old.day > 12):
+            break
+    short = fields[day][0] != "0" if names else min(len(fields[day]), len(fields[month])) == 1
+    width = 1 if short else 2
+    parts[2 * year + 1] = str(new.year)
+    parts[2 * day + 1] = f"{new.day:0{width}d}"
+    if names:
+        name = names[new.month - 1]
+        parts[2 * month + 1] = name.upper() if fields[month].isupper() else name.lower() if fields[month].islower() else name.capitalize()
+        ending = {1: "st", 2: "nd", 3: "rd"}.get(new.day % 10 if new.day // 10 != 1 else 0, "th")
+        parts[2 * day + 2] = re.sub("^(?:st|nd|rd|th)", ending, parts[2 * day + 2])
+        if new.day != 1:
+            parts[2 * day + 2] = re.sub("^er", "", parts[2 * day + 2])
+    else:
+        parts[2 * month + 1] = f"{new.month:0{width}d}"
+    return "".join(parts)
 
 
 def _mail(found: str, key: bytes) -> str | None:
@@ -142,12 +196,21 @@ _BANK_LENGTHS = {
 }
 _BANK_NUMBER = "|".join(rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[0-9A-Z]){{{length - 4}}}" for length, countries in _BANK_LENGTHS.items())
 
+#: Dates by their first field: the year, digits only before a time, the day, the day before a month's name, and that name.
+_DATES = "|".join((
+    r"(?:19|20)\d\d(?:-\d\d?-\d\d?|/\d\d?/\d\d?|\.\d\d\.\d\d)",
+    r"(?:19|20)\d{6}(?=T\d{4})",
+    r"\d\d?(?:-\d\d?-|/\d\d?/|\.\d\d?\.)(?:19|20)\d\d",
+    r"\d\d?(?:st|nd|rd|th|er)?(?:\. ?|[-/]| (?:of |de )?)[^\W\d_]{3,10}(?:[-/]|\.?,? (?:de )?)(?:19|20)\d\d",
+    r"[^\W\d_]{3,10}\.? \d\d?(?:st|nd|rd|th)?,? (?:19|20)\d\d",
+))
+
 #: What is looked for, in order of precedence: kind, pattern, and the pseudonym (None if the value is not valid).
 KINDS: tuple[tuple[str, str, Callable[[str, bytes], str | None]], ...] = (
     ("secret", r"(?:AKIA|ASIA)[0-9A-Z]{16}|(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\s*[=:]\s*[\"']?)(?=[A-Za-z_/+-]*\d)[0-9A-Za-z_/+-]{8,}", _secret),
     ("email", r"(?<![\w.+%-])[A-Za-z0-9_.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _mail),
     ("iban", rf"\b(?=[A-Z]{{2}}\d\d)(?:{_BANK_NUMBER})\b", _bank),
-    ("date", r"(?<![\w.-])(?:19|20)\d\d(?P<sep>[-/.])\d\d(?P=sep)\d\d(?![\w-])", _date),
+    ("date", rf"(?<![\w.-])(?:{_DATES})(?!(?!T\d\d)[\w-])", _date),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)", _address),
     ("ssn", r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])", _social),
     ("card", r"(?<!\d)[3-6](?:\d{12,18}|\d{3}(?:[ -]\d{4}){3}|\d{3}[ -]\d{6}[ -]\d{5})(?!\d)", _card),

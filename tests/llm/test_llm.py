@@ -166,6 +166,29 @@ def test_valid_values_beside_and_inside_others_are_found(text, value, kind):
     assert pii.pseudonymize_text(value, b"key")[0] == new[len(before):len(new) - len(after)]
 
 
+def test_dates_keep_their_form():
+    # Made-up dates. All forms of a day get the same day.
+    day = re.compile(r"\d+")
+    year, month, number = day.findall(pii.pseudonymize_text("on 1985-03-14 at", b"key")[0])
+    name = pii.MONTHS[0][int(month) - 1]
+    forms = {
+        "14/03/1985": f"{number}/{month}/{year}", "14.03.1985": f"{number}.{month}.{year}", "14-3-1985": f"{int(number)}-{int(month)}-{year}",
+        "03/14/1985": f"{month}/{number}/{year}", "March 14, 1985": f"{name} {number}, {year}", "14 MARCH 1985": f"{number} {name.upper()} {year}",
+        "14/Mar/1985:10:15": f"{number}/{pii.MONTHS[1][int(month) - 1]}/{year}:10:15", "14. März 1985": f"{number}. {pii.MONTHS[-1][int(month) - 1]} {year}",
+        "14 mars 1985": f"{number} {pii.MONTHS[3][int(month) - 1]} {year}", "14 de marzo de 1985": f"{number} de {pii.MONTHS[5][int(month) - 1]} de {year}",
+        "1985-03-14T10:15": f"{year}-{month}-{number}T10:15", "19850314T101500Z": f"{year}{month}{number}T101500Z",
+    }
+    for old, new in forms.items():
+        text, spans = pii.pseudonymize_text(f"on {old} at", b"key")
+        assert text == f"on {new} at" and [s["kind"] for s in spans] == ["date"], old
+    for text in ("31/02/1985", "30.02.1985", "13/13/1985", "February 30, 1985", "Room 14, 1985", "14 seats 1985", "2021-02-30T10:15", "version 2021.3.4"):
+        assert pii.pseudonymize_text(text, b"key") == (text, [])
+    both_ways = [f"{d:02d}/{m:02d}/1985" for d in range(1, 13) for m in range(1, 13)]
+    new = {pii.pseudonymize_text(text, b"key")[0] for text in both_ways}
+    assert len(new) == 144 and all(max(map(int, text.split("/")[:2])) <= 12 for text in new)
+    assert re.fullmatch(r"on \w+ (1st|2nd|3rd|[4-9]th|1[0-2]th), \d{4}", pii.pseudonymize_text("on March 3rd, 1985", b"key")[0])
+
+
 def test_fingerprints_estimate_similarity():
     all_words = sentence(7, 3000).split()
     a, b = " ".join(all_words[:1500]), " ".join(all_words[:1000] + all_words[2500:])
