@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail.llm import bpe, jobs, mixing, ngram_join, pii, quality
+from coursetrail.llm.words import WORD_PATTERN
 from coursetrail.session import materialize
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -24,13 +25,18 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """One document of every group of near copies, the one with the smallest id.
 
-    A document without an id is known by its text, after those with ids.
+    Rows that share an id are different documents unless their texts are near
+    copies, so an id may stay more than once.  Rows without an id come after
+    those with ids.  Texts without words are copies of nothing and all stay.
     """
     jobs.limit_batches(spark)
-    key = F.coalesce("doc_id", F.shiftrightunsigned(F.xxhash64("text"), 2) + (1 << 62))
-    keyed = docs.select(*COLUMNS, key.alias("_key"))
-    kept = ngram_join.near_copies(keyed, key="_key").where("doc_id = component_id").select(F.col("doc_id").alias("_key"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(COLUMNS)
+    has_words = F.coalesce(F.col("text").rlike(WORD_PATTERN), F.lit(False))
+    keyed = docs.where(has_words).select(*COLUMNS, F.xxhash64(*COLUMNS).alias("_key"))
+    groups = ngram_join.near_copies(keyed, key="_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
+    in_order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
+    kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(F.min(in_order)["_key"].alias("_key"))
+    one_each = keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"])  # equal rows share a key
+    return one_each.select(COLUMNS).unionByName(docs.where(~has_words).select(COLUMNS))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -249,6 +249,19 @@ def test_classifiers_on_held_out_texts(spark, odd):
     assert not table.select(toxicity.grade(F.col("text"), nothing[1])["toxic"].alias("toxic")).first()["toxic"]
 
 
+def test_one_copy_is_kept_and_nothing_else_lost(spark):
+    import corpus_pipeline
+
+    rows = [
+        (5, sentence(1, 60)), (5, sentence(2, 60)), (5, sentence(3, 60)),  # one id, different texts
+        (7, sentence(1, 60)), (None, sentence(2, 60)), (None, sentence(4, 60)), (None, sentence(4, 60)), (9, sentence(5, 60)), (-3, sentence(5, 60) + " more"),
+        (None, None), (None, None), (None, ""), (8, None), (8, " "),
+    ]
+    docs = spark.createDataFrame([(i, t, "en", "a", 1) for i, t in rows], SCHEMA).repartition(3)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.keep_one_copy(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([*rows[:3], rows[5], rows[8], *rows[9:]], key=str)
+
+
 def test_pipeline_stages_take_odd_rows(spark, odd, scratch_dir):
     import corpus_pipeline
 
