@@ -20,8 +20,9 @@ from coursetrail.functions.joins import sized_broadcast
 from coursetrail.llm.words import WORD_PATTERN
 from coursetrail.session import materialize
 
-#: Bins of the sampling key; one in so many documents of a source is ordered.
-KEY_BINS = 4096
+#: Bins of the sampling key between a value and e times that value.  Whatever the
+#: weights, a bin expects at most one in e * KEY_BINS documents of a source.
+KEY_BINS = 512
 
 PLAN_COLUMNS = ("source_size", "target", "epochs", "cutoff")
 
@@ -68,6 +69,11 @@ def _with_source(rows: DataFrame, by_source: DataFrame, how: str = "inner") -> D
     return rows.join(other, F.col("source").eqNullSafe(F.col("_other")), how).drop("_other")
 
 
+def _bin(draw: Column) -> Column:
+    """The bin of a sampling key, on a logarithmic scale: a weight only shifts the keys on it."""
+    return F.floor(F.log(F.greatest(draw, F.lit(1e-300))) * KEY_BINS)
+
+
 def mix_sources(docs: DataFrame, *, key: str = "doc_id", text: str = "text", source: str = "source",
                 weight: Column | None = None, cycle: tuple[int, ...] = (1, 2, 3), max_epochs: int = 3,
                 seed: int = 17) -> DataFrame:
@@ -88,10 +94,10 @@ def mix_sources(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sou
     exponential = -F.log(uniform) / F.greatest(F.coalesce(weight, F.lit(1.0)), F.lit(1e-6))
     new = ("size", "_draw", *PLAN_COLUMNS, "copies", "taken")
     held = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new or c in (key, text, source)])
-    drawn = held.withColumns({"size": word_count(F.col(text)), "_draw": F.lit(1.0) - F.exp(-exponential)})
+    drawn = held.withColumns({"size": word_count(F.col(text)), "_draw": exponential})
 
     draws = materialize(drawn.select(F.col(source).alias("source"), "size", "_draw"), "mix-draws")
-    bins = draws.groupBy("source", F.floor(F.col("_draw") * KEY_BINS).alias("bin")).agg(F.sum("size").alias("words"))
+    bins = draws.groupBy("source", _bin(F.col("_draw")).alias("bin")).agg(F.sum("size").alias("words"))
     sizes = bins.groupBy("source").agg(F.sum("words").alias("source_size"))
     plan = (
         source_targets(sizes, cycle, max_epochs)
@@ -107,7 +113,7 @@ def mix_sources(docs: DataFrame, *, key: str = "doc_id", text: str = "text", sou
         .groupBy("source").agg(F.max_by(F.struct("bin", "_before", "_rest"), "bin").alias("_at"))
         .select("source", "_at.*")
     )
-    inside = _with_source(draws, last_bin).where(F.floor(F.col("_draw") * KEY_BINS) == F.col("bin"))
+    inside = _with_source(draws, last_bin).where(_bin(F.col("_draw")) == F.col("bin"))
     in_key_order = Window.partitionBy("source").orderBy("_draw").rangeBetween(Window.unboundedPreceding, 0)
     ordered = inside.withColumn("_after", F.col("_before") + F.sum("size").over(in_key_order))
     cutoffs = (

@@ -123,6 +123,14 @@ def test_mix_meets_targets(spark):
     assert all(r["taken"] in (0, r["size"], 2 * r["size"], 3 * r["size"]) for r in got)
 
 
+def test_mix_meets_targets_with_small_weights(spark):
+    rows = [(i, sentence(i, 20 + i % 30), "en", "ab"[i % 2], 0) for i in range(1000)]
+    for weight in (0.01, 1e-5):
+        got = mixing.mix_sources(spark.createDataFrame(rows, SCHEMA), weight=F.lit(weight)).collect()
+        for name, target in {r["source"]: r["target"] for r in got}.items():
+            assert abs(sum(r["taken"] for r in got if r["source"] == name) - target) <= 25  # half of the longest
+
+
 def test_mix_takes_odd_rows(odd):
     rows = mixing.mix_sources(odd).collect()
     assert len(rows) == len(ODD) and {r["size"] for r in rows if r["doc_id"] in (4, 5, 6)} == {0}
