@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursetrail.llm import bpe, mixing, neighbours, ngram_join, pii, quality, token_store, toxicity
+from coursetrail.llm import bpe, mixing, neighbours, ngram_join, pii, quality, simhash, token_store, toxicity
 from coursetrail.session import work_dir
 
 
@@ -23,16 +23,19 @@ BATCH_ROWS = 1000
 _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """Have texts sent to Python workers in batches of ``BATCH_ROWS``, unless the session has a setting of its own."""
-    if spark.conf.get(_BATCH_SETTING) == "10000":
-        spark.conf.set(_BATCH_SETTING, BATCH_ROWS)
+def text_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark``, but at most ``BATCH_ROWS`` rows in a batch for Python workers."""
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if name.startswith("spark.sql.") and own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set(_BATCH_SETTING, min(int(spark.conf.get(_BATCH_SETTING)), BATCH_ROWS))
+    return own
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A table of the corpus folder, in small batches for Python workers."""
-    limit_batches(spark)
-    return spark.read.parquet(f"{root}/{name}.parquet")
+    return text_session(spark).read.parquet(f"{root}/{name}.parquet")
 
 
 def tokenizer_file(name: str) -> str:
@@ -111,3 +114,8 @@ def document_word_tokens(spark: SparkSession, root: str) -> DataFrame:
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """What a mix of all sources takes: doc_id, size, source_size, target, taken."""
     return mixing.mix_sources(table(spark, root, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Components of documents with similar fingerprints: doc_id, fingerprint, component_id."""
+    return simhash.near_duplicates(table(spark, root, "documents"))

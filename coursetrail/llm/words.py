@@ -10,6 +10,8 @@ process and on every machine.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 #: Words as a regular expression, for Spark SQL and Python alike.
@@ -40,11 +42,23 @@ _PLACE = mix(np.arange(1001, 1065, dtype=U64)) | U64(1)
 _power = {"up": _powers(_BASE, 1 << 14), "down": _powers(pow(_BASE, -1, 1 << 64), 1 << 14)}
 
 
+#: Bytes that are hashed at a time, so that a long text needs little memory.
+_PART = 1 << 16
+_blank = re.compile(rb"[\x20\x09-\x0D]")
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """64-bit hashes of the words of ``text``, in order; none for null."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)
-    if not len(data):
-        return np.empty(0, U64)
+    data, parts, start = (text or "").encode("utf-8", "surrogatepass"), [np.empty(0, U64)], 0
+    while start < len(data):
+        blank = _blank.search(data, start + _PART)
+        end = blank.start() if blank else len(data)
+        parts.append(_hash_part(np.frombuffer(data, np.uint8, end - start, start)))
+        start = end
+    return parts[1] if len(parts) == 2 else np.concatenate(parts)
+
+
+def _hash_part(data: np.ndarray) -> np.ndarray:
     if len(data) > len(_power["up"]):
         size = 2 * len(data)
         _power.update(up=_powers(_BASE, size), down=_powers(pow(_BASE, -1, 1 << 64), size))
