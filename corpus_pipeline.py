@@ -29,7 +29,6 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     copies, so an id may stay more than once.  Rows without an id come after
     those with ids.  Texts without words are copies of nothing and all stay.
     """
-    jobs.limit_batches(spark)
     has_words = F.coalesce(F.col("text").rlike(WORD_PATTERN), F.lit(False))
     keyed = docs.where(has_words).select(*COLUMNS, F.xxhash64(*COLUMNS).alias("_key"))
     groups = ngram_join.near_copies(keyed, key="_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
@@ -41,7 +40,6 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents with pseudonyms for personal data and secrets."""
-    jobs.limit_batches(spark)
     hidden = pii.pseudonymize(F.col("text"), jobs.pseudonym_key(spark))
     return docs.withColumn("text", hidden["text"]).withColumn("n_chars", F.length("text").cast("bigint")).select(COLUMNS)
 
@@ -53,7 +51,6 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
-    jobs.limit_batches(spark)
     path = jobs.tokenizer_file("word_bpe_49k.json")
     coded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), path).alias("ids"))
     return coded.select("doc_id", "lang", "source", bpe.count(F.col("ids")).alias("n_tokens"), bpe.id_array(F.col("ids")).alias("ids"), bpe.decode(F.col("ids"), path).alias("decoded"))
