@@ -14,7 +14,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coursetrail.llm import bpe, mixing, neighbours, ngram_join, pii, quality, simhash, token_store, toxicity
+from coursetrail.llm import bpe, collocations, mixing, neighbours, ngram_join, pii, quality, simhash, token_store, toxicity
 from coursetrail.session import work_dir
 
 
@@ -119,3 +119,8 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Components of documents with similar fingerprints: doc_id, fingerprint, component_id."""
     return simhash.near_duplicates(table(spark, root, "documents"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2000 phrases of every language that hold together best: lang, rank, phrase, a, l, r, n, score."""
+    return collocations.collocations(table(spark, root, "documents"))
