@@ -75,15 +75,16 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         steps.append(reach)
     answered = steps[0].where("above is not null").select("conv_id", F.col("above").alias("message")).distinct()
     ranks = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("length")), F.desc("length"), "message")
-    paths = (
+    ends = (
         reach.where("above is null").join(answered, ["conv_id", "message"], "left_anti")
         .withColumn("_rank", F.row_number().over(ranks)).where(F.col("_rank") <= branches)
         .select("conv_id", F.col("message").alias("leaf"), "message", (F.col("length") - 1).alias("place"))
     )
+    paths = materialize(ends, "chat-paths")
     for k in reversed(range(len(steps))):
         jump = steps[k].where("above is not null").select("conv_id", "message", "above")
         above = paths.join(jump, ["conv_id", "message"]).select("conv_id", "leaf", F.col("above").alias("message"), (F.col("place") - (1 << k)).alias("place"))
-        paths = paths.unionByName(above)
+        paths = paths.unionByName(materialize(above, "chat-paths"))
     return paths
 
 

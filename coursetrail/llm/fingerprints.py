@@ -68,22 +68,26 @@ def fingerprint_text(text: str | None) -> str:
 
 def fingerprint(text: Column) -> Column:
     """The fingerprint of a whole text; equal texts have equal fingerprints, and null counts as empty."""
+    return fingerprint_each(F.array(text))[0]
 
-    @F.arrow_udf("string")
+
+def fingerprint_each(texts: Column) -> Column:
+    """The fingerprints of an array of texts.  A text that the row before has, too, is read once."""
+
+    @F.arrow_udf("array<string>")
     def sample(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([fingerprint_text(t.as_py()) for t in texts], pa.string())
+        known: dict[str | None, str] = {}
+        for rows in batches:
+            out = []
+            for row in rows:
+                known = {text: known.get(text) or fingerprint_text(text) for text in row.as_py()}
+                out.append([known[text] for text in row.as_py()])
+            yield pa.array(out, pa.list_(pa.string()))
 
-    return sample(text)
+    return sample(texts)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated generalised Jaccard similarity of two fingerprinted texts, 0 to 1; null if either is null."""
-
-    @F.arrow_udf("double")
-    def compare(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for left, right in batches:
-            pairs = zip(left.to_pylist(), right.to_pylist(), strict=True)
-            yield pa.array([None if x is None or y is None else float((np.frombuffer(x.encode(), "S4") == np.frombuffer(y.encode(), "S4")).mean()) for x, y in pairs], pa.float64())
-
-    return compare(a, b)
+    same = F.filter(F.sequence(F.lit(0), F.lit(SAMPLES - 1)), lambda i: F.substr(a, 4 * i + 1, F.lit(4)) == F.substr(b, 4 * i + 1, F.lit(4)))
+    return F.when(a.isNotNull() & b.isNotNull(), F.size(same) / SAMPLES)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursetrail.llm import bpe, collocations, mixing, neighbours, ngram_join, pii, quality, simhash, token_store, toxicity
-from coursetrail.session import work_dir
+from coursetrail.session import materialize, work_dir
 
 
 #: Rows that go to a Python worker at a time; Spark's default suits narrower rows than texts.
@@ -48,15 +48,21 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
 
 
-def labelled(spark: SparkSession, root: str, docs: DataFrame, label: str) -> DataFrame:
-    """Text and label of the documents that a model may learn from."""
-    labels = table(spark, root, "labels").where(F.col(label).isNotNull()).select("doc_id", label)
-    return docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id")
+def labelled(spark: SparkSession, root: str, docs: DataFrame, label: str, count: int) -> DataFrame:
+    """Text and label of up to ``count`` documents that a model may learn from, the first by a hash of their ids.
+
+    They are chosen by ids and labels alone, so only the chosen texts are read.
+    The larger label counts if an id has several.
+    """
+    labels = table(spark, root, "labels").where(F.col(label).isNotNull()).groupBy("doc_id").agg(F.max(label).alias(label))
+    ids = docs.where(~held_out()).select("doc_id").distinct().join(labels, "doc_id")
+    chosen = materialize(ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(count), "labelled-ids")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def quality_model(spark: SparkSession, root: str, docs: DataFrame) -> quality.AttentionModel:
-    """The quality classifier fitted on the labelled documents that aren't held out."""
-    return quality.train(labelled(spark, root, docs, "quality"))
+    """The quality classifier fitted on labelled documents that aren't held out."""
+    return quality.train(labelled(spark, root, docs, "quality", quality.TRAIN_DOCS))
 
 
 def pseudonym_key(spark: SparkSession) -> str:
@@ -91,7 +97,7 @@ def document_near_copies(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document: doc_id, severity (0 to 3), probability, toxic."""
     docs = table(spark, root, "documents")
-    model = toxicity.train(labelled(spark, root, docs, "toxic"))
+    model = toxicity.train(labelled(spark, root, docs, "toxic", toxicity.TRAIN_DOCS))
     return docs.select("doc_id", toxicity.grade(F.col("text"), model).alias("_grade")).select("doc_id", "_grade.*")
 
 

@@ -7,8 +7,8 @@ small network encodes the passages, learns gated attention weights from the
 document labels, and scores the weighted mean of the encodings, so that a few
 bad passages can decide and the weights show which.
 
-Scoring runs per Arrow batch in Spark's tasks.  Training uses a bounded sample
-of labelled documents: its passages, not its texts, go to the driver.
+Scoring runs per Arrow batch in Spark's tasks.  Training takes all passages of a
+bounded sample of labelled documents to the driver, not their texts.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 #: Characters in a passage.
 PASSAGE = 400
-#: Labelled documents that a model is fitted on, and the passages drawn from each for that.
-TRAIN_DOCS, TRAIN_PASSAGES = 6000, 24
+#: Labelled documents to fit a model on: enough to learn from, and few enough for one machine.
+TRAIN_DOCS = 5000
 EPOCHS, BATCH, RATE, DECAY = 40, 64, 0.004, 1e-4
 UNITS = 24
 
@@ -131,28 +131,20 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, seed: int = 1) -> AttentionM
     return model
 
 
-def train(docs: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality",
-          train_docs: int = TRAIN_DOCS) -> AttentionModel:
-    """Fit a model on up to ``train_docs`` labelled rows, the first by a hash of their key and text.
+def train(docs: DataFrame, *, key: str = "doc_id", text: str = "text", label: str = "quality") -> AttentionModel:
+    """Fit a model on all labelled rows of ``docs``, which should be a sample of about ``TRAIN_DOCS``.
 
-    Rows with a null label are left out.  Long texts give ``TRAIN_PASSAGES``
-    passages evenly spread over the text.  Without any labelled row the model
+    Rows with a null label are left out.  Without any labelled row the model
     scores every text 0.5.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bags = []
-            for x in batch.column(0):
-                rows = passages(x.as_py())
-                bags.append(rows[np.unique(np.linspace(0, len(rows) - 1, TRAIN_PASSAGES).astype(int))].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(bags, pa.binary()), batch.column(1)], names=["passages", "label"])
-
-    sample = (
-        docs.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"), F.xxhash64(key, text).alias("_order"))
-        .orderBy("_order", "label").limit(train_docs).select("text", "label")
-    )
-    rows = sample.mapInArrow(describe, "passages binary, label double").collect()
+            bags = [passages(x.as_py()).tobytes() for x in batch.column(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(bags, pa.binary()), batch.column(1), batch.column(2)], names=["passages", "label", "place"])
+
+    sample = docs.where(F.col(label).isNotNull()).select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"), F.xxhash64(key, text).alias("place"))
+    rows = sorted(sample.mapInArrow(describe, "passages binary, label double, place bigint").collect(), key=lambda r: (r["place"], r["label"]))
     if not rows:
         return AttentionModel(np.zeros(FEATURES), np.ones(FEATURES), {"encode": np.zeros((FEATURES, 1)), "encode0": np.zeros(1), "show": np.zeros((1, 1)), "gate": np.zeros((1, 1)), "attend": np.zeros(1), "score": np.zeros(1), "score0": np.zeros(())})
     return fit([np.frombuffer(r["passages"], np.float32).reshape(-1, FEATURES) for r in rows], np.array([r["label"] for r in rows]))

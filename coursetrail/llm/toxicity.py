@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from coursetrail.session import materialize
 
-#: Labelled documents that a model is fitted on, and features that it may weigh.
-TRAIN_DOCS, MAX_FEATURES = 10_000, 4000
+#: Labelled documents to fit a model on: enough to learn from, and few enough for one machine.
+TRAIN_DOCS = 10_000
 #: Standard deviations by which a feature must be more frequent in toxic texts than by chance.
 MIN_EXCESS = 3
 #: Distinct marked words from which a toxic text is moderate, and severe.
@@ -94,10 +94,11 @@ def fit(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, grades: np.nd
     return state[:n_features], state[n_features] + np.cumsum([0, *gaps])
 
 
-def train(docs: DataFrame, *, text: str = "text", label: str = "toxic", train_docs: int = TRAIN_DOCS) -> OrdinalModel:
-    """Fit a model on up to ``train_docs`` different labelled texts, the first by a hash of the text.
+def train(docs: DataFrame, *, text: str = "text", label: str = "toxic") -> OrdinalModel:
+    """Fit a model on all labelled texts of ``docs``, which should be a sample of about ``TRAIN_DOCS``.
 
-    Rows with a null label are left out.  Without toxic texts nothing is toxic.
+    Rows with a null label or text are left out, and equal texts count once,
+    with the largest of their labels.  Without toxic texts nothing is toxic.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,7 +109,7 @@ def train(docs: DataFrame, *, text: str = "text", label: str = "toxic", train_do
     sample = materialize(
         docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
         .select(F.xxhash64(text).alias("row"), F.col(text).alias("text"), F.col(label).cast("int").alias("toxic"))
-        .orderBy("row", "toxic").limit(train_docs).dropDuplicates(["row"]), "toxic-sample")
+        .groupBy("row", "text").agg(F.max("toxic").alias("toxic")), "toxic-sample")
     bags = materialize(sample.mapInArrow(describe, "row bigint, features array<string>, toxic int"), "toxic-features")
     totals = bags.agg(F.sum("toxic"), F.count("*")).first()
     toxic, n = totals[0] or 0, totals[1]
@@ -118,9 +119,9 @@ def train(docs: DataFrame, *, text: str = "text", label: str = "toxic", train_do
     excess = (F.col("toxic") - expected) / F.sqrt(expected + 1)
     chosen = (
         bags.select(F.explode("features").alias("feature"), "toxic").groupBy("feature").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
-        .withColumn("excess", excess).where(F.col("excess") > MIN_EXCESS).orderBy(F.desc("excess"), "feature").limit(MAX_FEATURES).collect()
+        .withColumn("excess", excess).where(F.col("excess") > MIN_EXCESS).collect()
     )
-    index = {r["feature"]: i for i, r in enumerate(chosen)}
+    index = {feature: i for i, feature in enumerate(sorted(r["feature"] for r in chosen))}
     # Features of toxic texts alone, up to one exception in twenty, tell the grades apart.
     marks = {r["feature"] for r in chosen if r["toxic"] >= 0.95 * r["n"]}
 
@@ -131,7 +132,7 @@ def train(docs: DataFrame, *, text: str = "text", label: str = "toxic", train_do
             marked = [sum(any(f in marks for f in features(w)) for w in ws) for ws in words]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.list_(pa.int32())), pa.array(marked, pa.int32()), batch.column(2)], names=["hits", "marked", "toxic"])
 
-    data = sample.mapInArrow(hits, "hits array<int>, marked int, toxic int").collect()
+    data = sample.orderBy("row", "text").mapInArrow(hits, "hits array<int>, marked int, toxic int").collect()
     grades = np.array([r["toxic"] and 1 + sum(r["marked"] >= g for g in GRADE_WORDS) for r in data])
     cells = np.array([(i, f) for i, r in enumerate(data) for f in r["hits"]], np.int64).reshape(-1, 2)
     weights, thresholds = fit(cells[:, 0], cells[:, 1], np.ones(len(cells)), grades, len(index))

@@ -236,6 +236,28 @@ def test_chat_picks_the_best_branch_and_round_trips(spark):
     assert [tuple(t) for t in got[1]["turns"]] == [("user", "hi"), ("assistant", hostile), ("", "")]
 
 
+def test_long_threads_equal_a_plain_join_of_their_turns(spark):
+    # Made-up turns; one conversation has 2,000 of them, and some rows repeat.
+    rows = [(c, t, "assistant" if t % 2 else "user", f"say {sentence(t, 3)} </turn>" if t % 5 else None) for c, n in ((1, 2000), (2, 1), (3, 33)) for t in range(n)]
+    table = spark.createDataFrame([*rows, rows[-1], rows[-1]], "conv_id long, turn int, role string, text string").repartition(4)
+    done = chat.format_conversations(chat.from_turns(table)).withColumns({"turns": chat.read_turns(F.col("formatted")), "loss": chat.trained_text(F.col("formatted"), F.col("loss_mask"))})
+    found = {r["conv_id"]: r for r in done.collect()}
+    rows += [rows[-1]] * 2
+    for c in (1, 2, 3):
+        plain = [(role, text or "") for conv, _, role, text in rows if conv == c]
+        assert [tuple(t) for t in found[c]["turns"]] == plain and found[c]["n_turns"] == len(plain)
+        assert found[c]["loss"] == "".join(text for role, text in plain if role == "assistant")
+    assert chat.format_conversations(chat.from_turns(table.limit(0))).count() == 0
+
+
+def test_likeness_compares_codes(spark, odd):
+    marked = odd.select("doc_id", "text", fingerprints.fingerprint(F.col("text")).alias("a"), fingerprints.fingerprint_each(F.array("text", F.lit(sentence(1, 60)), "text")).alias("each"))
+    for r in marked.select("*", fingerprints.likeness(F.col("a"), F.col("each")[1]).alias("near")).collect():
+        assert r["a"] == r["each"][0] == r["each"][2] == fingerprints.fingerprint_text(r["text"])
+        other = r["each"][1]
+        assert r["near"] == np.mean([r["a"][i:i + 4] == other[i:i + 4] for i in range(0, len(other), 4)])
+
+
 def _labelled(n: int):
     """Made-up texts: every third shouts, every fourth insults with a made-up insult."""
     for i in range(n):
