@@ -30,11 +30,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     those with ids.  Texts without words are copies of nothing and all stay.
     """
     has_words = F.coalesce(F.col("text").rlike(WORD_PATTERN), F.lit(False))
-    keyed = docs.where(has_words).select(*COLUMNS, F.xxhash64(*COLUMNS).alias("_key"))
+    keyed = docs.where(has_words).select(*COLUMNS, F.xxhash64(*COLUMNS).alias("_key"), F.xxhash64(F.lit(1), *COLUMNS).alias("_more"))
     groups = ngram_join.near_copies(keyed, key="_key").select(F.col("doc_id").alias("_key"), "component_id").distinct()
     in_order = F.struct(F.col("doc_id").isNull(), "doc_id", "_key")
     kept = keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id").agg(F.min(in_order)["_key"].alias("_key"))
-    one_each = keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"])  # equal rows share a key
+    one_each = keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key", "_more"])  # equal rows share both hashes
     return one_each.select(COLUMNS).unionByName(docs.where(~has_words).select(COLUMNS))
 
 
