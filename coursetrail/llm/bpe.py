@@ -217,19 +217,6 @@ def count(ids: Column) -> Column:
     return (F.octet_length(ids) / 4).cast("bigint")
 
 
-def id_array(ids: Column) -> Column:
-    """Encoded ids as an array of integers; empty for null."""
-
-    @F.arrow_udf("array<int>")
-    def to_arrays(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for coded in batches:
-            held = [x.as_py() or b"" for x in coded]
-            ends = np.cumsum([0, *[len(x) // 4 for x in held]]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(held), "<i4")))
-
-    return to_arrays(ids)
-
-
 def decode(ids: Column, tokenizer_path: str) -> Column:
     """Text of encoded ids, special tokens included; empty for null."""
 
@@ -240,3 +227,18 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
             yield pa.array([decode_ids(np.frombuffer(x.as_py() or b"", "<u4").tolist(), names) for x in coded], pa.string())
 
     return decode_texts(ids)
+
+
+def encode_and_decode(text: Column, tokenizer_path: str) -> Column:
+    """A struct of a text's ids as an array of integers, and the text that they decode to, in one step."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def code_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bpe, names = load(tokenizer_path), token_names(tokenizer_path)
+        for texts in batches:
+            coded = [np.frombuffer(bpe.encode(t.as_py() or ""), "<i4") for t in texts]
+            ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *coded])))
+            yield pa.StructArray.from_arrays([ids, pa.array([decode_ids(x.tolist(), names) for x in coded], pa.string())], ["ids", "decoded"])
+
+    return code_texts(text)

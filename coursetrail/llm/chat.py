@@ -65,24 +65,25 @@ def choose_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     reach = materialize(
         nodes.join(known, ["conv_id", "parent"], "left")
         .select("conv_id", "message", F.when(F.col("known"), F.col("parent")).alias("above"), F.col("score").alias("total"), F.lit(1).cast("bigint").alias("length")), "chat-reach")
-    steps, count = [reach], nodes.count()
-    while reach.where("above is not null").limit(1).count() and 1 << len(steps) - 1 <= count:
-        further = reach.select("conv_id", F.col("message").alias("above"), F.col("above").alias("next"), F.col("total").alias("more"), F.col("length").alias("longer"))
+    # Messages that have reached their root take no further part, so short threads cost nothing in the passes for long ones.
+    rooted, steps, count = reach.where("above is null"), [reach.where("above is not null")], nodes.count()
+    while steps[-1].limit(1).count() and 1 << len(steps) - 1 <= count:
+        further = rooted.unionByName(steps[-1]).select("conv_id", F.col("message").alias("above"), F.col("above").alias("next"), F.col("total").alias("more"), F.col("length").alias("longer"))
         reach = materialize(
-            reach.join(further, ["conv_id", "above"], "left")
-            .select("conv_id", "message", F.col("next").alias("above"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-                    (F.col("length") + F.coalesce("longer", F.lit(0))).alias("length")), "chat-reach")
-        steps.append(reach)
-    answered = steps[0].where("above is not null").select("conv_id", F.col("above").alias("message")).distinct()
+            steps[-1].join(further, ["conv_id", "above"])
+            .select("conv_id", "message", F.col("next").alias("above"), (F.col("total") + F.col("more")).alias("total"), (F.col("length") + F.col("longer")).alias("length")), "chat-reach")
+        rooted = rooted.unionByName(reach.where("above is null"))
+        steps.append(reach.where("above is not null"))
+    answered = steps[0].select("conv_id", F.col("above").alias("message")).distinct()
     ranks = Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("length")), F.desc("length"), "message")
     ends = (
-        reach.where("above is null").join(answered, ["conv_id", "message"], "left_anti")
+        rooted.join(answered, ["conv_id", "message"], "left_anti")
         .withColumn("_rank", F.row_number().over(ranks)).where(F.col("_rank") <= branches)
         .select("conv_id", F.col("message").alias("leaf"), "message", (F.col("length") - 1).alias("place"))
     )
     paths = materialize(ends, "chat-paths")
     for k in reversed(range(len(steps))):
-        jump = steps[k].where("above is not null").select("conv_id", "message", "above")
+        jump = steps[k].select("conv_id", "message", "above")
         above = paths.join(jump, ["conv_id", "message"]).select("conv_id", "leaf", F.col("above").alias("message"), (F.col("place") - (1 << k)).alias("place"))
         paths = paths.unionByName(materialize(above, "chat-paths"))
     return paths

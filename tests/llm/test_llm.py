@@ -40,8 +40,10 @@ def test_bpe_equals_the_library():
 
 def test_bpe_columns_take_odd_rows(odd):
     coded = odd.select("doc_id", "text", bpe.encode(F.col("text"), WORD_BPE).alias("ids"))
-    rows = coded.select("text", bpe.count(F.col("ids")).alias("n"), bpe.id_array(F.col("ids")).alias("array"), bpe.decode(F.col("ids"), WORD_BPE).alias("back")).collect()
+    both = bpe.encode_and_decode(F.col("text"), WORD_BPE)
+    rows = coded.select("text", "ids", bpe.count(F.col("ids")).alias("n"), both["ids"].alias("array"), both["decoded"].alias("also"), bpe.decode(F.col("ids"), WORD_BPE).alias("back")).collect()
     assert len(rows) == len(ODD)
+    assert all(np.frombuffer(r["ids"], "<i4").tolist() == r["array"] and r["also"] == r["back"] for r in rows)
     assert all(r["n"] == len(r["array"]) and (r["n"] > 0) == bool((r["text"] or "").strip()) == bool(r["back"]) for r in rows)
 
 
@@ -301,6 +303,6 @@ def test_pipeline_stages_take_odd_rows(spark, odd, scratch_dir):
     docs = odd
     for _, stage in corpus_pipeline.STAGES[1:]:
         docs = stage(spark, docs, root)
-    ids = [r["doc_id"] for r in docs.select("doc_id").collect()]
-    assert not {2, 3, 8} & set(ids) and {1} <= set(ids) | {1}
+    ids = {r["doc_id"] for r in docs.select("doc_id").collect()}
+    assert ids and ids <= {None, 1, 4, 5, 6, 7, 9, 10}  # 2, 3 and 8 are near copies
     assert corpus_pipeline.run(spark, root).columns == docs.columns
