@@ -52,8 +52,8 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document, and the text they decode to."""
     path = jobs.tokenizer_file("word_bpe_49k.json")
-    coded = docs.select("doc_id", "lang", "source", bpe.encode(F.col("text"), path).alias("ids"))
-    return coded.select("doc_id", "lang", "source", bpe.count(F.col("ids")).alias("n_tokens"), bpe.id_array(F.col("ids")).alias("ids"), bpe.decode(F.col("ids"), path).alias("decoded"))
+    coded = docs.select("doc_id", "lang", "source", bpe.encode_and_decode(F.col("text"), path).alias("_coded"))
+    return coded.select("doc_id", "lang", "source", F.size("_coded.ids").cast("bigint").alias("n_tokens"), "_coded.ids", "_coded.decoded")
 
 
 STAGES = [
