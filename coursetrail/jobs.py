@@ -23,12 +23,17 @@ from coursetrail.operators import loading as L
 from coursetrail.operators import quality as Q
 from coursetrail.operators import serving as S
 from coursetrail.operators.accounts import merge_student_accounts
+from coursetrail.operators.full_load import load_warehouse
+from coursetrail.operators.lookup import enrolment_requests, look_up, write_lookup_snapshot
 from coursetrail.operators.topics import topic_tree_closure as _closure
 from coursetrail.plans import activity as P
+from coursetrail.plans import audience as A
 from coursetrail.plans import catalogue as C
+from coursetrail.plans import difficulty as D
 from coursetrail.plans import engagement as E
 from coursetrail.plans import reports as R
 from coursetrail.plans import risk as RK
+from coursetrail.plans import sampling as SM
 from coursetrail.schema import PROGRESS, REGISTRATIONS, STUDENTS
 from coursetrail.session import materialize, work_dir
 from coursetrail.sources import sql as SQ
@@ -287,6 +292,13 @@ def progress_month_partitioned_write(spark, root):
     return AT.read_month_partitioned(spark, out)
 
 
+def warehouse_full_load(spark, root):
+    """Load all tables into a new warehouse and return the rejected rows."""
+    base = work_dir(spark, "warehouse_full_load")
+    _, rejected = load_warehouse(_wh(spark, root), os.path.join(base, "warehouse"), os.path.join(base, "quarantine"))
+    return rejected.select("table_name", "row_id", "status")
+
+
 # ------------------------------------------------------------------- serving
 
 def progress_state_view(spark, root):
@@ -345,6 +357,14 @@ def keyspace_last_year_signups(spark, root):
     return S.last_year_signups_from_snapshot(S.read_snapshot(spark, out, "student_reg_date"))
 
 
+def keyspace_lookup(spark, root):
+    """Store the snapshot and answer from it what every enrolment asks for."""
+    wh = _wh(spark, root)
+    out = os.path.join(work_dir(spark, "keyspace_lookup"), "snapshot")
+    write_lookup_snapshot(S.snapshot_rows(wh), out)
+    return look_up(spark, out, enrolment_requests(wh))
+
+
 def progress_state_merge(spark, root):
     """Build the state from attempts up to the median id, then merge the rest."""
     wh = _wh(spark, root)
@@ -357,6 +377,24 @@ def progress_state_merge(spark, root):
     return S.read_progress_state(spark, state_path)
 
 
+# ------------------------------------------------------ difficulty, audience
+
+def element_difficulty_estimate(spark, root):
+    return D.element_difficulty_estimate(_wh(spark, root))
+
+
+def attempt_review_sample(spark, root):
+    return SM.attempt_review_sample(_wh(spark, root))
+
+
+def topic_audience_by_period(spark, root):
+    """Store the summary by topic and month and count the students of all periods from it."""
+    wh = _wh(spark, root)
+    out = os.path.join(work_dir(spark, "topic_audience_by_period"), "summary")
+    A.write_summary(A.topic_month_students(wh), out)
+    return A.topic_audience_by_period(spark.read.parquet(out), wh.topics)
+
+
 # --------------------------------------------------------------- sql, export
 
 def sql_report_runner(spark, root):
