@@ -34,9 +34,10 @@ from coursetrail.plans import engagement as E
 from coursetrail.plans import reports as R
 from coursetrail.plans import risk as RK
 from coursetrail.plans import sampling as SM
-from coursetrail.schema import PROGRESS, REGISTRATIONS, STUDENTS
+from coursetrail.schema import PROGRESS, REGISTRATIONS, STUDENTS, dependents
 from coursetrail.session import materialize, work_dir
 from coursetrail.sources import sql as SQ
+from coursetrail.sources.tables import new_database, replace_table
 from coursetrail.sources.warehouse import (
     Warehouse,
     read_table,
@@ -240,7 +241,10 @@ def topic_get_or_create(spark, root):
 
 def warehouse_cascade_reset(spark, root):
     """Reset the course table: empty it and, first, every table depending on it, in a new copy of the warehouse."""
-    return L.cascade_reset_report(_wh(spark, root), "dim_courses", work_dir(spark, "warehouse_cascade_reset"))
+    wh, database = _wh(spark, root), new_database(spark, "warehouse_cascade_reset")
+    for name in dependents("dim_courses"):
+        replace_table(wh.table(name), f"{database}.{name}")
+    return L.cascade_reset(spark, database, "dim_courses")
 
 
 def progress_batch_load(spark, root):
@@ -287,9 +291,9 @@ def progress_exact_dedup(spark, root):
 
 
 def progress_month_partitioned_write(spark, root):
-    out = os.path.join(work_dir(spark, "progress_month_partitioned_write"), PROGRESS.name)
-    AT.write_month_partitioned(_wh(spark, root).progress, out)
-    return AT.read_month_partitioned(spark, out)
+    table = f"{new_database(spark, 'progress_month_partitioned_write')}.{PROGRESS.name}"
+    AT.replace_month_table(_wh(spark, root).progress, table)
+    return AT.select_months(spark.table(table))
 
 
 def warehouse_full_load(spark, root):
@@ -432,11 +436,9 @@ def streaming_progress_state(spark, root):
 
 def streaming_completed_sets(spark, root):
     base = work_dir(spark, "streaming_completed_sets")
-    out = os.path.join(base, "completed_pairs")
-    ST.maintain_pairs(_stream(spark, root), "student_id", "element_id", out, os.path.join(base, "checkpoint"),
-                      completed_only=True)
-    pairs = spark.read.schema("student_id bigint, element_id bigint").parquet(out)
-    return ST.sets_from_pairs(pairs, "student_id", "element_id", "element_ids")
+    out = os.path.join(base, "completed_sets")
+    ST.maintain_completed_sets(_stream(spark, root), out, os.path.join(base, "checkpoint"))
+    return ST.read_completed_sets(spark, out)
 
 
 def streaming_element_index(spark, root):

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coursetrail.schema import PROGRESS
+from coursetrail.sources.tables import replace_table
 
 
 def distinct_attempts(progress: DataFrame) -> DataFrame:
@@ -49,34 +50,42 @@ def write_deduplicated(progress: DataFrame, path: str) -> None:
     distinct_attempts(progress).select(*PROGRESS.column_names).write.mode("errorifexists").parquet(path)
 
 
-def write_month_partitioned(progress: DataFrame, path: str) -> None:
-    """Write de-duplicated attempts partitioned by month of attempt start.
-
-    ``path`` must be a new folder: a rewrite is a whole new table that readers
-    switch to, so no month of the earlier one lives on and a failed write
-    harms nothing.  Rows are range
-    partitioned on (month, course, lesson, progress id): a busy month is
-    split over as many tasks and files as its size needs rather than landing
-    in one task, and within each file rows are clustered by course and
+def by_month(progress: DataFrame) -> DataFrame:
+    """De-duplicated attempts with ``start_month``, laid out for storage by month.
+
+    Rows are range partitioned on (month, course, lesson, progress id): a busy
+    month is split over as many tasks and files as its size needs rather than
+    landing in one task, and within each file rows are clustered by course and
     lesson, which keeps per-course and per-lesson reads to few row groups.
     """
     out = distinct_attempts(progress).select(*PROGRESS.column_names, start_month())
-    (
-        out.repartitionByRange("start_month", "course_id", "lesson_id", "progress_id")
-        .sortWithinPartitions("start_month", "course_id", "lesson_id")
-        .write.mode("errorifexists")
-        .partitionBy("start_month")
-        .parquet(path)
-    )
+    return out.repartitionByRange("start_month", "course_id", "lesson_id", "progress_id").sortWithinPartitions("start_month", "course_id", "lesson_id")
+
+
+def write_month_partitioned(progress: DataFrame, path: str) -> None:
+    """Write de-duplicated attempts to ``path``, a new folder, partitioned by month of attempt start."""
+    by_month(progress).write.mode("errorifexists").partitionBy("start_month").parquet(path)
+
+
+def replace_month_table(progress: DataFrame, table: str) -> None:
+    """Replace the contents of a catalogue table, partitioned by month of attempt start.
+
+    Months that ``progress`` lacks are gone afterwards.
+    """
+    replace_table(by_month(progress), table, partition_by="start_month")
 
 
 def read_month_partitioned(spark, path: str, months: list[str] | None = None) -> DataFrame:
-    """Read the month-partitioned attempt table, optionally only some months.
+    """Read a month-partitioned folder, optionally only some months (see ``select_months``)."""
+    return select_months(spark.read.parquet(path), months)
+
+
+def select_months(df: DataFrame, months: list[str] | None = None) -> DataFrame:
+    """Attempts of some months, or all, of a table partitioned by month.
 
     The month filter is on the partition column, so only those folders are
     listed and scanned.
     """
-    df = spark.read.parquet(path)
     if months is not None:
         df = df.where(F.col("start_month").isin([F.lit(m).cast("date") for m in months]))
     return df.select(*PROGRESS.column_names, "start_month")

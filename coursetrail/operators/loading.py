@@ -177,26 +177,20 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 # ---------------------------------------------------------- cascading reset
 
-def cascade_reset(wh: Warehouse, table: str, root: str) -> tuple[Warehouse, list[str]]:
-    """Empty ``table`` and, first, every table that references it.
+def cascade_reset(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """Empty a table of a catalogue database and, first, every table that references it.
 
-    The emptied tables are written under ``root``, a new folder, dependents
-    first.  Returns the warehouse that reads them from there and all others
-    from where they were, and the order of emptying.  The old files stay, so a
-    reset that stops halfway loses nothing.
+    Returns one row per emptied table, in the order of emptying, with its rows
+    before and after.  A reset that stops halfway leaves no row whose parents
+    are gone, and can be repeated.
     """
-    order = dependents(table)
-    for name in order:
-        create_empty_warehouse(wh.spark, root, (spec(name),))
-        wh = wh.with_table(name, read_table(wh.spark, root, name))
-    return wh, order
-
-
-def cascade_reset_report(wh: Warehouse, table: str, root: str) -> DataFrame:
-    """Reset ``table`` (see ``cascade_reset``): one row per emptied table with its rows before and after."""
-    after, order = cascade_reset(wh, table, root)
-    rows = [(name, wh.table(name).count(), after.table(name).count()) for name in order]
-    return wh.spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
+    rows = []
+    for name in dependents(table):
+        stored = f"`{database}`.{name}"
+        before = spark.table(stored).count()
+        spark.sql(f"TRUNCATE TABLE {stored}")
+        rows.append((name, before, spark.table(stored).count()))
+    return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")
 
 
 # --------------------------------------------------------- validated batches

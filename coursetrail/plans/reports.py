@@ -289,22 +289,6 @@ def progress_slice(
 # Reference SQL (DuckDB dialect) for the reports with default parameters,
 # over views named after the warehouse tables.
 
-LAST_YEAR_TOP_TOPICS_SQL = """
-WITH counts AS (
-    SELECT l.topic_id, COUNT(DISTINCT f.student_id) AS n
-    FROM fact_student_progress f
-    JOIN dim_lessons l ON f.lesson_id = l.lesson_id
-    WHERE EXISTS (
-        SELECT 1 FROM dim_course_registrations r
-        WHERE r.student_id = f.student_id AND r.course_id = f.course_id
-          AND year(r.registration_date) = year(current_date) - 1)
-    GROUP BY l.topic_id
-)
-SELECT t.topic_id, t.topic_name
-FROM counts c JOIN dim_topics t ON c.topic_id = t.topic_id
-WHERE c.n = (SELECT max(n) FROM counts)
-"""
-
 HARD_TOPIC_ELEMENTS_BY_COURSE_SQL = """
 WITH hard AS (
     SELECT e.element_id, e.difficulty_level
@@ -336,55 +320,3 @@ WHERE year(registration_date) = year(current_date) - 1
 PROGRESS_SLICE_SQL = """
 SELECT * FROM fact_student_progress
 """
-
-# The topic closure (with each topic paired with itself) as a DuckDB prefix.
-_TOPIC_CLOSURE_CTES = """
-WITH RECURSIVE edges AS (
-    SELECT DISTINCT topic_id, parent_topic_id FROM dim_topics
-    WHERE parent_topic_id IN (SELECT topic_id FROM dim_topics)),
-closure (topic_id, ancestor_id, distance) AS (
-    SELECT topic_id, parent_topic_id, 1 FROM edges
-    UNION ALL
-    SELECT c.topic_id, e.parent_topic_id, c.distance + 1
-    FROM closure c JOIN edges e ON c.ancestor_id = e.topic_id
-    WHERE c.distance < (SELECT count(DISTINCT topic_id) FROM dim_topics)),
-with_self AS (
-    SELECT DISTINCT topic_id, topic_id AS ancestor_id FROM dim_topics
-    UNION SELECT topic_id, ancestor_id FROM closure)
-"""
-
-ROLLUP_COHORT_REPORT_SQL = _TOPIC_CLOSURE_CTES + """,
-matching AS (
-    SELECT DISTINCT w.topic_id FROM with_self w JOIN dim_topics t ON w.ancestor_id = t.topic_id
-    WHERE lower(t.topic_name) LIKE '%hadoop%')
-SELECT CAST(year(r.registration_date) AS INTEGER) AS reg_year,
-       CAST(month(r.registration_date) AS INTEGER) AS reg_month,
-       f.lesson_id,
-       MAX(f.duration_seconds) AS max_duration
-FROM fact_student_progress f
-JOIN dim_learning_elements e ON f.element_id = e.element_id
-JOIN dim_lessons l ON f.lesson_id = l.lesson_id
-JOIN dim_course_registrations r ON f.student_id = r.student_id AND f.course_id = r.course_id
-WHERE e.difficulty_level > 3
-  AND e.element_type_id IN (SELECT type_id FROM dim_element_types WHERE type_name = 'video')
-  AND l.topic_id IN (SELECT topic_id FROM matching)
-GROUP BY 1, 2, 3
-ORDER BY 1, 2, 3
-"""
-
-ROLLUP_TOP_TOPICS_SQL = _TOPIC_CLOSURE_CTES + """,
-pairs AS (
-    SELECT DISTINCT l.topic_id, f.student_id
-    FROM fact_student_progress f JOIN dim_lessons l ON f.lesson_id = l.lesson_id
-    WHERE EXISTS (
-        SELECT 1 FROM dim_course_registrations r
-        WHERE r.student_id = f.student_id AND r.course_id = f.course_id
-          AND year(r.registration_date) = year(current_date) - 1)),
-lifted AS (
-    SELECT coalesce(w.ancestor_id, p.topic_id) AS topic_id, p.student_id
-    FROM pairs p LEFT JOIN with_self w ON p.topic_id = w.topic_id),
-counts AS (SELECT topic_id, count(DISTINCT student_id) AS n FROM lifted GROUP BY 1)
-SELECT t.topic_id, t.topic_name
-FROM counts c JOIN dim_topics t ON c.topic_id = t.topic_id
-WHERE c.n = (SELECT max(n) FROM counts)
-"""

@@ -20,11 +20,8 @@ enrolment that isn't completed, however old.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,28 +103,6 @@ def build_pipeline() -> Pipeline:
     ])
 
 
-@dataclass
-class RiskModel:
-    model: PipelineModel
-    holdout_auc: float
-
-
-def train_risk_model(labelled: DataFrame, holdout_fraction: float = 0.25, seed: int = 7) -> RiskModel:
-    """Fit on a hash-based split of the labelled enrolments; report held-out AUC.
-
-    The split uses a hash of the registration id, so it does not depend on
-    partitioning or row order.
-    """
-    bucket = F.pmod(F.xxhash64(F.col("registration_id"), F.lit(seed)), F.lit(1000))
-    is_holdout = bucket < F.lit(int(holdout_fraction * 1000))
-    train = labelled.where(~is_holdout)
-    holdout = labelled.where(is_holdout)
-    model = build_pipeline().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(
-        model.transform(holdout))
-    return RiskModel(model, float(auc))
-
-
 def score_open_enrolments(model: PipelineModel, still_open: DataFrame) -> DataFrame:
     """Risk of not completing (0..1) for every open enrolment, as plain column arithmetic on the fitted weights."""
     _, scaler, regression = model.stages
@@ -147,6 +122,6 @@ def completion_risk(wh: Warehouse, as_of_ts=None, window_days: int = 14, horizon
     if as_of_ts is None:
         as_of_ts = wh.registrations.agg(F.max("registration_date")).first()[0]
     labelled, _ = label_enrolments(features, as_of_ts, horizon_days)
-    fitted = train_risk_model(labelled)
+    model = build_pipeline().fit(labelled)
     active = wh.registrations.where(F.col("is_active") & F.col("completion_date").isNull()).select("registration_id", "student_id", "course_id")
-    return score_open_enrolments(fitted.model, active.join(features.drop("registration_id"), ["student_id", "course_id"]))
+    return score_open_enrolments(model, active.join(features.drop("registration_id"), ["student_id", "course_id"]))

@@ -12,8 +12,10 @@ result:
 * progress state: each micro-batch is merged into the keyed state table
   with the latest-attempt-wins rule (``merge_progress_state``), which is
   idempotent and order-free, so late rows are never dropped;
-* completed sets and the element index: new (student, element) pairs are
-  de-duplicated in streaming state and appended to a pair table;
+* completed sets: each micro-batch unites its elements with the stored sets of
+  the students it touches;
+* the element index: new (element, student) pairs are de-duplicated in
+  streaming state and appended to a pair table;
 * daily course activity: streaming de-duplication of attempts and of
   (course, day, student) triples turns each micro-batch into exact count
   increments, stored under the batch id and re-summed for the months the
@@ -146,9 +148,49 @@ def maintain_pairs(stream: DataFrame, key: str, member: str, table_path: str, ch
     return _run(writer, available_now)
 
 
-def sets_from_pairs(pairs: DataFrame, key: str, member: str, column: str) -> DataFrame:
-    """Per key, the ascending set of members of a stored pair table."""
-    return pairs.groupBy(key).agg(F.array_sort(F.collect_list(member)).alias(column))
+SETS_SCHEMA = "student_id bigint, element_ids array<bigint>, batch_id bigint, bucket int"
+#: Buckets of students in the stored sets.
+SET_BUCKETS = 16
+
+
+def maintain_completed_sets(stream: DataFrame, sets_path: str, checkpoint: str, available_now: bool = True, buckets: int = SET_BUCKETS):
+    """Keep every student's set of completed elements up to date (see ``update_completed_sets``)."""
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: update_completed_sets(batch, batch_id, sets_path, buckets))
+    return _run(writer.option("checkpointLocation", checkpoint), available_now)
+
+
+def update_completed_sets(batch: DataFrame, batch_id: int, sets_path: str, buckets: int = SET_BUCKETS) -> None:
+    """Unite a micro-batch's completed elements with the stored sets of its students.
+
+    Only the buckets that these students are in are read, and the sets that
+    grew are written under the batch's id.  A replay reads only earlier batches
+    and writes the same sets again, so nothing needs to be remembered between
+    batches.  ``buckets`` must stay the same for a table.
+    """
+    spark = batch.sparkSession
+    new = materialize(
+        batch.where("is_completed").select("student_id", "element_id").distinct()
+        .withColumn("bucket", F.pmod(F.xxhash64("student_id"), F.lit(buckets)).cast("int")), "completed-pairs")
+    touched = [r["bucket"] for r in new.select("bucket").distinct().collect()]  # at most the number of buckets
+    gained = new.groupBy("student_id", "bucket").agg(F.collect_set("element_id").alias("_new"))
+    if batch_id:
+        stored = spark.read.schema(SETS_SCHEMA).parquet(sets_path).where(F.col("bucket").isin(touched) & (F.col("batch_id") < batch_id))
+        gained = gained.join(_latest_sets(stored), "student_id", "left")
+    else:
+        gained = gained.withColumn("element_ids", F.lit(None).cast("array<bigint>"))
+    old = F.coalesce("element_ids", F.array().cast("array<bigint>"))
+    grown = gained.withColumn("_all", F.array_sort(F.array_union("_new", old))).where(F.size("_all") > F.size(old))
+    folder = os.path.join(sets_path, f"batch_id={batch_id}")
+    grown.select("student_id", F.col("_all").alias("element_ids"), "bucket").write.mode("overwrite").partitionBy("bucket").parquet(folder)
+
+
+def _latest_sets(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("student_id").agg(F.max_by("element_ids", "batch_id").alias("element_ids"))
+
+
+def read_completed_sets(spark: SparkSession, sets_path: str) -> DataFrame:
+    """student_id and element_ids (ascending) as of the last micro-batch."""
+    return _latest_sets(spark.read.schema(SETS_SCHEMA).parquet(sets_path))
 
 
 # ------------------------------------------------------ daily activity

@@ -154,9 +154,12 @@ def test_completion_risk_model_learns_held_out(spark):
     wh = _risk_warehouse(spark)
     features = RK.enrolment_features(wh).cache()
     labelled, still_open = RK.label_enrolments(features, "2025-01-01", horizon_days=180)
-    fitted = RK.train_risk_model(labelled)
-    assert fitted.holdout_auc > 0.8
-    scored = {r.registration_id: r.risk for r in RK.score_open_enrolments(fitted.model, still_open).collect()}
+    model = RK.build_pipeline().fit(labelled.where("registration_id % 4 > 0"))
+    held_out = labelled.where("registration_id % 4 = 0")
+    risks = RK.score_open_enrolments(model, held_out).join(held_out.select("registration_id", "label"), "registration_id").collect()
+    done, failed = ([r.risk for r in risks if r.label == label] for label in (1, 0))
+    assert sum(a < b for a in done for b in failed) > 0.8 * len(done) * len(failed) > 0
+    scored = {r.registration_id: r.risk for r in RK.score_open_enrolments(model, still_open).collect()}
     assert len(scored) == still_open.count() > 0
     feats = {r.registration_id: r.attempts for r in still_open.collect()}
     busy = [scored[k] for k, a in feats.items() if a >= 6]

@@ -4,13 +4,14 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 from table_rows import duck_rows, spark_rows
-from golden import ELEMENT_TYPES, PROGRESS, REGISTRATIONS, TOPICS, golden_warehouse
+from golden import ELEMENT_TYPES, PROGRESS, REGISTRATIONS, ROWS, TOPICS, golden_warehouse
 
 from coursetrail.operators import attempts as AT
 from coursetrail.operators import loading as L
 from coursetrail.schema import PROGRESS as PROGRESS_SPEC
 from coursetrail.schema import dependents
 from coursetrail.session import work_dir
+from coursetrail.sources.tables import new_database, replace_table
 
 
 def test_defaults_only_for_absent_columns(spark, wh, duck_sf001):
@@ -78,17 +79,15 @@ def test_cascade_reset_order(spark):
     assert order.index("fact_student_progress") < order.index("dim_learning_elements") < order.index("dim_lessons")
     assert order.index("dim_lessons") < order.index("dim_modules")
     assert "dim_students" not in order and "dim_topics" not in order
-    g = golden_warehouse(spark)
-    root = work_dir(spark, "reset")
-    after, emptied = L.cascade_reset(g, "dim_lessons", root)
-    assert emptied == ["fact_student_progress", "dim_learning_elements", "dim_lessons"]
-    assert after.lessons.count() == 0 and after.modules.count() == 2
-    assert sorted(os.listdir(root)) == sorted(f"{t}.parquet" for t in emptied)
-    assert spark.read.parquet(os.path.join(root, "dim_lessons.parquet")).columns == g.lessons.columns
-    report = L.cascade_reset_report(g, "dim_modules", work_dir(spark, "reset")).collect()
-    assert [(r.table_name, r.rows_before, r.rows_after) for r in report] == [
-        ("fact_student_progress", 11, 0), ("dim_learning_elements", 7, 0), ("dim_lessons", 4, 0),
-        ("dim_modules", 2, 0)]
+    g, database = golden_warehouse(spark), new_database(spark, "reset_test")
+    for name in ROWS:
+        replace_table(g.table(name), f"{database}.{name}")
+    report = L.cascade_reset(spark, database, "dim_modules").collect()
+    assert [tuple(r) for r in report] == [
+        ("fact_student_progress", 11, 0), ("dim_learning_elements", 7, 0), ("dim_lessons", 4, 0), ("dim_modules", 2, 0)]
+    left = {name: spark.table(f"{database}.{name}") for name in ROWS}
+    assert {name for name, t in left.items() if t.isEmpty()} == {r.table_name for r in report}
+    assert left["dim_courses"].count() == 2 and left["dim_lessons"].columns == g.lessons.columns
 
 
 def test_progress_batch_load(spark, scratch_dir):
@@ -162,6 +161,17 @@ def test_dedup_and_month_partitions(spark, wh, duck_sf001):
     assert "PartitionFilters" in plan
 
 
+def test_rewriting_by_month_leaves_only_the_new_rows(spark):
+    g, table = golden_warehouse(spark), new_database(spark, "month_test") + ".attempts"
+    AT.replace_month_table(g.progress, table)
+    assert spark_rows(spark.table(table).drop("start_month")) == spark_rows(g.progress)
+    later = g.progress.where("start_time >= '2025-01-01'")
+    for _ in range(2):
+        AT.replace_month_table(later.union(later), table)
+        assert spark_rows(spark.table(table).drop("start_month")) == spark_rows(later)
+    assert AT.select_months(spark.table(table), ["2024-03-01"]).isEmpty()
+
+
 def test_batch_against_stored_attempts(spark):
     g = golden_warehouse(spark)
     batch = spark.createDataFrame(PROGRESS[:3], g.progress.schema)

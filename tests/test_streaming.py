@@ -9,6 +9,7 @@ placed in later files to cross micro-batch boundaries.
 import os
 
 import pytest
+from golden import golden_warehouse
 from table_rows import spark_rows
 
 from coursetrail.operators import serving as S
@@ -87,13 +88,20 @@ def test_state_sets_index_across_restart(spark, feed, wh):
     assert spark_rows(index) == spark_rows(S.students_by_element_index(wh))
 
     def run_sets(stream, b):
-        ST.maintain_pairs(stream, "student_id", "element_id", os.path.join(b, "sets"), os.path.join(b, "cp_s"),
-                          completed_only=True)
+        ST.maintain_completed_sets(stream, os.path.join(b, "sets"), os.path.join(b, "cp_s"))
 
     base = _run_twice(spark, feed, "sets", run_sets)
-    pairs = spark.read.schema("student_id bigint, element_id bigint").parquet(os.path.join(base, "sets"))
-    sets = ST.sets_from_pairs(pairs, "student_id", "element_id", "element_ids")
-    assert spark_rows(sets) == spark_rows(S.completed_elements_by_student(wh))
+    assert spark_rows(ST.read_completed_sets(spark, os.path.join(base, "sets"))) == spark_rows(S.completed_elements_by_student(wh))
+
+
+def test_completed_sets_after_every_batch_and_a_replay(spark):
+    g, path, seen = golden_warehouse(spark), os.path.join(work_dir(spark, "sets"), "sets"), None
+    for i, rows in enumerate(["progress_id <= 4", "progress_id > 7", "progress_id in (2, 5, 6, 7, 9)"]):
+        batch = g.progress.where(rows)
+        seen = batch if seen is None else seen.union(batch)
+        for _ in range(2):  # the second time is a replay
+            ST.update_completed_sets(batch, i, path)
+            assert spark_rows(ST.read_completed_sets(spark, path)) == spark_rows(S.completed_elements_by_student(g.with_table("progress", seen)))
 
 
 def test_daily_activity_and_cohort_report_across_restart(spark, feed, wh, duck_sf001):
