@@ -12,8 +12,9 @@ The result is the components that the links form, not the pairs, of which a
 large group of near copies has its square.  Equal sets are joined before
 anything else.  Where sets meet at a shingle, each is first compared with its
 neighbour by size and with the first; later passes compare only sets that are
-still in different components, and end when no pair is left that passes the
-filters and has not been verified.  So every link takes effect.
+still in different components.  A pass verifies a few partners of every set, and
+the next one returns only to the shingles where a set had more, until none is
+left.  So every link takes effect.
 """
 
 from __future__ import annotations
@@ -160,8 +161,9 @@ def _verify(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, per
 def _open_pairs(met: DataFrame, nodes: DataFrame, roots: DataFrame, most: int, percent: int) -> DataFrame:
     """Pairs (a, b) of sets in different components that pass all filters where they meet.
 
-    A set brings up to ``most`` partners from a meeting, the likeliest first;
-    ``more`` tells that there were others.
+    A set brings up to ``most`` partners from a meeting, the likeliest first.
+    ``shingle`` names a meeting where a set has more of them, and is null in
+    other rows, so every other meeting has given all its pairs.
     """
     placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = placed.groupBy("shingle").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high")).where("size > 2 and low < high")
@@ -171,19 +173,19 @@ def _open_pairs(met: DataFrame, nodes: DataFrame, roots: DataFrame, most: int, p
     rows = (
         placed.join(mixed.select("shingle", blocks.alias("blocks")), "shingle").withColumn("own", own).withColumn("other", F.explode(others))
         .join(nodes.select("node", "bins"), "node")
-        .select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "node", "root", "n", "at", "bins")
+        .select(F.xxhash64("shingle", F.least("own", "other"), F.greatest("own", "other")).alias("meeting"), "shingle", "node", "root", "n", "at", "bins")
     )
 
-    def compare(table: pa.Table) -> tuple[list[int], list[int], list[bool]]:
-        meeting, node, root, n, at = (table[c].to_numpy() for c in ("meeting", "node", "root", "n", "at"))
+    def compare(table: pa.Table) -> tuple[list[int], list[int], list[int | None]]:
+        meeting, shingle, node, root, n, at = (table[c].to_numpy() for c in ("meeting", "shingle", "node", "root", "n", "at"))
         bins = np.frombuffer(b"".join(table["bins"].to_pylist()), np.uint8).reshape(-1, BINS).astype(np.int16)
-        a, b, more = [], [], []
+        a, b, unfinished = [], [], []
         edges = [0, *(np.flatnonzero(meeting[1:] != meeting[:-1]) + 1).tolist(), len(meeting)]
         for start, end in zip(edges, edges[1:], strict=False):
             names, sizes = np.unique(root[start:end], return_counts=True)
             if len(names) < 2:
                 continue
-            largest = names[sizes.argmax()]
+            largest, told = names[sizes.argmax()], False
             for i in (np.flatnonzero(root[start:end] != largest) + start).tolist():
                 total = n[i] + n[start:end]
                 overlap = least_overlap(total, percent)
@@ -195,8 +197,9 @@ def _open_pairs(met: DataFrame, nodes: DataFrame, roots: DataFrame, most: int, p
                     for j in near[:most].tolist():
                         a.append(min(node[i], node[start + j]))
                         b.append(max(node[i], node[start + j]))
-                        more.append(len(near) > most)
-        return a, b, more
+                        unfinished.append(shingle[start] if len(near) > most and not told else None)
+                        told = told or len(near) > most
+        return a, b, unfinished
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
@@ -212,12 +215,12 @@ def _open_pairs(met: DataFrame, nodes: DataFrame, roots: DataFrame, most: int, p
         if held:
             yield _pairs(compare(pa.concat_tables(held)))
 
-    pairs = rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(meet, "a bigint, b bigint, more boolean")
-    return pairs.groupBy("a", "b").agg(F.max("more").alias("more"))
+    pairs = rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(meet, "a bigint, b bigint, shingle bigint")
+    return pairs.distinct()
 
 
 def _pairs(columns: tuple[list, ...]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_()), strict=True)], names=["a", "b", "more"])
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["a", "b", "shingle"])
 
 
 def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -251,17 +254,19 @@ def near_copies(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wor
     a, b = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"_{x}n"), F.col("bins").alias(f"_{x}bins")) for x in "ab")
     seen = materialize(pairs.join(a, "a").join(b, "b").where(_similar_bins(F.col("_abins"), F.col("_bbins"), F.col("_an") + F.col("_bn"), percent)).select("a", "b"), "ngram-pairs")
     roots = connected_components(_verify(docs, nodes, seen, words, percent))
-    most, open_ = 4, True
-    while open_:
-        found = materialize(_open_pairs(met.select("shingle", "node", "n", "at"), nodes, roots, most, percent), "ngram-open")
-        new = materialize(found.join(seen, ["a", "b"], "left_anti").select("a", "b"), "ngram-pairs")
-        open_ = bool(found.where("more").limit(1).count())
-        if new.limit(1).count():
+    most, met = 4, met.select("shingle", "node", "n", "at")
+    while True:
+        found = materialize(_open_pairs(met, nodes, roots, most, percent), "ngram-open")
+        new = materialize(found.select("a", "b").distinct().join(seen, ["a", "b"], "left_anti"), "ngram-pairs")
+        if not new.isEmpty():
             links = _verify(docs, nodes, new, words, percent)
-            if links.limit(1).count():
-                open_ = True
+            if not links.isEmpty():
                 roots = connected_components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
             seen = seen.unionByName(new)
+        unfinished = found.where("shingle is not null").select("shingle").distinct()
+        if unfinished.isEmpty():
+            break
+        met = materialize(met.join(unfinished, "shingle", "left_semi"), "ngram-meetings")
         most *= 4
 
     named = nodes.select("node", "doc_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
