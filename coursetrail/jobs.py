@@ -29,6 +29,7 @@ from coursetrail.operators.topics import topic_tree_closure as _closure
 from coursetrail.plans import activity as P
 from coursetrail.plans import audience as A
 from coursetrail.plans import catalogue as C
+from coursetrail.plans import courses as CO
 from coursetrail.plans import difficulty as D
 from coursetrail.plans import engagement as E
 from coursetrail.plans import reports as R
@@ -162,6 +163,22 @@ def signup_cohort_retention(spark, root):
     return E.signup_cohort_retention(_wh(spark, root))
 
 
+def learning_paths(spark, root):
+    return E.learning_paths(_wh(spark, root))
+
+
+def peak_concurrent_students(spark, root):
+    return E.peak_concurrent_students(_wh(spark, root))
+
+
+def course_completion_curve(spark, root):
+    return CO.course_completion_curve(_wh(spark, root))
+
+
+def course_recommendations(spark, root):
+    return CO.course_recommendations(_wh(spark, root))
+
+
 # ------------------------------------------------------------------- quality
 
 def primary_key_check(spark, root):

@@ -85,18 +85,22 @@ def active_students_calendar(wh: Warehouse, dates_path: str) -> DataFrame:
     )
 
 
+def _course_places(wh: Warehouse) -> DataFrame:
+    """course_id, element_id and position of every element, numbered from 1 in the order of its course."""
+    modules = wh.modules.select("module_id", "course_id", "module_order").dropDuplicates(["module_id"])
+    lessons = wh.lessons.select("lesson_id", "module_id", "lesson_order").dropDuplicates(["lesson_id"])
+    elements = wh.elements.select("element_id", "lesson_id", "element_order").dropDuplicates(["element_id"])
+    course_order = Window.partitionBy("course_id").orderBy("module_order", "module_id", "lesson_order", "lesson_id", "element_order", "element_id")
+    return elements.join(lessons, "lesson_id").join(modules, "module_id").select("course_id", "element_id", F.row_number().over(course_order).alias("position"))
+
+
 def course_dropoff_funnel(wh: Warehouse) -> DataFrame:
     """Per element, in course order: the course's students, and how many attempted it, completed it, and got that far.
 
     An attempt belongs to its element's course, and counts if the student is
     enrolled there.  A student got as far as the last element attempted.
     """
-    modules = wh.modules.select("module_id", "course_id", "module_order").dropDuplicates(["module_id"])
-    lessons = wh.lessons.select("lesson_id", "module_id", "lesson_order").dropDuplicates(["lesson_id"])
-    elements = wh.elements.select("element_id", "lesson_id", "element_order").dropDuplicates(["element_id"])
-    course_order = Window.partitionBy("course_id").orderBy("module_order", "module_id", "lesson_order", "lesson_id", "element_order", "element_id")
-    places = elements.join(lessons, "lesson_id").join(modules, "module_id").select("course_id", "element_id", F.row_number().over(course_order).alias("position"))
-
+    places = _course_places(wh)
     enrolments = wh.registrations.select("student_id", "course_id").where("student_id is not null").distinct()
     tried = wh.progress.groupBy("student_id", "element_id").agg(F.max(F.coalesce("is_completed", F.lit(False))).alias("done"))
     furthest = F.max("position").over(Window.partitionBy("student_id", "course_id"))
@@ -135,3 +139,54 @@ def signup_cohort_retention(wh: Warehouse) -> DataFrame:
         .join(active, ["cohort_month", "month_offset"], "left").fillna(0, ["active"])
         .select("cohort_month", "month_offset", "students", "active", (F.col("active") / F.col("students")).alias("share"))
     )
+
+
+def learning_paths(wh: Warehouse) -> DataFrame:
+    """Per element and the one that students try next in its course: how often, by how many students, and how far on it lies.
+
+    The next element is null where no attempt follows.  Attempts at elements
+    outside the catalogue are left out.
+    """
+    attempts = _attempts_by_student(wh, "element_id").join(sized_broadcast(_course_places(wh)), "element_id")
+    in_order = Window.partitionBy("student_id", "course_id").orderBy("start_time", "progress_id")
+    step = F.lead("position").over(in_order) - F.col("position")
+    followed = attempts.select("student_id", "course_id", "element_id", F.lead("element_id").over(in_order).alias("next_element_id"), step.alias("step"))
+    path = ["course_id", "element_id", "next_element_id", "step"]
+    paths = (
+        followed.groupBy("student_id", *path).agg(F.count("*").alias("attempts"))
+        .groupBy(*path).agg(F.sum("attempts").alias("attempts"), F.count("student_id").alias("students"))
+    )
+    return paths.withColumn("share", F.col("attempts") / F.sum("attempts").over(Window.partitionBy("element_id")))
+
+
+def peak_concurrent_students(wh: Warehouse) -> DataFrame:
+    """For every day from the first attempt to the last: the most students learning at one moment, and when that began.
+
+    An attempt runs from its start up to its end, if it has one after the start
+    and within a day.  A student's overlapping attempts are joined first.  What
+    is left is cut at full hours, so hours are counted independently and a busy
+    day is shared by many tasks.
+    """
+    start, end = F.col("start_time"), F.col("end_time")
+    runs = _attempts_by_student(wh, "end_time").where((end > start) & (end - start < F.expr("INTERVAL '24' HOUR")) & F.col("student_id").isNotNull())
+    in_order = Window.partitionBy("student_id").orderBy("start_time", "progress_id")
+    parted = F.coalesce(start > F.max("end_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    stretches = (
+        runs.withColumn("parted", parted.cast("int")).withColumn("stretch", F.sum("parted").over(in_order))
+        .groupBy("student_id", "stretch").agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"))
+    )
+
+    hour = lambda t: F.date_diff(F.to_date(t), F.lit("1970-01-01").cast("date")) * 24 + F.hour(t)
+    hours = F.sequence(hour(start), hour(end - F.expr("INTERVAL '0.000001' SECOND")))
+    full_hour = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, hour)")
+    changes = F.array(F.struct(F.greatest(start, full_hour).alias("moment"), F.lit(1).alias("change")), F.struct(end.alias("moment"), F.lit(-1).alias("change")))
+    by_moment = (
+        stretches.withColumn("hour", F.explode(hours)).select("hour", F.inline(changes))
+        .where(F.col("moment") < full_hour + F.expr("INTERVAL '1' HOUR")).groupBy("hour", "moment").agg(F.sum("change").alias("change"))
+    )
+    peaks = (
+        by_moment.withColumn("peak", F.sum("change").over(Window.partitionBy("hour").orderBy("moment")))
+        .groupBy(F.to_date("moment").alias("full_date")).agg(F.max("peak").alias("peak"), F.min_by("moment", F.struct(-F.col("peak"), "moment")).alias("peak_start"))
+    )
+    span = wh.progress.agg(F.to_date(F.min("start_time")).alias("first"), F.to_date(F.max("start_time")).alias("last"))
+    return span.select(F.explode(F.sequence("first", "last")).alias("full_date")).join(peaks, "full_date", "left").fillna(0, ["peak"])
