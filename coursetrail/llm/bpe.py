@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 #: Unicode white space; what lies between is encoded word by word.
 BLANKS = "\\t-\\r \x85\xa0  -     　"
 #: Words, or token pairs, that a worker remembers; the first ones, which are the frequent ones.
-REMEMBERED = 100_000
+REMEMBERED = 200_000
 
 
 #: Marks that often follow a word; the tokenizers split them off it.
