@@ -68,19 +68,22 @@ class PrefixBpe:
         self.suffix = model.get("end_of_word_suffix")
         if model["type"] != "BPE" or not self.suffix or spec.get("decoder") or model.get("dropout") or model.get("byte_fallback"):
             raise ValueError(f"{path}: only plain BPE models with an end-of-word suffix and no decoder are supported")
-        library = Tokenizer.from_file(path)
+        rules = {**spec, "model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        library = Tokenizer.from_str(json.dumps(rules))  # it only normalises and splits
         self.normalize = library.normalizer.normalize_str if library.normalizer else str
         self.split = library.pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.special_pattern = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         vocab = model["vocab"]
-        self.halves: dict[int, tuple[int, int]] = {}
+        self.names = {i: t for t, i in [*vocab.items(), *self.special.items()]}
+        self.size = max(self.names) + 1
+        self.halves: dict[int, int] = {}  # a pair of tokens is one number: left * size + right
         self.made: dict[int, int] = {}
-        self.rank: dict[tuple[int, int], int] = {}
+        self.rank: dict[int, int] = {}
         for rank, merge in enumerate(model["merges"]):
             left, right = merge.split(" ") if isinstance(merge, str) else merge
-            token, pair = vocab[left + right], (vocab[left], vocab[right])
-            if token in self.made or max(self.made.get(t, -1) for t in pair) >= rank:
+            token, pair = vocab[left + right], vocab[left] * self.size + vocab[right]
+            if token in self.made or max(self.made.get(vocab[t], -1) for t in (left, right)) >= rank:
                 raise ValueError(f"{path}: merge {rank} does not build one new token from earlier ones")
             self.halves[token], self.made[token], self.rank[pair] = pair, rank, rank
         self.tokens = ahocorasick.Automaton()
@@ -88,7 +91,7 @@ class PrefixBpe:
             shown = self._closed(token[:-len(self.suffix)]) if token.endswith(self.suffix) else token
             self.tokens.add_word(shown, (len(shown), i))
         self.tokens.make_automaton()
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self.pieces: dict[str, list[int]] = {}
         self.words: dict[str, bytes] = {}
 
@@ -100,19 +103,19 @@ class PrefixBpe:
     def may_follow(self, left: int, right: int) -> bool:
         """Whether BPE leaves ``left`` and ``right`` as they are when they stand side by side."""
         until = len(self.made) + 1  # the two pieces stay neighbours up to this rank
-        while self.rank.get((left, right), until) >= until:
+        while self.rank.get(left * self.size + right, until) >= until:
             by_left, by_right = self.made.get(left, -1), self.made.get(right, -1)
             if by_left < 0 and by_right < 0:
                 return True
             if by_left > by_right:
-                until, left = by_left, self.halves[left][1]
+                until, left = by_left, self.halves[left] % self.size
             else:  # at equal rank BPE merges from the left, so the touching pair would win
-                until, right = by_right + 1, self.halves[right][0]
+                until, right = by_right + 1, self.halves[right] // self.size
         return False
 
     def encode_piece(self, piece: str) -> list[int]:
         """Ids of one pre-token, given in the vocabulary's alphabet."""
-        text, pairs = self._closed(piece), self.pairs
+        text, pairs, size = self._closed(piece), self.pairs, self.size
         last = [-1] * (len(text) + 1)  # the last token of every prefix, and where it begins
         begins = [0] * (len(text) + 1)
         for end, (length, token) in self.tokens.iter(text):
@@ -123,11 +126,11 @@ class PrefixBpe:
                     left = last[before]
                     if left < 0:
                         continue
-                    fits = pairs.get((left, token))
+                    fits = pairs.get(left * size + token)
                     if fits is None:
                         fits = self.may_follow(left, token)
                         if len(pairs) < REMEMBERED:
-                            pairs[left, token] = fits
+                            pairs[left * size + token] = fits
                     if not fits:
                         continue
                 last[end], begins[end] = token, before
@@ -184,14 +187,6 @@ def load(path: str) -> PrefixBpe:
     return PrefixBpe(path)
 
 
-@lru_cache(maxsize=4)
-def token_names(path: str) -> dict[int, str]:
-    """The names of all tokens by id."""
-    with open(path, encoding="utf-8") as f:
-        spec = json.load(f)
-    return {i: t for t, i in [*spec["model"]["vocab"].items(), *((t["content"], t["id"]) for t in spec["added_tokens"])]}
-
-
 def decode_ids(ids: Iterable[int], names: dict[int, str]) -> str:
     """The text that the library gives without a decoder: token names joined by blanks."""
     return " ".join(map(names.__getitem__, ids))
@@ -222,7 +217,7 @@ def decode(ids: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("string")
     def decode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        names = token_names(tokenizer_path)
+        names = load(tokenizer_path).names
         for coded in batches:
             yield pa.array([decode_ids(np.frombuffer(x.as_py() or b"", "<u4").tolist(), names) for x in coded], pa.string())
 
@@ -234,11 +229,11 @@ def encode_and_decode(text: Column, tokenizer_path: str) -> Column:
 
     @F.arrow_udf("ids array<int>, decoded string")
     def code_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe, names = load(tokenizer_path), token_names(tokenizer_path)
+        bpe = load(tokenizer_path)
         for texts in batches:
             coded = [np.frombuffer(bpe.encode(t.as_py() or ""), "<i4") for t in texts]
             ends = np.cumsum([0, *map(len, coded)]).astype(np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *coded])))
-            yield pa.StructArray.from_arrays([ids, pa.array([decode_ids(x.tolist(), names) for x in coded], pa.string())], ["ids", "decoded"])
+            yield pa.StructArray.from_arrays([ids, pa.array([decode_ids(x.tolist(), bpe.names) for x in coded], pa.string())], ["ids", "decoded"])
 
     return code_texts(text)

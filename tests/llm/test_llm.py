@@ -29,13 +29,13 @@ def test_words_are_runs_between_ascii_blanks():
 def test_bpe_equals_the_library():
     from tokenizers import Tokenizer
 
-    library, own, names = Tokenizer.from_file(WORD_BPE), bpe.PrefixBpe(WORD_BPE), bpe.token_names(WORD_BPE)
+    library, own = Tokenizer.from_file(WORD_BPE), bpe.PrefixBpe(WORD_BPE)
     draw = random.Random(5)
     mixed = ["".join(chr(draw.choice([draw.randrange(1, 0x300), 32, draw.randrange(97, 104)])) for _ in range(80)) for _ in range(300)]
     for text in [*HARD_TEXTS, *mixed, sentence(4, 300)]:
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(own.encode(text), "<u4").tolist() == ids
-        assert bpe.decode_ids(ids, names) == library.decode(ids, skip_special_tokens=False)
+        assert bpe.decode_ids(ids, own.names) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_bpe_columns_take_odd_rows(odd):
