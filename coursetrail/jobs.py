@@ -23,6 +23,7 @@ from coursetrail.operators import loading as L
 from coursetrail.operators import quality as Q
 from coursetrail.operators import serving as S
 from coursetrail.operators.accounts import merge_student_accounts
+from coursetrail.operators.deliveries import DeliveredWarehouse, yearly_deliveries
 from coursetrail.operators.full_load import load_warehouse
 from coursetrail.operators.lookup import enrolment_requests, look_up, write_lookup_snapshot
 from coursetrail.operators.topics import topic_tree_closure as _closure
@@ -320,6 +321,14 @@ def warehouse_full_load(spark, root):
     return rejected.select("table_name", "row_id", "status")
 
 
+def warehouse_incremental_load(spark, root):
+    """Load all tables in yearly deliveries; return how many rows each one stored, rejected, recovered and withdrew."""
+    warehouse = DeliveredWarehouse.create(spark, work_dir(spark, "warehouse_incremental_load"))
+    for year, batch in yearly_deliveries(_wh(spark, root)):
+        warehouse.deliver(year, batch)
+    return warehouse.log().where("delivery is not null").select(F.col("delivery").alias("delivery_year"), "table_name", "stored", "rejected", "recovered", "withdrawn")
+
+
 # ------------------------------------------------------------------- serving
 
 def progress_state_view(spark, root):

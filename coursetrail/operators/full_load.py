@@ -76,9 +76,9 @@ def lost_in_tree(nodes: DataFrame) -> DataFrame:
     return state.where("lost").select("id")
 
 
-def _judge(t: TableSpec, batch: DataFrame, stored: Warehouse) -> DataFrame:
-    """The different rows of ``batch`` with their status, which is null for rows to store."""
-    rows = batch.select(*t.column_names).distinct().withColumn("status", F.when(breaks_value_rule(t), F.lit("invalid")))
+def judge(t: TableSpec, rows: DataFrame, stored: Warehouse) -> DataFrame:
+    """Different rows of a table with their status, which is null for rows to store; other columns stay."""
+    rows = rows.withColumn("status", F.when(breaks_value_rule(t), F.lit("invalid")))
     own = [k for k in t.foreign_keys if k.parent == t.name]
     if not own:
         return materialize(_settle_duplicates(t, _settle_orphans(t, rows, stored)), f"judged-{t.name}")
@@ -97,7 +97,7 @@ def load_warehouse(batch: Warehouse, root: str, quarantine: str) -> tuple[Wareho
     """
     stored = Warehouse(batch.spark, root)
     for t in WAREHOUSE_TABLES:
-        judged = _judge(t, batch.table(t.name), stored)
+        judged = judge(t, batch.table(t.name).select(*t.column_names).distinct(), stored)
         judged.where("status is null").select(*t.column_names).write.mode("errorifexists").parquet(table_path(root, t.name))
         rejected = judged.where("status is not null")
         rejected.select(F.lit(t.name).alias("table_name"), F.col(t.primary_key).alias("row_id"), "status", F.to_json(F.struct(*t.column_names)).alias("row")).write.mode("append").parquet(quarantine)
