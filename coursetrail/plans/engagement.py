@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.calendar import calendar_dimension
 from coursetrail.functions.joins import sized_broadcast
+from coursetrail.functions.partitions import partitions_for
 from coursetrail.session import materialize
 from coursetrail.sources.warehouse import Warehouse
 
@@ -19,10 +20,16 @@ from coursetrail.sources.warehouse import Warehouse
 ACTIVE_DAYS = (1, 7, 28)
 
 
-def _attempts_by_student(wh: Warehouse, *columns: str) -> DataFrame:
-    """Each attempt with a start once, with all of a student's attempts in one partition."""
+def _attempts_by_student(wh: Warehouse, *columns: str, elements: DataFrame | None = None) -> DataFrame:
+    """Each attempt with a start once, with all of a student's attempts in one partition.
+
+    ``elements`` adds its columns by element_id and leaves out attempts at others.
+    They are joined first: a catalogue too large to broadcast would deal the attempts out anew.
+    """
     attempts = wh.progress.where(F.col("start_time").isNotNull()).select("student_id", "progress_id", "start_time", *columns)
-    return attempts.repartition("student_id").dropDuplicates(["student_id", "progress_id"])
+    if elements is not None:
+        attempts = attempts.join(sized_broadcast(elements), "element_id")
+    return attempts.repartition(partitions_for(wh.progress), "student_id").dropDuplicates(["student_id", "progress_id"])
 
 
 def study_sessions(wh: Warehouse, gap_minutes: int = 30) -> DataFrame:
@@ -147,7 +154,7 @@ def learning_paths(wh: Warehouse) -> DataFrame:
     The next element is null where no attempt follows.  Attempts at elements
     outside the catalogue are left out.
     """
-    attempts = _attempts_by_student(wh, "element_id").join(sized_broadcast(_course_places(wh)), "element_id")
+    attempts = _attempts_by_student(wh, "element_id", elements=_course_places(wh))
     in_order = Window.partitionBy("student_id", "course_id").orderBy("start_time", "progress_id")
     step = F.lead("position").over(in_order) - F.col("position")
     followed = attempts.select("student_id", "course_id", "element_id", F.lead("element_id").over(in_order).alias("next_element_id"), step.alias("step"))
