@@ -37,3 +37,7 @@ def dealt_by(df) -> list[tuple[str, int]]:
 
 def test_learning_paths_deal_attempts_out_by_number(busy):
     assert dealt_by(E.learning_paths(busy)) == [("student_id", PARTITIONS)]
+
+
+def test_concurrent_students_deal_attempts_out_by_number(busy):
+    assert dealt_by(E.peak_concurrent_students(busy)) == [("student_id", PARTITIONS)]
