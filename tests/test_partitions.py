@@ -41,3 +41,10 @@ def test_learning_paths_deal_attempts_out_by_number(busy):
 
 def test_concurrent_students_deal_attempts_out_by_number(busy):
     assert dealt_by(E.peak_concurrent_students(busy)) == [("student_id", PARTITIONS)]
+
+
+def test_active_students_are_grouped_in_partitions_of_their_number(busy, monkeypatch):
+    written = []
+    monkeypatch.setattr(E, "materialize", lambda df, name: written.append(df) or df)
+    E.active_students_calendar(busy, work_dir(busy.spark, "dates"))
+    assert dealt_by(written[0]) == [("student_id", PARTITIONS)]
