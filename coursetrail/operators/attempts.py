@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coursetrail.functions.partitions import partitions_for
 from coursetrail.schema import PROGRESS
 from coursetrail.sources.tables import replace_table
 
 
 def distinct_attempts(progress: DataFrame) -> DataFrame:
-    """One row per ``progress_id``; copies share all columns, so any survivor is exact."""
-    return progress.dropDuplicates(["progress_id"])
+    """One row per ``progress_id``; copies share all columns, so any survivor is exact.
+
+    Copies are few, so looking for them before the shuffle would only fill the memory of the reading tasks.
+    """
+    return progress.repartition(partitions_for(progress), "progress_id").dropDuplicates(["progress_id"])
 
 
 def latest_order(prefix: str = "") -> Column:

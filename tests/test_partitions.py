@@ -48,3 +48,9 @@ def test_active_students_are_grouped_in_partitions_of_their_number(busy, monkeyp
     monkeypatch.setattr(E, "materialize", lambda df, name: written.append(df) or df)
     E.active_students_calendar(busy, work_dir(busy.spark, "dates"))
     assert dealt_by(written[0]) == [("student_id", PARTITIONS)]
+
+
+def test_deduplicated_attempts_are_written_by_many_tasks(spark, busy):
+    out = work_dir(spark, "deduplicated")
+    AT.write_deduplicated(busy.progress.union(busy.progress), out)
+    assert len(glob(f"{out}/part-*")) > PARTITIONS and spark.read.parquet(out).count() == 400
