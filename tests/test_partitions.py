@@ -54,3 +54,7 @@ def test_deduplicated_attempts_are_written_by_many_tasks(spark, busy):
     out = work_dir(spark, "deduplicated")
     AT.write_deduplicated(busy.progress.union(busy.progress), out)
     assert len(glob(f"{out}/part-*")) > PARTITIONS and spark.read.parquet(out).count() == 400
+
+
+def test_attempts_by_month_are_deduplicated_by_many_tasks(busy):
+    assert dealt_by(AT.by_month(busy.progress)) == [("progress_id", PARTITIONS)]
