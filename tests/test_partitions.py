@@ -58,3 +58,9 @@ def test_deduplicated_attempts_are_written_by_many_tasks(spark, busy):
 
 def test_attempts_by_month_are_deduplicated_by_many_tasks(busy):
     assert dealt_by(AT.by_month(busy.progress)) == [("progress_id", PARTITIONS)]
+
+
+def test_merged_attempts_are_written_by_many_tasks(spark, busy):
+    out = work_dir(spark, "merged")
+    merge_student_accounts(busy, out)
+    assert len(glob(f"{table_path(out, 'fact_student_progress')}/part-*")) > PARTITIONS // 2
