@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from coursetrail.functions.calendar import resolve_as_of
 from coursetrail.functions.joins import sized_broadcast
+from coursetrail.functions.partitions import partitions_for
 from coursetrail.operators.attempts import latest_per_key
 from coursetrail.session import materialize
 from coursetrail.sources.warehouse import Warehouse
@@ -123,7 +124,12 @@ def _text(col) -> F.Column:
 
 
 def snapshot_rows(wh: Warehouse) -> DataFrame:
-    """All keyed views as flat ``(key, kind, field, value)`` text rows."""
+    """All keyed views as flat ``(key, kind, field, value)`` text rows.
+
+    Every attempt can become nine rows, which a task sorts by family as it
+    writes them, so the attempts are dealt out by their number.
+    """
+    wh = wh.with_table("progress", wh.progress.repartition(partitions_for(wh.progress), "student_id", "element_id"))
     state = progress_state_view(wh)
     hash_fields = F.array(*[
         F.struct(F.lit(f).alias("field"), _text(f).alias("value")) for f in HASH_FIELDS

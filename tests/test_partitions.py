@@ -64,3 +64,7 @@ def test_merged_attempts_are_written_by_many_tasks(spark, busy):
     out = work_dir(spark, "merged")
     merge_student_accounts(busy, out)
     assert len(glob(f"{table_path(out, 'fact_student_progress')}/part-*")) > PARTITIONS // 2
+
+
+def test_snapshot_deals_attempts_out_by_number(busy):
+    assert dealt_by(S.snapshot_rows(busy)) == [("student_id", PARTITIONS)] * 3
