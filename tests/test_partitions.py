@@ -68,3 +68,9 @@ def test_merged_attempts_are_written_by_many_tasks(spark, busy):
 
 def test_snapshot_deals_attempts_out_by_number(busy):
     assert dealt_by(S.snapshot_rows(busy)) == [("student_id", PARTITIONS)] * 3
+
+
+def test_snapshot_files_are_written_by_many_tasks(spark, busy):
+    out = work_dir(spark, "snapshot")
+    S.write_snapshot(S.snapshot_rows(busy), out)
+    assert len(glob(f"{out}/family=progress/part-*")) > PARTITIONS // 2
