@@ -218,16 +218,17 @@ def state_from_snapshot(snapshot: DataFrame) -> DataFrame:
     One row per key; a field missing from the hash gives NULL and text that
     does not parse gives NULL rather than an error.  The fixed field list
     is pivoted with one conditional aggregate per field, so no pass is
-    needed to discover pivot values.
+    needed to discover pivot values.  Values are typed before that: numbers
+    are aggregated by hash, where text would be sorted and spilled.
     """
-    rows = scan_prefix(snapshot, PROGRESS_PREFIX).where(F.col("kind") == "hash")
-    fields = [F.max(F.when(F.col("field") == F.lit(f), F.col("value"))).alias(f) for f in HASH_FIELDS]
-    wide = rows.groupBy("key").agg(*fields)
-    return wide.select(
-        key_part(2).try_cast("bigint").alias("student_id"),
-        key_part(3).try_cast("bigint").alias("element_id"),
-        *[F.col(f).try_cast(_FIELD_TYPES[f]).alias(f) for f in HASH_FIELDS],
-    )
+    student_id, element_id = key_part(2).try_cast("bigint"), key_part(3).try_cast("bigint")
+    plain_key = F.concat(F.lit(PROGRESS_PREFIX), _text(student_id), F.lit(":"), _text(element_id))
+    rows = scan_prefix(snapshot, PROGRESS_PREFIX).where(F.col("kind") == "hash").select(
+        student_id.alias("student_id"), element_id.alias("element_id"),
+        # Keys that are more than their two numbers stay apart by their text.
+        F.when(~plain_key.eqNullSafe(F.col("key")), F.col("key")).alias("_other_key"), "field", "value")
+    fields = [F.max(F.when(F.col("field") == F.lit(f), F.col("value").try_cast(_FIELD_TYPES[f]))).alias(f) for f in HASH_FIELDS]
+    return rows.groupBy("student_id", "element_id", "_other_key").agg(*fields).drop("_other_key")
 
 
 def completed_from_snapshot(snapshot: DataFrame) -> DataFrame:

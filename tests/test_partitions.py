@@ -74,3 +74,15 @@ def test_snapshot_files_are_written_by_many_tasks(spark, busy):
     out = work_dir(spark, "snapshot")
     S.write_snapshot(S.snapshot_rows(busy), out)
     assert len(glob(f"{out}/family=progress/part-*")) > PARTITIONS // 2
+
+
+def test_progress_hashes_are_read_back_without_sorting_text(spark):
+    # Keys and values made up for the test, some of them not as the snapshot writes them.
+    rows = [
+        ("progress:1:2", "hash", "course_id", "7"), ("progress:1:2", "hash", "score", "9.50"), ("progress:1:2", "hash", "completed", "true"),
+        ("progress:01:2", "hash", "course_id", "8"), ("progress:x:2", "hash", "course_id", "9"), ("progress:y:2", "hash", "course_id", "none"),
+    ]
+    state = S.state_from_snapshot(spark.createDataFrame(rows, "key string, kind string, field string, value string"))
+    assert "SortAggregate" not in state._jdf.queryExecution().toString()
+    got = state.select("student_id", "element_id", "course_id", state.score.cast("string"), "completed").collect()
+    assert sorted(map(tuple, got), key=str) == [(1, 2, 7, "9.50", True), (1, 2, 8, None, None), (None, 2, 9, None, None), (None, 2, None, None, None)]
