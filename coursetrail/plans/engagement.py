@@ -172,7 +172,8 @@ def peak_concurrent_students(wh: Warehouse) -> DataFrame:
     An attempt runs from its start up to its end, if it has one after the start
     and within a day.  A student's overlapping attempts are joined first.  What
     is left is cut at full hours, so hours are counted independently and a busy
-    day is shared by many tasks.
+    day is shared by many tasks.  There can be two moments per attempt, so they
+    are dealt out by the number of attempts too.
     """
     start, end = F.col("start_time"), F.col("end_time")
     runs = _attempts_by_student(wh, "end_time").where((end > start) & (end - start < F.expr("INTERVAL '24' HOUR")) & F.col("student_id").isNotNull())
@@ -183,13 +184,16 @@ def peak_concurrent_students(wh: Warehouse) -> DataFrame:
         .groupBy("student_id", "stretch").agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"))
     )
 
+    partitions = partitions_for(wh.progress)
     hour = lambda t: F.date_diff(F.to_date(t), F.lit("1970-01-01").cast("date")) * 24 + F.hour(t)
     hours = F.sequence(hour(start), hour(end - F.expr("INTERVAL '0.000001' SECOND")))
     full_hour = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval(0, hour)")
     changes = F.array(F.struct(F.greatest(start, full_hour).alias("moment"), F.lit(1).alias("change")), F.struct(end.alias("moment"), F.lit(-1).alias("change")))
     by_moment = (
         stretches.withColumn("hour", F.explode(hours)).select("hour", F.inline(changes))
-        .where(F.col("moment") < full_hour + F.expr("INTERVAL '1' HOUR")).groupBy("hour", "moment").agg(F.sum("change").alias("change"))
+        .where(F.col("moment") < full_hour + F.expr("INTERVAL '1' HOUR"))
+        .repartition(partitions, "hour", "moment").groupBy("hour", "moment").agg(F.sum("change").alias("change"))
+        .repartition(partitions, "hour")
     )
     peaks = (
         by_moment.withColumn("peak", F.sum("change").over(Window.partitionBy("hour").orderBy("moment")))

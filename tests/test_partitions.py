@@ -40,7 +40,7 @@ def test_learning_paths_deal_attempts_out_by_number(busy):
 
 
 def test_concurrent_students_deal_attempts_out_by_number(busy):
-    assert dealt_by(E.peak_concurrent_students(busy)) == [("student_id", PARTITIONS)]
+    assert dealt_by(E.peak_concurrent_students(busy)) == [("hour", PARTITIONS), ("hour", PARTITIONS), ("student_id", PARTITIONS)]
 
 
 def test_active_students_are_grouped_in_partitions_of_their_number(busy, monkeypatch):
