@@ -60,10 +60,11 @@ def by_month(progress: DataFrame) -> DataFrame:
     Rows are range partitioned on (month, course, lesson, progress id): a busy
     month is split over as many tasks and files as its size needs rather than
     landing in one task, and within each file rows are clustered by course and
-    lesson, which keeps per-course and per-lesson reads to few row groups.
+    lesson, which keeps per-course and per-lesson reads to few row groups.  Tasks
+    sort their rows, so there are as many as the number of attempts needs.
     """
     out = distinct_attempts(progress).select(*PROGRESS.column_names, start_month())
-    return out.repartitionByRange("start_month", "course_id", "lesson_id", "progress_id").sortWithinPartitions("start_month", "course_id", "lesson_id")
+    return out.repartitionByRange(partitions_for(progress), "start_month", "course_id", "lesson_id", "progress_id").sortWithinPartitions("start_month", "course_id", "lesson_id")
 
 
 def write_month_partitioned(progress: DataFrame, path: str) -> None:

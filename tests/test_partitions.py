@@ -60,6 +60,12 @@ def test_attempts_by_month_are_deduplicated_by_many_tasks(busy):
     assert dealt_by(AT.by_month(busy.progress)) == [("progress_id", PARTITIONS)]
 
 
+def test_attempts_by_month_are_sorted_by_many_tasks(spark, busy):
+    out = work_dir(spark, "months")
+    AT.by_month(busy.progress).write.parquet(out)
+    assert len(glob(f"{out}/part-*")) > PARTITIONS // 2
+
+
 def test_merged_attempts_are_written_by_many_tasks(spark, busy):
     out = work_dir(spark, "merged")
     merge_student_accounts(busy, out)
