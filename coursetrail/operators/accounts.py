@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursetrail.functions.joins import sized_broadcast
+from coursetrail.functions.joins import DEFAULT_BROADCAST_ROWS, sized_broadcast
+from coursetrail.functions.partitions import partitions_for
 from coursetrail.operators.attempts import distinct_attempts
 from coursetrail.operators.audits import normalize_email
 from coursetrail.schema import PROGRESS, REGISTRATIONS, STUDENTS
@@ -21,7 +22,7 @@ def merged_accounts(students: DataFrame) -> DataFrame:
 
     Addresses are compared without case and outer white space; accounts without an address stay.
     """
-    accounts = students.select("student_id", normalize_email().alias("address")).where("address is not null")
+    accounts = students.select("student_id", normalize_email().alias("address")).where("address is not null").repartition(partitions_for(students), "address")
     survivors = accounts.groupBy("address").agg(F.min("student_id").alias("survivor_id"), F.count("*").alias("n")).where("n > 1")
     return accounts.join(survivors, "address").where("student_id > survivor_id").groupBy("student_id").agg(F.min("survivor_id").alias("survivor_id"))
 
@@ -41,7 +42,11 @@ def merge_student_accounts(wh: Warehouse, out: str) -> DataFrame:
         return rows.join(mapping, "student_id", "left").withColumn("student_id", F.coalesce("survivor_id", "student_id"))
 
     wh.students.join(mapping, "student_id", "left_anti").select(STUDENTS.column_names).write.mode("errorifexists").parquet(table_path(out, STUDENTS.name))
+    partitions = partitions_for(wh.progress)
     distinct = distinct_attempts(wh.progress)
+    if merged.count() > DEFAULT_BROADCAST_ROWS:
+        # Both sides are sorted then, so the attempts are dealt out by their number again.
+        distinct = distinct.repartition(partitions, "student_id")
     moved(distinct).select(PROGRESS.column_names).write.mode("errorifexists").parquet(table_path(out, PROGRESS.name))
 
     earliest = Window.partitionBy("student_id", "course_id").orderBy("registration_date", "registration_id")
@@ -49,11 +54,11 @@ def merge_student_accounts(wh: Warehouse, out: str) -> DataFrame:
     for name, rows in ((REGISTRATIONS.name, "place = 1"), (SET_ASIDE, "place > 1")):
         ranked.where(rows).select(REGISTRATIONS.column_names).write.mode("errorifexists").parquet(table_path(out, name))
 
-    def carried(rows: DataFrame, count: F.Column) -> DataFrame:
-        return rows.join(mapping, "student_id", "left_semi").groupBy("student_id").agg(count)
+    def of_merged(rows: DataFrame) -> DataFrame:
+        return rows.join(mapping, "student_id", "left_semi")
 
-    return (
-        merged.join(carried(wh.registrations, F.count("*").alias("enrolments")), "student_id", "left")
-        .join(carried(wh.progress, F.count_distinct("progress_id").alias("attempts")), "student_id", "left")
-        .fillna(0, ["enrolments", "attempts"])
-    )
+    enrolments = of_merged(wh.registrations).groupBy("student_id").agg(F.count("*").alias("enrolments"))
+    # Most accounts may be merged ones, so their attempts get as many partitions as all attempts.
+    carried = of_merged(wh.progress.select("student_id", "progress_id")).repartition(partitions, "student_id", "progress_id")
+    attempts = carried.groupBy("student_id").agg(F.count_distinct("progress_id").alias("attempts"))
+    return merged.join(enrolments, "student_id", "left").join(attempts, "student_id", "left").fillna(0, ["enrolments", "attempts"])

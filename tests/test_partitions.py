@@ -72,6 +72,10 @@ def test_merged_attempts_are_written_by_many_tasks(spark, busy):
     assert len(glob(f"{table_path(out, 'fact_student_progress')}/part-*")) > PARTITIONS // 2
 
 
+def test_attempts_of_merged_accounts_are_counted_by_many_tasks(spark, busy):
+    assert dealt_by(merge_student_accounts(busy, work_dir(spark, "merged"))) == [("student_id", PARTITIONS)]
+
+
 def test_snapshot_deals_attempts_out_by_number(busy):
     assert dealt_by(S.snapshot_rows(busy)) == [("student_id", PARTITIONS)] * 3
 
