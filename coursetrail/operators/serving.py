@@ -127,7 +127,8 @@ def snapshot_rows(wh: Warehouse) -> DataFrame:
     """All keyed views as flat ``(key, kind, field, value)`` text rows.
 
     Every attempt can become nine rows, which a task sorts by family as it
-    writes them, so the attempts are dealt out by their number.
+    writes them, so the attempts are dealt out by their number.  So are students
+    and elements, which may all come from one file.
     """
     wh = wh.with_table("progress", wh.progress.repartition(partitions_for(wh.progress), "student_id", "element_id"))
     state = progress_state_view(wh)
@@ -155,11 +156,11 @@ def snapshot_rows(wh: Warehouse) -> DataFrame:
         F.lit("set").alias("kind"), F.lit(None).cast("string").alias("field"),
         _text("student_id").alias("value"),
     )
-    reg_dates = signup_date_keys(wh).select(
+    reg_dates = signup_date_keys(wh).repartition(partitions_for(wh.students)).select(
         F.concat(F.lit(REG_DATE_PREFIX), _text("student_id")).alias("key"),
         F.col("reg_date").alias("value"),
     )
-    meta = element_metadata_view(wh)
+    meta = element_metadata_view(wh).repartition(partitions_for(wh.elements))
     meta_strings = meta.select(
         F.explode(F.array(
             F.struct(F.concat(F.lit(ELEMENT_TYPE_PREFIX), _text("element_id")).alias("key"),

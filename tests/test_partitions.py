@@ -86,6 +86,13 @@ def test_snapshot_files_are_written_by_many_tasks(spark, busy):
     assert len(glob(f"{out}/family=progress/part-*")) > PARTITIONS // 2
 
 
+def test_snapshot_files_of_elements_are_written_by_many_tasks(spark, busy):
+    elements = spark.createDataFrame([(i, 1, 1, 3, i, "title", True, None) for i in range(400)], busy.elements.schema).coalesce(1)
+    out = work_dir(spark, "snapshot")
+    S.write_snapshot(S.snapshot_rows(busy.with_table("elements", elements)), out)
+    assert len(glob(f"{out}/family=element_difficulty/part-*")) == PARTITIONS
+
+
 def test_progress_hashes_are_read_back_without_sorting_text(spark):
     # Keys and values made up for the test, some of them not as the snapshot writes them.
     rows = [
